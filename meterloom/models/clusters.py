@@ -66,7 +66,7 @@ def _clusters(assigned: DataFrame) -> list[Row]:
 
 def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> _Centres:
     points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row").fit(points)
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -77,7 +77,9 @@ def flatten_by_name(df: DataFrame, leaves: str) -> DataFrame:
             narrowest_type(F.bit_and("fitting")).alias("column_type"),
         )
     )
-    entries = F.transform(
-        leaves, lambda leaf: F.struct(F.lower(leaf_name(leaf["path"])), leaf["value"])
-    )
+
+    def keyed(leaf: Column) -> Column:
+        return F.struct(F.lower(leaf_name(leaf["path"])).alias("key"), leaf["value"])
+
+    entries = F.filter(F.transform(leaves, keyed), lambda e: ~e["key"].isin(*METADATA_COLUMNS))
     return _select_cells(df, leaves, entries, _as_column_list(columns))

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the rows that DuckDB gives for the same tables."""
+"""Building small frames, and comparing results with expected rows or with DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from meterloom.schemas import TABLE_SCHEMAS
 
@@ -30,7 +33,8 @@ def _comparable(rows: Iterable[Sequence], names: Sequence[str]) -> list[tuple]:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-11)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-12, abs_tol=1e-11)
     return type(left) is type(right) and left == right
 
 
@@ -43,6 +47,13 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(got) == len(wanted), (len(got), len(wanted))
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of literal rows. Handing them over through Arrow starts no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for table in TABLE_SCHEMAS:
