@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterloom.functions.columns import ColumnOrName, as_column
+from meterloom.functions.columns import ColumnOrName, as_column, let
 from meterloom.functions.numbers import clean_double
 
-# For each column type, a pattern over ``schema_of_variant`` that says which values it can hold.
-_ACCEPTED_SHAPES = {
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "boolean": "^BOOLEAN",
-    "string": "^STRING",
-    "array<bigint>": "^ARRAY<(VOID|BIGINT)",
-    "array<double>": "^ARRAY<(VOID|BIGINT|DECIMAL|DOUBLE)",
-    "array<boolean>": "^ARRAY<(VOID|BOOLEAN)",
-    "array<string>": "^ARRAY<(VOID|STRING)",
+# The way to a nested value: a key for each object and a position for each array on it.
+Steps = Sequence[str | int]
+
+# For each column type, the shapes of the values that it can hold, in the words of ``json_shape``.
+ACCEPTED_SHAPES = {
+    "string": ("STRING",),
+    "bigint": ("BIGINT",),
+    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
+    "boolean": ("BOOLEAN",),
+    "array<bigint>": ("ARRAY<VOID>", "ARRAY<BIGINT>"),
+    "array<double>": ("ARRAY<VOID>", "ARRAY<BIGINT>", "ARRAY<DECIMAL", "ARRAY<DOUBLE>"),
+    "array<boolean>": ("ARRAY<VOID>", "ARRAY<BOOLEAN>"),
+    "array<string>": ("ARRAY<VOID>", "ARRAY<STRING>"),
 }
 
 
@@ -37,14 +40,26 @@ def _sealed(text: Column) -> tuple[Column, Column]:
 def is_valid_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one standard JSON value with no key twice in an object."""
     parsed, seal = _sealed(as_column(text))
-    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
+    return member(parsed, [1], "bigint").eqNullSafe(seal)
+
+
+def from_document(text: ColumnOrName, read: Callable[[Column, Steps], Column]) -> Column:
+    """Parse a text once and give ``read(value, root)``, or null if it is not valid JSON.
+
+    The document lies under the steps ``root`` of ``value``. Reading it there saves copying it.
+    """
+    parsed, seal = _sealed(as_column(text))
+    return let(parsed, lambda value: F.when(member(value, [1], "bigint") == seal, read(value, [0])))
 
 
 def parse_document(text: ColumnOrName) -> Column:
     """The value of a valid JSON text, and SQL null for any other text."""
-    parsed, seal = _sealed(as_column(text))
-    intact = F.filter(F.array(parsed), lambda p: F.try_variant_get(p, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    return from_document(text, member)
+
+
+def json_shape(value: ColumnOrName) -> Column:
+    """Spark's name for the type of a value, cut off before a decimal's precision."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
 
 
 def serialize_json(value: ColumnOrName) -> Column:
@@ -61,30 +76,42 @@ def json_type(value: ColumnOrName) -> Column:
     return names[F.substring(F.schema_of_variant(value), 1, 2)]
 
 
-def member(value: ColumnOrName, keys: Sequence[str], as_type: str = "variant") -> Column:
-    """What nested objects hold under the case-sensitive ``keys``; null if there is nothing."""
-    value = as_column(value)
-    if not any('"' in key for key in keys):
-        return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), as_type)
-    # Variant paths cannot escape a quote.
-    for key in keys:
-        value = F.try_variant_get(value, "$", "map<string,variant>")[key]
-    return F.try_variant_get(value, "$", as_type)
+def member(value: ColumnOrName, steps: Steps, as_type: str = "variant") -> Column:
+    """What a value holds under the case-sensitive ``steps``; null if there is nothing."""
+    value, path = as_column(value), "$"
+    for step in steps:
+        if isinstance(step, int):
+            path += f"[{step}]"
+        elif '"' not in step:
+            path += f'["{step}"]'
+        else:
+            # A variant path cannot escape a quote.
+            value, path = F.try_variant_get(value, path, "map<string,variant>")[step], "$"
+    return F.try_variant_get(value, path, as_type)
+
+
+def array_at(value: ColumnOrName, steps: Steps = ()) -> Column:
+    """The elements of the array under ``steps``; null if that is no array."""
+    return member(value, steps, "array<variant>")
+
+
+def object_at(value: ColumnOrName, steps: Steps = ()) -> Column:
+    """The members of the object under ``steps`` as a map; null if that is no object."""
+    return member(value, steps, "map<string,variant>")
 
 
-def array_at(value: ColumnOrName, keys: Sequence[str] = ()) -> Column:
-    """The elements of the array under ``keys``; null if that is no array."""
-    return member(value, keys, "array<variant>")
+def is_array(value: ColumnOrName, steps: Steps = ()) -> Column:
+    # A cast to empty structs tests the type without copying any content.
+    return member(value, steps, "array<struct<>>").isNotNull()
 
 
-def object_at(value: ColumnOrName, keys: Sequence[str] = ()) -> Column:
-    """The members of the object under ``keys`` as a map; null if that is no object."""
-    return member(value, keys, "map<string,variant>")
+def is_object(value: ColumnOrName, steps: Steps = ()) -> Column:
+    return member(value, steps, "struct<>").isNotNull()
 
 
-def converted(value: ColumnOrName, keys: Sequence[str], column_type: str) -> Column:
-    """The value under ``keys`` cast to a column type. As a string, a non-string is JSON text."""
-    cast = member(value, keys, column_type)
+def converted(value: ColumnOrName, steps: Steps, column_type: str) -> Column:
+    """The value under ``steps`` cast to a column type. As a string, a non-string is JSON text."""
+    cast = member(value, steps, column_type)
     if column_type == "double":
         return clean_double(cast)
     if column_type == "array<double>":
@@ -92,12 +119,12 @@ def converted(value: ColumnOrName, keys: Sequence[str], column_type: str) -> Col
     return cast
 
 
-def typed_member(value: ColumnOrName, keys: Sequence[str], column_type: str) -> Column:
-    """The value under ``keys`` if JSON gives it that type, else null.
+def typed_member(value: ColumnOrName, steps: Steps, column_type: str) -> Column:
+    """The value under ``steps`` if JSON gives it that type, else null.
 
     Nothing is coerced: neither ``"7"`` nor ``7.0`` is a bigint, and ``7`` is no string.
     """
-    if column_type not in _ACCEPTED_SHAPES:
-        raise ValueError(f"JSON fields have the types {list(_ACCEPTED_SHAPES)}, not {column_type}.")
-    fits = F.schema_of_variant(member(value, keys)).rlike(_ACCEPTED_SHAPES[column_type])
-    return F.when(fits, converted(value, keys, column_type))
+    if column_type not in ACCEPTED_SHAPES:
+        raise ValueError(f"JSON fields have the types {list(ACCEPTED_SHAPES)}, not {column_type}.")
+    fits = json_shape(member(value, steps)).isin(*ACCEPTED_SHAPES[column_type])
+    return F.when(fits, converted(value, steps, column_type))

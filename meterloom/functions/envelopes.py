@@ -1,4 +1,7 @@
-"""Finding the list of records in a reply, whichever envelope the service put around it."""
+"""Finding the list of records in a reply, whichever envelope the service put around it.
+
+A ``body`` is the text of a reply. A ``doc`` is its parsed value, or holds that under ``root``.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import ColumnOrName, as_column, let
-from meterloom.functions.documents import array_at, member, object_at, parse_document
+from meterloom.functions.documents import (
+    Steps,
+    array_at,
+    from_document,
+    is_array,
+    is_object,
+    object_at,
+)
 
 # The top-level keys under which the service lists records, in order of priority.
 RECORD_KEYS = (
@@ -23,54 +33,59 @@ RECORD_KEYS = (
 # The top-level key of the envelope that groups records into buckets.
 RECORD_MAP_KEY = "recordMap"
 
+INVALID = "invalid"
+
 
 def _no_records() -> Column:
     return F.array().cast("array<variant>")
 
 
-def extract_root_array(doc: ColumnOrName) -> Column:
+def extract_root_array(doc: ColumnOrName, root: Steps = ()) -> Column:
     """The elements of a document that is itself an array, else null."""
-    return array_at(doc)
+    return array_at(doc, root)
 
 
-def extract_priority_key(doc: ColumnOrName, keys: Sequence[str] = RECORD_KEYS) -> Column:
+def extract_priority_key(
+    doc: ColumnOrName, keys: Sequence[str] = RECORD_KEYS, root: Steps = ()
+) -> Column:
     """The first array, even an empty one, under one of the top-level ``keys``, else null."""
-    return F.coalesce(*(array_at(doc, [key]) for key in keys), F.lit(None))
+    return F.coalesce(*(array_at(doc, [*root, key]) for key in keys), F.lit(None))
 
 
-def extract_record_map(body: ColumnOrName, doc: Column | None = None) -> Column:
-    """The records of all buckets of a record map in document order; null without such a map.
-
-    An array bucket gives its elements, an object bucket its values and anything else nothing.
-    Pass ``doc`` if the body has been parsed already.
-    """
-    body = as_column(body)
-    doc = parse_document(body) if doc is None else doc
+def _record_map(body: ColumnOrName, doc: Column, root: Steps) -> Column:
     # A variant knows the true types but sorts keys, so the order is read from the text.
-    bucket_texts = F.from_json(body, f"struct<{RECORD_MAP_KEY}: map<string,string>>")
+    bucket_texts = F.from_json(as_column(body), f"struct<{RECORD_MAP_KEY}: map<string,string>>")
 
     def joined(buckets: Column) -> Column:
         def records(bucket: Column) -> Column:
             value = buckets[bucket["key"]]
-            in_order = F.map_values(F.from_json(bucket["value"], "map<string,variant>"))
-            is_object = member(value, (), "struct<>").isNotNull()
-            return F.coalesce(array_at(value), F.when(is_object, in_order), _no_records())
+            values = F.map_values(F.from_json(bucket["value"], "map<string,variant>"))
+            return F.coalesce(array_at(value), F.when(is_object(value), values), _no_records())
 
         in_order = F.map_entries(bucket_texts[RECORD_MAP_KEY])
         return F.when(buckets.isNotNull(), F.flatten(F.transform(in_order, records)))
 
-    return let(object_at(doc, [RECORD_MAP_KEY]), joined)
+    return let(object_at(doc, [*root, RECORD_MAP_KEY]), joined)
+
+
+def extract_record_map(body: ColumnOrName) -> Column:
+    """The records of all buckets of a record map in document order; null without such a map.
+
+    An array bucket gives its elements, an object bucket its values and anything else nothing.
+    """
+    return from_document(body, lambda doc, root: _record_map(body, doc, root))
 
 
-def record_list(body: ColumnOrName, doc: Column, keys: Sequence[str] = RECORD_KEYS) -> Column:
-    """``extract_records`` for a body that has been parsed into ``doc`` already."""
-    found = F.coalesce(
-        extract_root_array(doc),
-        extract_priority_key(doc, keys),
-        extract_record_map(body, doc),
+def record_list(
+    body: ColumnOrName, doc: Column, keys: Sequence[str] = RECORD_KEYS, root: Steps = ()
+) -> Column:
+    """``extract_records`` for a valid body that has been parsed already."""
+    return F.coalesce(
+        extract_root_array(doc, root),
+        extract_priority_key(doc, keys, root),
+        _record_map(body, doc, root),
         _no_records(),
     )
-    return F.when(doc.isNotNull(), found)
 
 
 def extract_records(body: ColumnOrName, keys: Sequence[str] = RECORD_KEYS) -> Column:
@@ -78,16 +93,12 @@ def extract_records(body: ColumnOrName, keys: Sequence[str] = RECORD_KEYS) -> Co
 
     The list is empty for any other valid document, and null if the body is not valid JSON.
     """
-    return let(parse_document(body), lambda doc: record_list(body, doc, keys))
+    return from_document(body, lambda doc, root: record_list(body, doc, keys, root))
 
 
-def envelope_name(doc: ColumnOrName, keys: Sequence[str] = RECORD_KEYS) -> Column:
+def envelope_name(doc: ColumnOrName, keys: Sequence[str] = RECORD_KEYS, root: Steps = ()) -> Column:
     """Where the records are: ``root``, the key that holds them, ``unknown`` or ``invalid``."""
-    doc = as_column(doc)
-    name = F.when(doc.isNull(), "invalid")
-    # Casting to empty structs tests the shape without copying any record.
-    name = name.when(member(doc, (), "array<struct<>>").isNotNull(), "root")
+    name = F.when(as_column(doc).isNull(), INVALID).when(is_array(doc, root), "root")
     for key in keys:
-        name = name.when(member(doc, [key], "array<struct<>>").isNotNull(), key)
-    has_record_map = member(doc, [RECORD_MAP_KEY], "struct<>").isNotNull()
-    return name.when(has_record_map, RECORD_MAP_KEY).otherwise("unknown")
+        name = name.when(is_array(doc, [*root, key]), key)
+    return name.when(is_object(doc, [*root, RECORD_MAP_KEY]), RECORD_MAP_KEY).otherwise("unknown")

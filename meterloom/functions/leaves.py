@@ -8,34 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import ColumnOrName, as_column
-from meterloom.functions.documents import member, object_at
-
-# Column types from the narrowest on. A set of them is a bit mask in this order.
-COLUMN_TYPES = (
-    "bigint",
-    "double",
-    "boolean",
-    "array<bigint>",
-    "array<double>",
-    "array<boolean>",
-    "array<string>",
-)
-_ARRAY_TYPES = COLUMN_TYPES[3:]
-
-# The column types that can hold a value, by its shape. Any other value needs a string column.
-_FITTING_TYPES = {
-    "VOID": COLUMN_TYPES,
-    "BIGINT": ("bigint", "double"),
-    "DECIMAL": ("double",),
-    "DOUBLE": ("double",),
-    "BOOLEAN": ("boolean",),
-    "ARRAY<VOID>": _ARRAY_TYPES,
-    "ARRAY<BIGINT>": ("array<bigint>", "array<double>"),
-    "ARRAY<DECIMAL": ("array<double>",),
-    "ARRAY<DOUBLE>": ("array<double>",),
-    "ARRAY<BOOLEAN>": ("array<boolean>",),
-    "ARRAY<STRING>": ("array<string>",),
-}
+from meterloom.functions.documents import ACCEPTED_SHAPES, is_object, json_shape, object_at
+
+# The column types besides string, from the narrowest on. A set of them is a bit mask in this order.
+_COLUMN_TYPES = tuple(name for name in ACCEPTED_SHAPES if name != "string")
 
 # Levels that are walked by nested expressions. Deeper ones go through a slower loop.
 _UNROLLED_LEVELS = 2
@@ -63,7 +39,7 @@ def _loop_to_leaves(path: Column, value: Column) -> Column:
     def open_node(node: Column) -> Column:
         return F.coalesce(_visit_members(node["path"], node["value"], _as_leaf), F.array(node))
 
-    text = F.when(member(value, (), "struct<>").isNotNull(), value.cast("string")).otherwise("")
+    text = F.when(is_object(value), value.cast("string")).otherwise("")
     steps = F.regexp_extract_all(text, F.lit("[{]"), 0)
     return F.aggregate(
         steps, _as_leaf(path, value), lambda nodes, _: F.flatten(F.transform(nodes, open_node))
@@ -92,15 +68,16 @@ def leaf_name(path: ColumnOrName) -> Column:
     return F.replace(F.replace(joined, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
 
 
-def _mask(column_types: tuple[str, ...]) -> int:
-    return sum(1 << COLUMN_TYPES.index(name) for name in column_types)
+def _mask(shape: str) -> int:
+    fits = (shape == "VOID" or shape in ACCEPTED_SHAPES[name] for name in _COLUMN_TYPES)
+    return sum(fit << bit for bit, fit in enumerate(fits))
 
 
 def fitting_types(value: ColumnOrName) -> Column:
     """The set of column types that can hold a value. ``bit_and`` gives the set for many values."""
-    entries = ", ".join(f"'{shape}', {_mask(types)}" for shape, types in _FITTING_TYPES.items())
-    shape = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.coalesce(F.expr(f"map({entries})")[shape], F.lit(0))
+    shapes = sorted({"VOID"}.union(*ACCEPTED_SHAPES.values()))
+    entries = ", ".join(f"'{shape}', {_mask(shape)}" for shape in shapes)
+    return F.coalesce(F.expr(f"map({entries})")[json_shape(value)], F.lit(0))
 
 
 def narrowest_type(fitting: Column) -> Column:
@@ -108,7 +85,7 @@ def narrowest_type(fitting: Column) -> Column:
 
     That is ``string`` for mixed values, and also where only nulls or empty arrays were seen.
     """
-    narrowest = F.when(fitting.isin(0, _mask(COLUMN_TYPES), _mask(_ARRAY_TYPES)), "string")
-    for name in COLUMN_TYPES:
-        narrowest = narrowest.when(fitting.bitwiseAND(_mask((name,))) != 0, name)
+    narrowest = F.when(fitting.isin(0, _mask("VOID"), _mask("ARRAY<VOID>")), "string")
+    for bit, name in enumerate(_COLUMN_TYPES):
+        narrowest = narrowest.when(fitting.bitwiseAND(1 << bit) != 0, name)
     return narrowest

@@ -66,6 +66,15 @@ def is_period_start(ms: ColumnOrName, anchor_day: int = ANCHOR_DAY) -> Column:
     return in_calendar & (ms % DAY_MS == 0) & (F.dayofmonth(date_of_epoch_ms(ms)) == anchor_day)
 
 
+def period_key(start_ms: ColumnOrName = PERIOD_START) -> Column:
+    """The month in which a period starts, as a number like 202401.
+
+    However dirty the stored bounds are, there can be no more keys than the calendar has months.
+    """
+    day = date_of_epoch_ms(F.least(F.greatest(start_ms, F.lit(0)), F.lit(_LAST_DAY_OF_9999_MS)))
+    return F.year(day) * 100 + F.month(day)
+
+
 def period_dates(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:
     """A struct of ``start_date``, ``end_date`` and a label like ``2024-01-22 → 2024-02-22``."""
     start, end = date_of_epoch_ms(start_ms), date_of_epoch_ms(end_ms)

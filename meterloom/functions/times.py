@@ -14,8 +14,8 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # A date, a clock time, up to six fraction digits and a zone of at most 18 hours.
 _READABLE_TIME = (
-    r"\A(?!0000)\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    r"(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?\z"
+    r"\A((?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?)"
+    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 )
 
 
@@ -34,9 +34,10 @@ def instant_to_utc(instant: ColumnOrName) -> Column:
 
 def parse_time(text: ColumnOrName) -> Column:
     """ISO-8601 text as a UTC time; null if unreadable. Text without a zone is UTC."""
-    text = as_column(text)
-    zoned = F.when(text.rlike("T.*[Z+-]"), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_READABLE_TIME), instant_to_utc(zoned.try_cast("timestamp")))
+    clock = F.regexp_extract(text, _READABLE_TIME, 1).try_cast("timestamp_ntz")
+    zone = F.right(text, F.lit(6))
+    has_offset = (zone != "+00:00") & F.left(zone, F.lit(1)).isin("+", "-")
+    return F.when(has_offset, clock - zone.try_cast("interval hour to minute")).otherwise(clock)
 
 
 def to_utc(df: DataFrame, column: str) -> DataFrame:

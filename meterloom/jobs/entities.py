@@ -16,8 +16,8 @@ def typed_records_snapshot(
     entities: DataFrame, run_time: datetime, record: str = "profile"
 ) -> DataFrame:
     """The struct column ``record`` as stamped flat rows, indexed by ``entity_id`` in each space."""
-    flat = normalize_values(flatten_nested(entities.select("space_id", "entity_id", record), record))
+    flat = flatten_nested(entities.select("space_id", "entity_id", record), record)
     indexed = GroupScan.sized_on(entities, ["space_id"]).apply(
-        flat, ["entity_id"], entity_index=before(F.sum, F.lit(1))
+        normalize_values(flat), ["entity_id"], entity_index=before(F.sum, F.lit(1))
     )
     return stamp_snapshot(indexed.fillna(0, "entity_index"), run_time)

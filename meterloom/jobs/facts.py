@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import exact_total
+from meterloom.functions.periods import period_key
 from meterloom.operators.usage import attributed, distinct_facts, fact_period
 from meterloom.schemas import PERIOD_START, SPACE_PERIOD, TABLE_SCHEMAS
 from meterloom.sinks.period_table import PeriodTable, periods_of
@@ -16,7 +17,9 @@ from meterloom.storage import Folder
 LOADED = "loaded"
 
 _TOTAL_KEYS = (*SPACE_PERIOD, "entity_id")
-_STORED_FACTS = f"{TABLE_SCHEMAS['usage_facts']}, verdict string, area string, {PERIOD_START} bigint"
+_STORED_FACTS = f"""
+    {TABLE_SCHEMAS["usage_facts"]}, verdict string, area string, {PERIOD_START} bigint
+"""
 
 
 def with_verdict(facts: DataFrame, workspaces: DataFrame) -> DataFrame:
@@ -44,11 +47,11 @@ class FactStore:
     path: str
 
     def load(self, facts: DataFrame, workspaces: DataFrame) -> None:
-        """Store the facts that are not stored yet. A repeated or resumed load adds only the rest."""
+        """Store the facts that are not stored yet, so a load may be repeated or resumed."""
         delivered = facts.select("*", fact_period())
         new = delivered.distinct()
         if Folder(self.spark, self.path).names():
-            stored = self.everything().where(F.col(PERIOD_START).isin(periods_of(delivered)))
+            stored = self.everything().where(period_key().isin(periods_of(delivered)))
             new = new.join(stored, "fact_id", "left_anti")
         area = F.when(F.col("verdict") == LOADED, "table").otherwise("quarantine")
         routed = with_verdict(new, workspaces).withColumn("area", area)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import let
@@ -15,7 +15,6 @@ from meterloom.functions.times import epoch_ms, parse_time, utc_literal
 from meterloom.operators.flatten import Keys, RecordSchema, align_sparse_records, flatten_nested
 from meterloom.operators.names import pointer
 from meterloom.operators.records import index_records, with_evaluated
-from meterloom.operators.rows import responses_to_rows
 from meterloom.operators.snapshots import rows_of_newest
 from meterloom.schemas import (
     ENTITY_SCHEMA,
@@ -28,7 +27,7 @@ from meterloom.schemas import (
     SPACE_PERIOD,
 )
 from meterloom.sinks.period_table import PeriodTable
-from meterloom.storage import materialize
+from meterloom.storage import materialize, spread
 
 _STORED_PERIOD = (*SPACE_PERIOD, PERIOD_END)
 
@@ -134,11 +133,12 @@ def repair_period_labels(history: DataFrame, repaired_path: str, quarantine_path
 
     Rows whose time is unreadable have no right period and are quarantined.
     """
-    checked = _with_right_period(history)
+    checked, seen = _with_right_period(spread(history)), Observation()
     is_readable = F.col("right_start_ms").isNotNull()
     right_bounds = {PERIOD_START: F.col("right_start_ms"), PERIOD_END: F.col("right_end_ms")}
-    repaired = checked.where(is_readable).withColumns(right_bounds)
-    repaired.select(*history.columns).write.parquet(repaired_path)
-    unreadable = checked.where(~is_readable).select(*history.columns)
-    unreadable.write.mode("append").parquet(quarantine_path)
+    readable = checked.observe(seen, F.count_if(~is_readable).alias("others")).where(is_readable)
+    readable.withColumns(right_bounds).select(*history.columns).write.parquet(repaired_path)
+    # Unreadable times are rare, so the history is read again only if the first pass met one.
+    unreadable = checked.where(~is_readable & F.lit(seen.get["others"] > 0))
+    unreadable.select(*history.columns).write.mode("append").parquet(quarantine_path)
     return mislabelled_runs(history)

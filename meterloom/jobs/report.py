@@ -23,16 +23,21 @@ def usage_report(
     credential: str | None,
     request: ListRequest = ListRequest(),
     schema: RecordSchema | None = ENTITY_SCHEMA,
+    explain_failures: bool = False,
 ) -> DataFrame:
     """The period and listed entities of each space's newest run.
 
     A run that lists nothing gives one row with index -1. So does a failed run, with the
-    ``failure``; an earlier run never stands in for it.
+    ``failure``; an earlier run never stands in for it. ``explain_failures`` adds the error
+    message, or what the service answered, to that column.
     """
     newest_first = [F.desc("started_at"), F.desc("run_id")]
     newest = top_k(requesting_runs(runs), ["space_id"], newest_first, 1).select(*runs.columns)
     status = F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))
     failure = F.when(F.col("outcome") == HTTP_ERROR, status).when(~is_accepted(), F.col("outcome"))
+    if explain_failures:
+        cause = F.coalesce("error_text", "body", F.lit("nothing came back"))
+        failure = F.concat(failure, F.lit(": "), cause)
     replies = with_outcome(fetch(newest, transport, credential, request)).select(
         "space_id",
         period_dates(PERIOD_START, PERIOD_END)["period_label"].alias("period_label"),

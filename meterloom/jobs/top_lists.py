@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
@@ -10,7 +11,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.periods import period_start_ms
+from meterloom.functions.periods import period_key, period_start_ms
 from meterloom.functions.times import utc_literal
 from meterloom.operators.flatten import align_sparse_records
 from meterloom.operators.metadata import stamp_snapshot
@@ -83,8 +84,8 @@ def backfill_top_lists(
         table.replace(all_top_lists(facts, limit))
         return
     wanted = reduce(or_, (in_period(moment) for moment in as_of))
-    starts = [period_start_ms(utc_literal(moment)) for moment in as_of]
-    periods = list(facts.sparkSession.range(1).select(*starts).first())
+    keys = [period_key(period_start_ms(utc_literal(moment))) for moment in as_of]
+    periods = list(facts.sparkSession.range(1).select(*keys).first())
     table.replace(all_top_lists(facts.where(wanted), limit), periods)
 
 
@@ -121,11 +122,12 @@ def top_entities_as_of_runs(
     scoped = scoped.select("*", fact_period(request.anchor_day))
     events = scoped.select(*SPACE_PERIOD).unionByName(runs.select(*SPACE_PERIOD))
     by_list = GroupScan.sized_on(events, SPACE_PERIOD)
-    most_runs = GroupScan.sized_on(runs, SPACE_PERIOD).largest_group
+    # An entity's total changes at most once per run of its space and period.
+    by_entity = replace(GroupScan.sized_on(runs, SPACE_PERIOD), keys=(*SPACE_PERIOD, "entity_id"))
 
     known = distinct_facts(scoped, *SPACE_PERIOD, "entity_id", "received_at", "amount")
     numbered = materialize(_number_runs(runs, known, by_list))
-    steps = GroupScan((*SPACE_PERIOD, "entity_id"), most_runs).apply(
+    steps = by_entity.apply(
         attributed(numbered), ["slot"], earlier=before(F.sum, "added"), next=after(F.min, "slot")
     )
     spans = steps.select(
@@ -135,10 +137,11 @@ def top_entities_as_of_runs(
         F.col("slot").alias("from_slot"),
         F.coalesce("next", "slots").alias("to_slot"),
     )
-    order = usage_order(request.direction)
+    order, most_runs = usage_order(request.direction), by_entity.largest_group
     lists = top_k_per_slot(spans, SPACE_PERIOD, order, request.limit, "entity_index", most_runs)
     slots = numbered.where(F.col("run_id").isNotNull()).select("run_id", *SPACE_PERIOD, "slot")
-    answered = slots.join(with_double_total(lists), [*SPACE_PERIOD, "slot"], "left")
+    # Spark does not foresee how the spans multiply, and would take the lists for small.
+    answered = slots.join(with_double_total(lists).hint("merge"), [*SPACE_PERIOD, "slot"], "left")
     return answered.fillna(FALLBACK_INDEX, "entity_index").select(
         "run_id", *SPACE_PERIOD, "entity_index", "entity_id", "usage_total"
     )

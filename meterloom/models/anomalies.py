@@ -58,7 +58,8 @@ def score_entity_days(
 
     seen = F.when(F.col("active_days") >= max(min_active_days, 1), F.col("active_days"))
     usual = (F.col("weekday_sum") + _PRIOR_DAYS * F.col("mean")) / (F.col("weekdays") + _PRIOR_DAYS)
-    variance = (seen * F.col("variance") + _PRIOR_DAYS * _PRIOR_SPREAD**2) / (seen - 1 + _PRIOR_DAYS)
+    squares = seen * F.col("variance") + _PRIOR_DAYS * _PRIOR_SPREAD**2
+    variance = squares / (seen - 1 + _PRIOR_DAYS)
     score = (F.col("level") - usual) / F.sqrt(variance * (1 + 1 / seen))
     return learned.select(
         *entity,

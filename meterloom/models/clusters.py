@@ -10,10 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from meterloom.functions.numbers import or_zero
 from meterloom.operators.usage import distinct_facts
 from meterloom.storage import materialize
 
-_HOURS = range(24)
 _MAX_ITERATIONS = 200
 # Clusters count as stable when no more than this share of the spaces would change sides.
 _UNSETTLED_SHARE = 0.005
@@ -22,12 +22,13 @@ _Centres = Sequence[Sequence[float]]
 
 
 def hourly_profiles(facts: DataFrame) -> DataFrame:
-    """Each space's ``fact_count``, ``peak_hour`` and ``profile``, its share of facts per UTC hour."""
-    hourly = distinct_facts(facts, "space_id", F.hour("ts").alias("hour")).groupBy("space_id", "hour")
+    """Each space's ``fact_count``, ``peak_hour`` and ``profile``: its share of facts per hour."""
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    counts = F.transform(F.expr("sequence(0, 23)"), lambda h: F.coalesce(F.col("by_hour")[h], F.lit(0)))
+    counts = F.transform(F.expr("sequence(0, 23)"), lambda hour: or_zero(F.col("by_hour")[hour]))
     return (
-        hourly.count()
+        distinct_facts(facts, "space_id", F.hour("ts").alias("hour"))
+        .groupBy("space_id", "hour")
+        .count()
         .groupBy("space_id")
         .agg(F.sum("count").alias("fact_count"), by_hour.alias("by_hour"))
         .withColumn("counts", counts)
@@ -58,21 +59,24 @@ def _assigned(profiles: DataFrame, centres: _Centres) -> DataFrame:
 
 
 def _clusters(assigned: DataFrame) -> list[Row]:
-    """The ``mean`` profile of each non-empty ``cluster``, in order of their smallest spaces."""
-    mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    found = assigned.groupBy("cluster").agg(mean.alias("mean"), F.min("space_id").alias("first"))
-    return sorted(found.collect(), key=lambda cluster: cluster.first)
+    """The size and mean profile of each non-empty cluster, in order of their smallest spaces."""
+    found = assigned.groupBy("cluster").agg(
+        F.count("*").alias("spaces"),
+        F.array(*(F.expr(f"avg(profile[{hour}])") for hour in range(24))).alias("mean"),
+        F.min("space_id").alias("smallest_space"),
+    )
+    return sorted(found.collect(), key=lambda cluster: cluster.smallest_space)
 
 
 def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> _Centres:
     points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row").fit(points)
-    return [centre.tolist() for centre in model.clusterCenters()]
+    # The block solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3, solver="row")
+    return [centre.tolist() for centre in k_means.fit(points).clusterCenters()]
 
 
 def settle_clusters(profiles: DataFrame, centres: _Centres, clusters: int) -> DataFrame:
     """Run k-means on from ``centres`` until it is stable and no cluster is needlessly empty."""
-    spaces = profiles.count()
     for _ in range(_MAX_ITERATIONS):
         assigned = _assigned(profiles, centres)
         found = _clusters(assigned)
@@ -86,7 +90,7 @@ def settle_clusters(profiles: DataFrame, centres: _Centres, clusters: int) -> Da
             centres.append(result.orderBy(F.desc("distance"), "space_id").first().profile)
             continue
         unsettled = result.where(F.array_min("distances") < F.col("distance")).count()
-        if unsettled <= _UNSETTLED_SHARE * spaces:
+        if unsettled <= _UNSETTLED_SHARE * sum(cluster.spaces for cluster in found):
             return result.select("space_id", "fact_count", "peak_hour", "cluster_no", "distance")
     raise RuntimeError(f"The clusters did not settle in {_MAX_ITERATIONS} iterations.")
 

@@ -7,28 +7,22 @@ from pyspark.sql import functions as F
 
 from meterloom.storage import materialize
 
+# Jumps between two writes. They share one shuffle of the table that they look up.
+_JUMPS_PER_STEP = 3
 
-def _stored(pointers: DataFrame) -> tuple[DataFrame, int, int]:
-    """The pointers as a written table, with the numbers of settled and of open ones."""
-    counts = Observation()
-    settled = F.col("settled")
-    stored = materialize(
-        pointers.observe(counts, F.count_if(settled).alias("yes"), F.count_if(~settled).alias("no"))
-    )
-    return stored, counts.get["yes"], counts.get["no"]
 
+def _stored(pointers: DataFrame) -> tuple[DataFrame, int | None]:
+    """The pointers as a written table, and the most links that any settled one has followed."""
+    seen = Observation()
+    deepest = F.max(F.when(F.col("settled"), F.col("links"))).alias("deepest")
+    return materialize(pointers.observe(seen, deepest)), seen.get["deepest"]
 
-def _jump(open_pointers: DataFrame, pointers: DataFrame) -> DataFrame:
-    """Point each open entity at its ancestor's ancestor, which doubles the links covered."""
-    ahead = pointers.select(
-        F.col("entity_id").alias("ancestor"),
-        F.col("ancestor").alias("next_ancestor"),
-        F.col("links").alias("next_links"),
-        "settled",
-    )
+
+def _jump(pointers: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Point each entity at its ancestor's ancestor. A root is its own, at no distance."""
     return (
-        open_pointers.drop("settled")
-        .join(ahead, "ancestor")
+        pointers.drop("settled")
+        .join(ahead.toDF("ancestor", "next_ancestor", "next_links", "settled"), "ancestor")
         .select(
             "entity_id",
             F.col("next_ancestor").alias("ancestor"),
@@ -42,26 +36,33 @@ def resolve_roots(entities: DataFrame) -> DataFrame:
     """Each ``entity_id`` with the ``root_id`` its ``parent_id`` leads to, and the ``chain_depth``.
 
     A root has no parent among the entities. Both values are null where the chain runs into a loop.
-    Pointer doubling needs a number of joins logarithmic in the longest chain. A step that settles
-    no entity proves that no longer chain exists, so whatever is still open then is on a loop.
+    Each step multiplies the links that a pointer spans, so steps are logarithmic in the longest
+    chain. Depths have no gaps: once a step settles none at the limit of its reach, no deeper chain
+    exists, and whatever is still open is on a loop.
     """
     known = entities.select(F.col("entity_id").alias("known_parent"))
-    is_root = F.col("known_parent").isNull()
-    first = entities.join(known, F.col("parent_id") == F.col("known_parent"), "left").select(
-        "entity_id",
-        F.coalesce("known_parent", "entity_id").alias("ancestor"),
-        (~is_root).cast("bigint").alias("links"),
-        is_root.alias("settled"),
+    # An entity without a parent looks itself up, so that these do not all meet in one task.
+    sought = F.coalesce("parent_id", "entity_id")
+    linked = entities.join(known, sought == F.col("known_parent"), "left")
+    is_root = F.col("known_parent").isNull() | F.col("parent_id").isNull()
+    latest, deepest = _stored(
+        linked.select(
+            "entity_id",
+            F.coalesce("known_parent", "entity_id").alias("ancestor"),
+            (~is_root).cast("bigint").alias("links"),
+            is_root.alias("settled"),
+        )
     )
-    latest, newly_settled, still_open = _stored(first)
-    settled = latest.where("settled")
-    while newly_settled and still_open:
-        open_pointers = latest.where("NOT settled")
-        jumped = _jump(open_pointers, settled.unionByName(open_pointers))
-        latest, newly_settled, still_open = _stored(jumped)
-        settled = settled.unionByName(latest.where("settled"))
+    pointers, span = latest, 1
+    while deepest == span - 1:
+        jumped = latest.where("NOT settled")
+        for _ in range(_JUMPS_PER_STEP):
+            jumped = _jump(jumped, pointers)
+        latest, deepest = _stored(jumped)
+        pointers = pointers.where("settled").unionByName(latest)
+        span *= _JUMPS_PER_STEP + 1
 
-    return settled.unionByName(latest.where("NOT settled")).select(
+    return pointers.select(
         "entity_id",
         F.when(F.col("settled"), F.col("ancestor")).alias("root_id"),
         F.when(F.col("settled"), F.col("links").cast("int")).alias("chain_depth"),

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from meterloom.functions.columns import as_column
-from meterloom.functions.documents import converted
-from meterloom.functions.leaves import fitting_types, leaf_name, narrowest_type, record_leaves
-from meterloom.operators.names import require_distinct_names
-from meterloom.operators.records import explode_leaves, with_evaluated
-from meterloom.schemas import METADATA_COLUMNS
+from meterloom.functions.columns import ColumnOrName, as_column
+from meterloom.functions.documents import converted, is_object, member
+from meterloom.functions.leaves import fitting_types, leaf_name, narrowest_type
+from meterloom.operators.names import pointer_keys, require_distinct_names
+from meterloom.operators.records import leaves_by_shape
+from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN
 
 # Beyond this, keys are data (ids, say) and belong in one row per leaf, not in columns.
 MAX_COLUMNS = 2_000
@@ -22,64 +22,99 @@ class TooManyColumns(ValueError):
     """The records hold more distinct fields than a table can sensibly have columns."""
 
 
+def _column_type() -> Column:
+    return narrowest_type(F.bit_and(fitting_types("value"))).alias("column_type")
+
+
 def infer_record_schema(df: DataFrame, record: str = "record") -> DataFrame:
     """One row per leaf path of a variant column, with its column name, type and frequency."""
-    paths = explode_leaves(df.select(record), record).groupBy("path")
-    return paths.agg(
-        leaf_name("path").alias("column_name"),
-        narrowest_type(F.bit_and(fitting_types("value"))).alias("column_type"),
-        F.count("*").alias("record_count"),
-        F.count_if(F.is_variant_null("value")).alias("null_count"),
+    nulls = F.when(F.is_variant_null("value"), F.col("records")).otherwise(0)
+    return (
+        leaves_by_shape(df, record)
+        .groupBy("path")
+        .agg(
+            leaf_name("path").alias("column_name"),
+            _column_type(),
+            F.sum("records").alias("record_count"),
+            F.sum(nulls).alias("null_count"),
+        )
     )
 
 
-def _as_column_list(columns: DataFrame) -> list[Row]:
+def _collected(columns: DataFrame) -> list[Row]:
+    """Rows with a ``column_name``, in that order and without those that run metadata overrides."""
     wanted = columns.where(~F.lower("column_name").isin(*METADATA_COLUMNS))
-    found = wanted.orderBy("column_name", "key").take(MAX_COLUMNS + 1)
+    found = wanted.orderBy("column_name", *columns.columns).take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise TooManyColumns(f"Found over {MAX_COLUMNS} fields; declare a schema or use cells.")
     return found
 
 
-def _select_cells(df: DataFrame, source: str, entries: Column, columns: Sequence[Row]) -> DataFrame:
-    """Replace ``source`` by typed columns, looked up in an array of ``(key, value)`` entries."""
-    kept = [as_column(name) for name in df.columns if name != source]
-    typed = (
-        converted(F.col("_cells")[column.key], (), column.column_type).alias(column.column_name)
-        for column in columns
-    )
-    return with_evaluated(df, "_cells", F.map_from_entries(entries)).select(*kept, *typed)
+def _cell(record: str, path: str, column_type: str) -> Column:
+    """A leaf as its column's type. An object at the same path has columns of its own."""
+    keys = pointer_keys(path)
+    value = converted(record, keys, column_type)
+    return F.when(~is_object(record, keys), value) if column_type == "string" else value
+
+
+def _replace_record(df: DataFrame, record: str, cells: dict[str, Column]) -> DataFrame:
+    kept = [as_column(name) for name in df.columns if name != record]
+    return df.select(*kept, *(cell.alias(name) for name, cell in cells.items()))
 
 
 def flatten_inferred(df: DataFrame, record: str = "record") -> DataFrame:
     """Replace a variant column by one typed column per leaf path, in order of their names."""
-    columns = _as_column_list(infer_record_schema(df, record).withColumnRenamed("path", "key"))
+    leaves = _collected(infer_record_schema(df, record))
     require_distinct_names(
         [(name, f"column {name}") for name in df.columns if name != record]
-        + [(column.column_name, column.key) for column in columns]
+        + [(leaf.column_name, leaf.path) for leaf in leaves]
     )
-    return _select_cells(df, record, record_leaves(record), columns)
+    cells = {leaf.column_name: _cell(record, leaf.path, leaf.column_type) for leaf in leaves}
+    return _replace_record(df, record, cells)
 
 
-def flatten_by_name(df: DataFrame, leaves: str) -> DataFrame:
-    """Replace a column of record leaves by one typed column per leaf name.
+def flatten_by_name(df: DataFrame, record: str = "record") -> DataFrame:
+    """Replace a variant column by one typed column per leaf name.
 
     Paths whose names are equal but for case share a column under the smallest spelling, so a
     field keeps its column when the service respells it. No single record may hold two of them.
     """
     columns = (
-        df.select(F.inline(leaves))
-        .groupBy("path")
-        .agg(leaf_name("path").alias("name"), F.bit_and(fitting_types("value")).alias("fitting"))
-        .groupBy(F.lower("name").alias("key"))
+        leaves_by_shape(df, record)
+        .groupBy(F.lower(leaf_name("path")).alias("key"))
         .agg(
-            F.min("name").alias("column_name"),
-            narrowest_type(F.bit_and("fitting")).alias("column_type"),
+            F.min(leaf_name("path")).alias("column_name"),
+            _column_type(),
+            F.collect_set("path").alias("paths"),
         )
     )
+    cells = {
+        name: F.coalesce(*(_cell(record, path, column_type) for path in paths))
+        for _, name, column_type, paths in _collected(columns)
+    }
+    return _replace_record(df, record, cells)
+
+
+def rival_paths(df: DataFrame, record: str = "record") -> dict[str, list[str]]:
+    """The names, in lower case, that several paths or the raw column claim, with their paths."""
+    leaves = infer_record_schema(df, record).withColumn("key", F.lower("column_name"))
+    claims: dict[str, list[str]] = {}
+    for leaf in _collected(leaves):
+        claims.setdefault(leaf.key, []).append(leaf.path)
+    return {name: paths for name, paths in claims.items() if paths[1:] or name == RAW_COLUMN}
+
+
+def clashing_paths(records: ColumnOrName, rivals: dict[str, Sequence[str]]) -> Column:
+    """The rival paths that meet within one list of records."""
+
+    def if_present(path: str) -> Column:
+        keys = pointer_keys(path)
+        is_leaf = F.exists(records, lambda r: member(r, keys).isNotNull() & ~is_object(r, keys))
+        return F.when(is_leaf, path)
 
-    def keyed(leaf: Column) -> Column:
-        return F.struct(F.lower(leaf_name(leaf["path"])).alias("key"), leaf["value"])
+    def clash(name: str, paths: Sequence[str]) -> Column:
+        present = F.array_compact(F.array(*map(if_present, paths)))
+        return F.when(F.array_size(present) >= (1 if name == RAW_COLUMN else 2), present)
 
-    entries = F.filter(F.transform(leaves, keyed), lambda e: ~e["key"].isin(*METADATA_COLUMNS))
-    return _select_cells(df, leaves, entries, _as_column_list(columns))
+    clashes = F.array(*(clash(*rival) for rival in rivals.items())).cast("array<array<string>>")
+    return F.flatten(F.array_compact(clashes))

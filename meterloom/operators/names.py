@@ -23,6 +23,10 @@ def pointer(keys: Sequence[str]) -> str:
     return "".join("/" + key.replace("~", "~0").replace("/", "~1") for key in keys)
 
 
+def pointer_keys(path: str) -> list[str]:
+    return [key.replace("~1", "/").replace("~0", "~") for key in path.split("/")[1:]]
+
+
 def require_distinct_names(named: Iterable[tuple[str, str]]) -> None:
     """Check ``(column name, origin)`` pairs. Like Spark, this ignores the case of the names."""
     origins: dict[str, str] = {}

@@ -30,8 +30,9 @@ def with_records(replies: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataF
 
 def invalid_bodies(replies: DataFrame) -> DataFrame:
     """The replies that ``with_records`` leaves out, each with a ``reason``."""
-    reason = F.when(F.col("body").isNull(), "missing_body").otherwise("invalid_json")
-    return replies.where(~is_valid_json("body")).withColumn("reason", reason)
+    body = F.col("body")
+    reason = F.when(body.isNull(), "missing_body").when(~is_valid_json(body), "invalid_json")
+    return with_evaluated(replies, "reason", reason).where(F.col("reason").isNotNull())
 
 
 def index_records(df: DataFrame, records: ColumnOrName = "records") -> DataFrame:
@@ -58,3 +59,15 @@ def fallback_raw_row(df: DataFrame, records: str = "records", body: str = "body"
 def explode_leaves(df: DataFrame, record: str = "record") -> DataFrame:
     """One row per leaf of each record, with its ``path`` and ``value``."""
     return df.select("*", F.inline(record_leaves(record))).drop(record)
+
+
+def leaves_by_shape(df: DataFrame, record: str = "record", *keys: str) -> DataFrame:
+    """The leaves of one record per shape and ``keys``, and the number of ``records`` like it.
+
+    Records of one shape have the same paths and types, and a service sends few shapes. For
+    questions about paths and types, this gives the exact answer at a fraction of the work.
+    """
+    alike = df.groupBy(*keys, F.schema_of_variant(record)).agg(
+        F.any_value(record).alias(record), F.count("*").alias("records")
+    )
+    return explode_leaves(alike.select(*keys, "records", record), record)

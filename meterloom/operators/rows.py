@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
 from meterloom.functions.envelopes import RECORD_KEYS
-from meterloom.functions.leaves import record_leaves
 from meterloom.functions.times import iso_timestamp, to_utc
 from meterloom.operators.flatten import RecordSchema, flatten_nested
-from meterloom.operators.inference import flatten_by_name
-from meterloom.operators.names import contested_paths
+from meterloom.operators.inference import clashing_paths, flatten_by_name, rival_paths
 from meterloom.operators.records import fallback_raw_row, with_evaluated, with_records
 from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN, RUN_COLUMNS
 from meterloom.storage import materialize
@@ -58,18 +56,9 @@ def responses_to_wide_rows(
     response set aside keeps its body and the columns ``identified_by``, and lists the
     ``clashing_paths``.
     """
-    listed = _listed(responses, keys, identified_by)
-    walked = with_evaluated(listed, "leaves", F.transform("records", record_leaves))
-    paths = F.flatten(F.array_compact("leaves"))["path"]
-    clashes = F.filter(
-        contested_paths(paths, [RAW_COLUMN]), lambda entry: ~entry["name"].isin(*METADATA_COLUMNS)
-    )
+    listed = materialize(_listed(responses, keys, identified_by))
+    rivals = rival_paths(listed.select(F.explode("records").alias("record")))
+    checked = with_evaluated(listed, "clashing_paths", clashing_paths("records", rivals))
     is_clean = F.array_size("clashing_paths") == 0
-    checked = materialize(
-        walked.drop("records")
-        .withColumn("clashing_paths", clashes["path"])
-        .withColumn("body", F.when(~is_clean | (F.array_size("leaves") == 0), F.col("body")))
-    )
-    items = fallback_raw_row(checked.where(is_clean).select(*RUN_COLUMNS, "body", "leaves"), "leaves")
-    rows = _in_table_order(flatten_by_name(items, "record"))
-    return rows, checked.where(~is_clean).drop("leaves")
+    items = fallback_raw_row(checked.where(is_clean).select(*RUN_COLUMNS, "body", "records"))
+    return _in_table_order(flatten_by_name(items)), checked.where(~is_clean).drop("records")

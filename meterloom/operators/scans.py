@@ -19,6 +19,8 @@ from meterloom.storage import checkpoint
 # The session setting for the most rows of one group that a single task may sort.
 GROUP_LIMIT_SETTING = "spark.meterloom.maxGroupRowsPerTask"
 _DEFAULT_GROUP_LIMIT = 100_000
+# Counting this many rows of a group at the limit gives its size to within a few percent.
+_PROBES_AT_LIMIT = 5_000
 
 _Fold = Callable[[ColumnOrName], Column]
 _Frame = Callable[[Sequence[str], Sequence[Column]], WindowSpec]
@@ -73,22 +75,33 @@ class GroupScan:
 
     keys: tuple[str, ...]
     largest_group: int
+    group_limit: int
 
     @classmethod
     def sized_on(cls, df: DataFrame, keys: Sequence[str]) -> GroupScan:
-        """Count the largest group of ``df``, which decides the method.
+        """Estimate the largest group of ``df``. That decides the method, never the result.
 
         ``df`` may be any frame with groups at least as large as those to be scanned. The raw
-        input is usually the cheapest to count.
+        input is usually the cheapest to measure.
         """
-        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-        return cls(tuple(keys), largest or 0)
+        limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
+        one_in = max(limit // _PROBES_AT_LIMIT, 1)
+        sizes = df.select(*keys).sample(1 / one_in, seed=0).groupBy(*keys).count()
+        largest = sizes.orderBy(F.desc("count")).first()
+        return cls(tuple(keys), largest["count"] * one_in if largest else 0, limit)
+
+    @property
+    def in_blocks(self) -> bool:
+        return self.largest_group > self.group_limit
+
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring small groups together early, so that an aggregate and a scan share one shuffle."""
+        return df if self.in_blocks else df.repartition(*self.keys)
 
     def apply(self, df: DataFrame, order: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
         """Add one column per measure. ``order`` ascends and must have no ties within a group."""
         order = [as_column(column) for column in order]
-        limit = int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
-        if self.largest_group > limit:
+        if self.in_blocks:
             return self._scan_blocks(df, order, measures)
         return df.withColumns(_windowed(self.keys, order, measures))
 

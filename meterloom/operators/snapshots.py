@@ -63,10 +63,14 @@ def latest_snapshots(history: DataFrame) -> DataFrame:
 
 def run_summary(rows: DataFrame) -> DataFrame:
     """How many rows, distinct rows and fallback rows each run stored for a space and period."""
-    positions = rows.groupBy(*RUN_COLUMNS, "entity_index").count()
-    fallbacks = F.when(F.col("entity_index") == FALLBACK_INDEX, F.col("count")).otherwise(0)
-    return positions.groupBy(*RUN_COLUMNS).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        F.sum(fallbacks).alias("fallback_rows"),
+    # Copies share their index. With 64 indexes to a word of bits, a list shuffles as a few rows.
+    words = rows.groupBy(*RUN_COLUMNS, F.shiftright("entity_index", 6)).agg(
+        F.count("*").alias("rows"),
+        F.bit_or(F.expr("shiftleft(1L, int(entity_index & 63))")).alias("indexes"),
+        F.count_if(F.col("entity_index") == FALLBACK_INDEX).alias("fallbacks"),
+    )
+    return words.groupBy(*RUN_COLUMNS).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.bit_count("indexes")).alias("distinct_rows"),
+        F.sum("fallbacks").alias("fallback_rows"),
     )

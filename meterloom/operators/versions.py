@@ -16,8 +16,8 @@ def compare_versions(
     ``chain`` has one row per ``keys`` and ``version``, naming the ``previous`` and the ``next``
     version to compare with, or null. The result adds ``previous``, the flags ``in_before`` and
     ``in_after``, and ``value_before`` and ``value_after``, the least ones if an item is repeated.
-    Each row is emitted for both of its
-    comparisons and then grouped, so the rows are read once and never joined with themselves.
+    Each row is emitted for both of its comparisons and then grouped, so the rows are read once and
+    never joined with themselves.
     """
 
     def side(earlier: str, later: str, is_after: bool) -> Column:

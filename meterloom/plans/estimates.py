@@ -16,7 +16,7 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, about how many spaces, entities and members were active so far in the period."""
+    """Per day, about how many spaces, entities and members were active so far in the period."""
     return sketches.active_counts(_facts(spark, data_dir))
 
 

@@ -17,16 +17,16 @@ from meterloom.sinks.json_export import sink_json_documents
 from meterloom.sources.csv_texts import aligned_records, check_csv_texts
 from meterloom.sources.json_files import source_json_documents
 from meterloom.sources.tables import read_table
-from meterloom.storage import materialize, unique_name, work_folder
+from meterloom.storage import materialize, spread, unique_name, work_folder
 
 
 def _landed_rows(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    responses = read_table(spark, data_dir, "responses", spread_by="response_id")
+    responses = spread(read_table(spark, data_dir, "responses"))
     return responses_to_rows(responses, ENTITY_SCHEMA, carry=carry)
 
 
 def _old_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_exports", spread_by="export_id")
+    return spread(read_table(spark, data_dir, "csv_exports"))
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def flatten_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the entity records as JSON documents, and read each one and three values back."""
     folder = work_folder(spark, "entity_json")
-    sink_json_documents(read_table(spark, data_dir, "entity_records", spread_by="entity_id"), folder)
+    sink_json_documents(spread(read_table(spark, data_dir, "entity_records")), folder)
 
     def stored(column_type: str, *keys: str) -> Column:
         return documents.member("document", keys, column_type).alias(keys[-1])

@@ -16,7 +16,7 @@ from meterloom.schemas import ENTITY_SCHEMA, METADATA_COLUMNS
 from meterloom.sinks.period_table import PeriodTable
 from meterloom.sinks.tables import sink_table_append, widen_table
 from meterloom.sources.tables import read_table
-from meterloom.storage import materialize, unique_name, work_folder
+from meterloom.storage import materialize, spread, unique_name, work_folder
 
 # Fields that the service began to send after the history table was made.
 _ADDED_FIELDS = (
@@ -35,7 +35,7 @@ def _workspaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "responses", spread_by="response_id")
+    return spread(read_table(spark, data_dir, "responses"))
 
 
 def history_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,8 @@ HISTORY_SCHEMA_EVOLUTION = f"""
 SELECT {RUN}, entity_index, id, usage_amount FROM snapshot_history
 UNION ALL BY NAME
 SELECT {RUN}, entity_index, id, usage_amount,
-       coalesce({typed("item", "/model.tier", "VARCHAR")}, {typed("item", "/model/tier", "VARCHAR")})
-           AS model_tier,
+       coalesce({typed("item", "/model.tier", "VARCHAR")},
+                {typed("item", "/model/tier", "VARCHAR")}) AS model_tier,
        {typed("item", "/enabled", "BOOLEAN")} AS enabled,
        {typed("item", "/usage/detail/tokens/in", "BIGINT")} AS usage_detail_tokens_in
 FROM {LANDED_ROWS}
@@ -257,12 +257,14 @@ QUALIFY row_number() OVER (PARTITION BY space_id, usage_day ORDER BY ingested_at
 
 TEAM_CHARGEBACK = f"""
 WITH teams AS (
-    SELECT {SPACE_PERIOD}, coalesce(nullif(lower(trim(author_team, ' ')), ''), 'unassigned') AS team,
+    SELECT {SPACE_PERIOD},
+           coalesce(nullif(lower(trim(author_team, ' ')), ''), 'unassigned') AS team,
            count(*) AS entity_count, coalesce(sum(usage_amount), 0) AS used
     FROM {_NEWEST} GROUP BY ALL
 )
 SELECT space_id, space_name, service_period_start_ms, team, entity_count,
-       round(used, 6) AS usage_total, CASE WHEN whole > 0 THEN usage_total / whole END AS usage_share
+       round(used, 6) AS usage_total,
+       CASE WHEN whole > 0 THEN usage_total / whole END AS usage_share
 FROM (SELECT *, round(sum(used) OVER (PARTITION BY {SPACE_PERIOD}), 6) AS whole FROM teams)
 LEFT JOIN workspaces USING (space_id)
 """

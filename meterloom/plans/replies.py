@@ -16,7 +16,7 @@ from meterloom.schemas import RAW_COLUMN, TABLE_SCHEMAS
 from meterloom.sinks import json_export
 from meterloom.sinks.period_table import PeriodTable
 from meterloom.sources.tables import read_table
-from meterloom.storage import work_folder
+from meterloom.storage import spread, work_folder
 
 _TOKEN_SCHEMA = """
     id bigint, `model.tier` string,
@@ -25,12 +25,15 @@ _TOKEN_SCHEMA = """
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "responses", spread_by="response_id")
+    return read_table(spark, data_dir, "responses")
+
+
+def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_responses(spark, data_dir).select("response_id", "body"))
 
 
 def _listed_ids(spark: SparkSession, data_dir: str, record_list: Column) -> DataFrame:
-    lists = _responses(spark, data_dir).select("response_id", "body")
-    items = records.index_records(lists, record_list).drop("body")
+    items = records.index_records(_bodies(spark, data_dir), record_list).drop("body")
     return flatten.flatten_nested(items, "record", "id bigint")
 
 
@@ -61,13 +64,13 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_raw_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reply's list positions, or its whole text at position -1 if it lists nothing."""
-    lists = records.with_records(_responses(spark, data_dir).select("response_id", "body"))
+    lists = records.with_records(_bodies(spark, data_dir))
     return records.fallback_raw_row(lists).select("response_id", "entity_index", RAW_COLUMN)
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deeply nested token counts and the model tier of each item, as plain columns."""
-    lists = records.with_records(_responses(spark, data_dir)).select("response_id", "records")
+    lists = records.with_records(_bodies(spark, data_dir)).drop("body")
     return flatten.flatten_nested(records.index_records(lists), "record", _TOKEN_SCHEMA)
 
 

@@ -144,8 +144,8 @@ WITH daily AS MATERIALIZED (
     SELECT *, dense_rank() OVER (ORDER BY seen_on) AS n
     FROM (
         SELECT ingested_at::DATE AS seen_on, path,
-               coalesce(string_agg(DISTINCT word, ',' ORDER BY word) FILTER (word <> 'null'), 'null')
-                   AS types
+               coalesce(string_agg(DISTINCT word, ',' ORDER BY word) FILTER (word <> 'null'),
+                        'null') AS types
         FROM {_LEAVES} GROUP BY ALL
     )
 )

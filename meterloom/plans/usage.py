@@ -81,13 +81,14 @@ def usage_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored entity totals from three monthly loads, one of them offered twice."""
     facts, table = _facts(spark, data_dir), PeriodTable(spark, work_folder(spark, "totals"))
     received = F.col("received_at")
-    load_of_fact = (
-        F.when(received < utc_literal(datetime(2024, 2, 1)), 1)
-        .when(received < utc_literal(datetime(2024, 3, 1)), 2)
-        .otherwise(3)
-    )
-    for load in (1, 2, 2, 3):
-        merge_usage_totals(facts.where(load_of_fact == load), table, load)
+    february, march = (utc_literal(datetime(2024, month, 1)) for month in (2, 3))
+    loads = {
+        1: received < february,
+        2: (received >= february) & (received < march),
+        3: received >= march,
+    }
+    for number in (1, 2, 2, 3):
+        merge_usage_totals(facts.where(loads[number]), table, number)
     return usage.with_double_total(table.read())
 
 

@@ -20,13 +20,14 @@ from meterloom.storage import checkpoint
 def snapshot_audit(history: DataFrame) -> DataFrame:
     """The snapshots with doubled or lost rows, bad ids, missing amounts or a broken ranking."""
     is_entity = F.col("entity_index") >= 0
-    rows = history.groupBy(*SNAPSHOT, "entity_index").agg(
+    scan = GroupScan.sized_on(history, SNAPSHOT)
+    positions = scan.gather(history).groupBy(*SNAPSHOT, "entity_index")
+    rows = positions.agg(
         F.count("*").alias("copies"),
         F.max(F.when(is_entity, F.col("id"))).alias("id"),
         F.max(F.when(is_entity, finite("usage_amount"))).alias("amount"),
     )
     ranked = F.when(F.col("amount").isNotNull(), F.struct("entity_index", "amount"))
-    scan = GroupScan.sized_on(history, SNAPSHOT)
     scanned = scan.apply(rows, ["entity_index"], above=before(F.max, ranked))
 
     entities = F.count_if(is_entity)

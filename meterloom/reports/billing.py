@@ -37,7 +37,7 @@ def refused_anchor_days(workspaces: DataFrame) -> DataFrame:
 
 
 def usage_by_own_anchor_day(facts: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Each space's usage by its own invoice period. ``refused_anchor_days`` names those left out."""
+    """Each space's usage by its own invoice period, but for those in ``refused_anchor_days``."""
     return (
         _daily_usage(facts)
         .join(workspaces.select("space_id", "anchor_day"), "space_id", "left")

@@ -18,8 +18,9 @@ ATTRIBUTES = ("title", "kind", "author_team")
 def usage_increments(history: DataFrame) -> DataFrame:
     """The usage that each entity added between two runs. Unlike snapshots, it can be summed."""
     rows = identified_rows(history)
-    entries = snapshot_entries(rows, "usage_amount").where(F.col("usage_amount").isNotNull())
-    scanned = GroupScan.sized_on(rows, (*SPACE_PERIOD, "id")).apply(
+    scan = GroupScan.sized_on(rows, (*SPACE_PERIOD, "id"))
+    entries = snapshot_entries(scan.gather(rows), "usage_amount").dropna(subset="usage_amount")
+    scanned = scan.apply(
         entries, ["ingested_at"], previous=before(F.max, F.struct("ingested_at", "usage_amount"))
     )
     added = F.col("usage_amount") - or_zero("previous.usage_amount")
@@ -37,9 +38,8 @@ def usage_increments(history: DataFrame) -> DataFrame:
 def top_list_changes(history: DataFrame) -> DataFrame:
     """The entities that entered, left or moved in a space's list from one run to the next."""
     rows = identified_rows(history)
-    snapshots = rows.select(*SNAPSHOT).distinct()
-    chain = GroupScan.sized_on(snapshots, SPACE_PERIOD).apply(
-        snapshots,
+    chain = GroupScan.sized_on(rows, SPACE_PERIOD).apply(
+        rows.select(*SNAPSHOT).distinct(),
         ["ingested_at"],
         previous=before(F.max, "ingested_at"),
         next=after(F.min, "ingested_at"),
@@ -57,13 +57,13 @@ def top_list_changes(history: DataFrame) -> DataFrame:
 
 
 def entity_versions(history: DataFrame) -> DataFrame:
-    """A dimension with one row for each stretch in which an entity kept its title, kind and team."""
+    """A dimension with one row per stretch in which an entity kept its title, kind and team."""
     rows = identified_rows(history)
     scan = GroupScan.sized_on(rows, ("space_id", "id"))
     order = ["ingested_at", PERIOD_START]
     attributes = F.struct(*ATTRIBUTES)
     sightings = scan.apply(
-        snapshot_entries(rows, *ATTRIBUTES),
+        snapshot_entries(scan.gather(rows), *ATTRIBUTES),
         order,
         previous=before(F.max, F.struct(*order, attributes.alias("attributes"))),
         position=before(F.sum, F.lit(1)),

@@ -78,7 +78,7 @@ def idle_entities(
 def usage_spikes(
     facts: DataFrame, baseline_days: int = 14, min_active_days: int = 7, factor: int = 5
 ) -> DataFrame:
-    """Days on which a space used over ``factor`` times its recent mean, and the entity behind it."""
+    """Days on which a space used over ``factor`` times its recent mean, and the top entity."""
     once = distinct_facts(
         facts, "space_id", utc_day("ts").alias("usage_day"), "entity_id", "amount"
     )

@@ -17,6 +17,7 @@ from meterloom.sources.replies import (
     with_outcome,
 )
 from meterloom.sources.requests import requesting_runs
+from meterloom.storage import spread
 
 # The statuses with which the service turns a credential down.
 AUTH_STATUSES = (401, 403)
@@ -24,7 +25,8 @@ AUTH_STATUSES = (401, 403)
 
 def _outcomes(replies: DataFrame, *columns: str) -> DataFrame:
     """Each reply once, judged before the shuffle so that no body travels."""
-    return with_outcome(replies).select("run_id", "outcome", *columns).dropDuplicates(["run_id"])
+    judged = with_outcome(spread(replies))
+    return judged.select("run_id", "outcome", *columns).dropDuplicates(["run_id"])
 
 
 def refetch_plan(runs: DataFrame, replies: DataFrame) -> DataFrame:

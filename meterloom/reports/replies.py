@@ -7,41 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.columns import let
 from meterloom.functions.documents import (
+    Steps,
     array_at,
     converted,
+    from_document,
     json_type,
-    parse_document,
     serialize_json,
     typed_member,
 )
-from meterloom.functions.envelopes import RECORD_KEYS, envelope_name, record_list
+from meterloom.functions.envelopes import INVALID, RECORD_KEYS, envelope_name, record_list
 from meterloom.functions.leaves import leaf_name, record_leaves
 from meterloom.functions.numbers import or_zero
 from meterloom.functions.times import utc_day
 from meterloom.operators.inference import infer_record_schema
 from meterloom.operators.names import contested_paths
-from meterloom.operators.records import explode_leaves, index_records, with_evaluated, with_records
+from meterloom.operators.records import (
+    explode_leaves,
+    index_records,
+    leaves_by_shape,
+    with_evaluated,
+    with_records,
+)
 from meterloom.operators.usage import LIST_LIMIT
 from meterloom.operators.versions import compare_versions, has_changed, presence
 from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN
-from meterloom.storage import checkpoint
+from meterloom.storage import checkpoint, spread
 
 
 def distinct_bodies(responses: DataFrame) -> DataFrame:
     """``response_id`` and ``body``, with a response that landed twice taken once."""
-    return responses.select("response_id", "body").dropDuplicates(["response_id"])
+    return spread(responses.select("response_id", "body").dropDuplicates(["response_id"]))
 
 
 def _opened(keys: Sequence[str]) -> Column:
-    """A struct of the body's ``envelope`` and ``records``, from one parse."""
+    """A struct of a valid body's ``envelope`` and ``records``, from one parse."""
 
-    def described(doc: Column) -> Column:
-        envelope, records = envelope_name(doc, keys), record_list("body", doc, keys)
+    def described(doc: Column, root: Steps) -> Column:
+        envelope, records = envelope_name(doc, keys, root), record_list("body", doc, keys, root)
         return F.struct(envelope.alias("envelope"), records.alias("records"))
 
-    return let(parse_document("body"), described)
+    return from_document("body", described)
 
 
 def listed_items(responses: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataFrame:
@@ -60,31 +66,26 @@ def listed_items(responses: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> Dat
 def leaf_cells(responses: DataFrame) -> DataFrame:
     """One row per field of every record, a form that needs no schema and survives new fields."""
     leaves = explode_leaves(index_records(with_records(distinct_bodies(responses)).drop("body")))
-    described = F.struct(leaf_name("path").alias("name"), json_type("value").alias("type"))
-    name, kind = F.col("leaf.name"), F.col("leaf.type")
+    described = F.struct(
+        leaf_name("path").alias("column_name"), json_type("value").alias("value_type")
+    )
+    kind = F.col("value_type")
+    values = {
+        "text_value": F.when(kind.isin("string", "boolean"), converted("value", (), "string")),
+        "number_value": F.when(kind == "number", converted("value", (), "double")),
+        "array_size": F.when(kind == "array", F.array_size(array_at("value")).cast("bigint")),
+        "array_json": F.when(kind == "array", serialize_json("value")),
+    }
     return (
-        with_evaluated(leaves, "leaf", described)
-        .where(~name.isin(*METADATA_COLUMNS))
-        .select(
-            "response_id",
-            "entity_index",
-            "path",
-            name.alias("column_name"),
-            kind.alias("value_type"),
-            F.when(kind.isin("string", "boolean"), converted("value", (), "string")).alias(
-                "text_value"
-            ),
-            F.when(kind == "number", converted("value", (), "double")).alias("number_value"),
-            F.when(kind == "array", F.array_size(array_at("value")).cast("bigint")).alias(
-                "array_size"
-            ),
-            F.when(kind == "array", serialize_json("value")).alias("array_json"),
-        )
+        leaves.select("*", F.inline(F.array(described)))
+        .where(~F.col("column_name").isin(*METADATA_COLUMNS))
+        .withColumns(values)
+        .drop("value")
     )
 
 
 def field_catalogue(responses: DataFrame) -> DataFrame:
-    """Every field path in the replies with its name, type and frequency, to declare a schema from."""
+    """Every field path with its name, type and frequency, to declare a schema from."""
     records = with_records(distinct_bodies(responses)).select(F.explode("records").alias("record"))
     return infer_record_schema(records)
 
@@ -109,9 +110,10 @@ def name_collisions(responses: DataFrame) -> DataFrame:
 
 
 def _daily_field_types(responses: DataFrame) -> DataFrame:
-    dated = responses.select(utc_day("ingested_at").alias("change_day"), "body")
+    dated = spread(responses).select(utc_day("ingested_at").alias("change_day"), "body")
     records = with_records(dated).select("change_day", F.explode("records").alias("record"))
-    seen = explode_leaves(records).select("change_day", "path", json_type("value").alias("type"))
+    leaves = leaves_by_shape(records, "record", "change_day")
+    seen = leaves.select("change_day", "path", json_type("value").alias("type"))
     listed = F.array_join(F.array_remove(F.sort_array(F.collect_list("type")), "null"), ",")
     types = F.when(listed == "", "null").otherwise(listed)
     return seen.distinct().groupBy("change_day", "path").agg(types.alias("types"))
@@ -122,7 +124,8 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     daily = checkpoint(_daily_field_types(responses))
     # This window sees one row per calendar day.
     by_day = Window.orderBy("change_day")
-    calendar = daily.select("change_day").distinct().withColumns(
+    days = daily.select("change_day").distinct()
+    calendar = days.withColumns(
         {"previous": F.lag("change_day").over(by_day), "next": F.lead("change_day").over(by_day)}
     )
     compared = compare_versions(daily, calendar, [], "change_day", "path", "types")
@@ -137,11 +140,11 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
 def envelope_census(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     """Per day and envelope: replies, spaces, records, fallbacks and lists that reach the limit."""
-    sized = with_evaluated(responses, "opened", _opened(RECORD_KEYS)).select(
+    sized = with_evaluated(spread(responses), "opened", _opened(RECORD_KEYS)).select(
         "response_id",
         utc_day("ingested_at").alias("ingest_day"),
         "space_id",
-        "opened.envelope",
+        F.coalesce("opened.envelope", F.lit(INVALID)).alias("envelope"),
         F.array_size("opened.records").alias("records"),
     )
     # Copies go only now, when a row is a few bytes, so that no body is shuffled.

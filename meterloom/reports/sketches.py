@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches: one pass over the facts, and only the sketches are shuffled."""
+"""Estimates from mergeable sketches: one pass over the facts, and only sketches are shuffled."""
 
 from __future__ import annotations
 
@@ -29,10 +29,9 @@ def active_counts(facts: DataFrame) -> DataFrame:
         *(F.hll_sketch_agg(column, _REGISTER_BITS).alias(name) for name, column in counted.items())
     )
     so_far = Window.partitionBy(PERIOD_START).orderBy("usage_day")
-    return daily.withColumn(PERIOD_START, period_start_ms("usage_day")).select(
-        "usage_day",
-        PERIOD_START,
-        *(F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(name) for name in counted),
+    dated = daily.select("usage_day", period_start_ms("usage_day").alias(PERIOD_START), *counted)
+    return dated.withColumns(
+        {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
     )
 
 
@@ -59,10 +58,11 @@ def heavy_entities(facts: DataFrame, share: float = 0.002) -> DataFrame:
     counters = math.ceil(3.5 / (share / 4))
     reported = F.lit(math.ceil(2 / share))
     frequent = F.call_function("approx_top_k", F.col("entity_id"), reported, F.lit(counters))
+    estimates = F.inline("frequent").alias("entity_id", "estimated_rows")
     return (
         attributed(facts)
         .groupBy(fact_period())
         .agg(frequent.alias("frequent"), F.count("*").alias("period_rows"))
-        .select(PERIOD_START, F.inline("frequent").alias("entity_id", "estimated_rows"), "period_rows")
+        .select(PERIOD_START, estimates, "period_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("period_rows"))
     )

@@ -15,6 +15,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The streams remember every id that they have seen, which on a cluster outgrows the heap.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     app_name: str = "meterloom",
@@ -26,5 +34,7 @@ def build_session(
     if local_cores:
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    else:
+        chosen.update(_CLUSTER_SETTINGS)
     chosen.update(settings or {})
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()

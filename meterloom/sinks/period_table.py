@@ -13,10 +13,9 @@ from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.schemas import PERIOD_START
+from meterloom.functions.periods import period_key
 from meterloom.storage import Folder, cached
 
 
@@ -29,12 +28,12 @@ class _Version:
 
 
 def periods_of(rows: DataFrame) -> list[int]:
-    """The distinct period starts of ``rows``. They grow with the calendar, not with the rows."""
-    return sorted(row[0] for row in rows.select(PERIOD_START).distinct().collect())
+    """The keys of the periods of ``rows``. They grow with the calendar, not with the rows."""
+    return sorted(row[0] for row in rows.select(period_key()).distinct().collect())
 
 
 class PeriodTable:
-    """Rows with a non-null ``service_period_start_ms``, stored below ``path``."""
+    """Rows with a ``service_period_start_ms``, below ``path``. Periods go by keys like 202401."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
@@ -44,13 +43,18 @@ class PeriodTable:
         names = self._versions.names()
         return _Version(**json.loads(self._versions.read(names[-1]))) if names else _Version()
 
-    def _rows(self, version: _Version, periods: Collection[int] | None) -> DataFrame:
+    def _rows(
+        self, version: _Version, periods: Collection[int] | None, if_new: StructType | None = None
+    ) -> DataFrame:
+        schema = if_new if version.schema is None else StructType.fromJson(version.schema)
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
         folders = [
             f"{self.path}/{folder}"
             for period, folder in version.folders.items()
             if periods is None or int(period) in periods
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def periods(self) -> list[int]:
         return sorted(map(int, self._current().folders))
@@ -60,10 +64,7 @@ class PeriodTable:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all. Later writes do not change them."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self._rows(version, periods)
+        return self._rows(self._current(), periods)
 
     def replace(
         self, rows: DataFrame, periods: Collection[int] | None = None, load: int | str | None = None
@@ -76,7 +77,7 @@ class PeriodTable:
         if load in old.loads:
             return
         batch = f"data/{uuid4().hex}"
-        keyed = rows.withColumn("period_key", F.col(PERIOD_START))
+        keyed = rows.withColumn("period_key", period_key())
         keyed.write.partitionBy("period_key").parquet(f"{self.path}/{batch}")
         names = Folder(self.spark, f"{self.path}/{batch}").names()
         folders = {name.partition("=")[2]: f"{batch}/{name}" for name in names}
@@ -102,10 +103,10 @@ class PeriodTable:
         with cached(changes):
             periods = affected(changes)
             version = self._current()
-            both = changes
-            if version.schema is not None:
-                both = self._rows(version, periods).unionByName(changes, allowMissingColumns=True)
-            self.replace(combine(both), periods, load)
+            if load not in version.loads:
+                stored = self._rows(version, periods, changes.schema)
+                both = stored.unionByName(changes, allowMissingColumns=True)
+                self.replace(combine(both), periods, load)
         return periods
 
     def superseded_folders(self) -> list[str]:

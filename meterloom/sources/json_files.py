@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.documents import json_type, parse_document
-from meterloom.functions.envelopes import record_list
+from meterloom.functions.envelopes import INVALID, record_list
+from meterloom.functions.periods import service_period_bounds
+from meterloom.functions.times import utc_literal
 from meterloom.operators.records import with_evaluated
 
 
@@ -21,11 +25,25 @@ def source_json_documents(spark: SparkSession, path: str, whole_file: bool = Fal
     return with_evaluated(filled, "document", parse_document("raw_text"))
 
 
+def as_responses(
+    documents: DataFrame, space_id: str | Column, ingested_at: datetime | None = None
+) -> DataFrame:
+    """Give scanned replies the run metadata that bare files lack, so that they can be flattened."""
+    moment = utc_literal(ingested_at)
+    return documents.withColumn("period", service_period_bounds(moment)).select(
+        moment.alias("ingested_at"),
+        F.lit(space_id).alias("space_id"),
+        "period.*",
+        F.col("raw_text").alias("body"),
+    )
+
+
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Each scanned text with its ``root_type``, or ``invalid``, and its ``record_count``."""
-    records = record_list("raw_text", F.col("document"))
+    document = F.col("document")
+    records = F.when(document.isNotNull(), record_list("raw_text", document))
     return documents.select(
         "raw_text",
-        F.coalesce(json_type("document"), F.lit("invalid")).alias("root_type"),
+        F.coalesce(json_type(document), F.lit(INVALID)).alias("root_type"),
         F.array_size(records).cast("bigint").alias("record_count"),
     )

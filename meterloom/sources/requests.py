@@ -5,13 +5,15 @@ A run is a row with ``run_id``, ``space_id``, ``started_at`` and the optional te
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.periods import ANCHOR_DAY, period_dates, period_start_ms, shift_months_ms
-from meterloom.functions.times import iso_timestamp, parse_time, to_utc
+from meterloom.functions.times import iso_timestamp, parse_time, to_utc, utc_literal
 from meterloom.operators.usage import DIRECTION, ENTITY_TABLE, LIST_LIMIT
 from meterloom.schemas import PERIOD_END, PERIOD_START, SPACE_PERIOD
 
@@ -45,6 +47,20 @@ class ListRequest:
         )
 
 
+def runs_for_spaces(
+    spark: SparkSession, space_ids: Sequence[str], started_at: datetime | None = None
+) -> DataFrame:
+    """One run for each of a few spaces that have no schedule, by default starting now."""
+    spaces = spark.range(1).select(F.explode(F.lit(sorted(set(space_ids)))).alias("space_id"))
+    moment = utc_literal(started_at)
+    return spaces.select(
+        F.xxhash64("space_id", moment).alias("run_id"),
+        "space_id",
+        moment.alias("started_at"),
+        F.lit(None).cast("string").alias("as_of"),
+    )
+
+
 def resolve_runs(runs: DataFrame, anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """Add each run's ``instant`` and the bounds of its period; all null if ``as_of`` is unreadable.
 
@@ -66,7 +82,8 @@ def requesting_runs(runs: DataFrame, anchor_day: int = ANCHOR_DAY) -> DataFrame:
 
 def run_periods(runs: DataFrame, anchor_day: int = ANCHOR_DAY) -> DataFrame:
     """Each run's instant as UTC text and its period as bounds, dates and label."""
-    dated = resolve_runs(runs, anchor_day).withColumn("days", period_dates(PERIOD_START, PERIOD_END))
+    resolved = resolve_runs(runs, anchor_day)
+    dated = resolved.withColumn("days", period_dates(PERIOD_START, PERIOD_END))
     as_of_utc = iso_timestamp("instant").alias("as_of_utc")
     return dated.select("run_id", as_of_utc, PERIOD_START, PERIOD_END, "days.*")
 

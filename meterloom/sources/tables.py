@@ -1,36 +1,17 @@
-"""The input tables, each stored as ``<name>.parquet`` in one data folder."""
+"""The input tables, read with their declared schemas."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.schemas import TABLE_SCHEMAS
-from meterloom.storage import file_size
-
-# Parquet is split by row groups of about this size, so a smaller file is read by one task.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
-) -> DataFrame:
-    """Read a table with its declared schema.
 
-    Name a column in ``spread_by`` before work that is heavy per row, such as parsing. A table too
-    small to be read by every core is then shuffled by it; a larger one is left as it is.
-    """
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    return table if spread_by is None else spread(table, spread_by)
+def read_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read Parquet files that hold rows of the named input table."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def spread(scan: DataFrame, column: str) -> DataFrame:
-    """Shuffle a file scan by ``column`` if it has too few splits to keep every core busy."""
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) >= cores:
-        return scan
-    splits = sum(1 + file_size(spark, unquote(uri)) // _ROW_GROUP_BYTES for uri in files)
-    return scan.repartition(cores, column) if 2 * splits <= cores else scan
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read ``<table>.parquet`` from a data folder."""
+    return read_files(spark, f"{data_dir}/{table}.parquet", table)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet is split by row groups of about this size, so a smaller file is read by one task.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -68,19 +72,37 @@ def _locate(spark: SparkSession, path: str):
     return located, located.getFileSystem(context._jsc.hadoopConfiguration())
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    located, files = _locate(spark, path)
-    return files.getFileStatus(located).getLen()
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    located, files = _locate(spark, unquote(uri))
+    return 1 + files.getFileStatus(located).getLen() // _ROW_GROUP_BYTES
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out to all cores before work that is heavy per row, such as parsing.
+
+    This shuffles only if the files behind ``df`` are too few and small to keep half the cores busy.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and 2 * sum(_row_groups(spark, uri) for uri in files) <= cores:
+        return df.repartition(cores)
+    return df
 
 
 class Folder:
-    """A folder of small control files."""
+    """A folder's listing and its small control files. Nothing is ever deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark.sparkContext._jvm
         self._as_path = self._jvm.org.apache.hadoop.fs.Path
         self._root, self._files = _locate(spark, path)
 
+    def make(self) -> str:
+        """Create the folder unless it exists, and give its absolute address."""
+        self._files.mkdirs(self._root)
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The visible files and folders inside, sorted; none if the folder does not exist."""
         if not self._files.exists(self._root):
@@ -106,3 +128,12 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer.")
+
+    def move(self, names: Iterable[str], subfolder: str) -> None:
+        """Move entries of this folder into one of its subfolders."""
+        target = self._as_path(self._root, subfolder)
+        for name in names:
+            source = self._as_path(self._root, name)
+            self._files.mkdirs(target)
+            if not self._files.rename(source, self._as_path(target, source.getName())):
+                raise OSError(f"Could not move {self.path}/{name} to {subfolder}.")

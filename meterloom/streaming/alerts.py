@@ -13,22 +13,31 @@ from meterloom.operators.scans import GroupScan, before
 from meterloom.operators.usage import fact_period
 from meterloom.schemas import SPACE_PERIOD
 from meterloom.sinks.period_table import PeriodTable
+from meterloom.storage import Folder
 from meterloom.streaming.runner import for_each_batch
 from meterloom.streaming.usage import first_deliveries
 
 THRESHOLDS = (80, 100)
 
-_ALERT = "struct<batch: bigint, received_at: timestamp_ntz, fact_id: bigint, usage_at_alert: double>"
+_ALERT = "struct<batch bigint, received_at timestamp_ntz, fact_id bigint, usage_at_alert double>"
+_OUTPUT_SCHEMA = """
+    space_id string, service_period_start_ms bigint, threshold_pct int, fact_id bigint,
+    received_at timestamp_ntz, usage_at_alert double
+"""
 
 
-def _advance(rows: DataFrame, thresholds: Sequence[int], batch_id: int) -> DataFrame:
+def _advance(
+    rows: DataFrame, limits: DataFrame, thresholds: Sequence[int], batch_id: int
+) -> DataFrame:
     """Fold stored balances and new facts into one balance per space and period.
 
     A balance has no ``received_at``, so it sorts before the facts and opens their running sum. For
     each threshold it remembers the first fact that reached it, which no refund can undo.
     """
     scanned = GroupScan.sized_on(rows, SPACE_PERIOD).apply(
-        rows, ["received_at", "fact_id"], earlier=before(F.sum, "used")
+        rows.join(limits, "space_id", "left"),
+        ["received_at", "fact_id"],
+        earlier=before(F.sum, "used"),
     )
     running = or_zero("earlier") + F.col("used")
     alert = F.struct(F.lit(batch_id), "received_at", "fact_id", running).cast(_ALERT)
@@ -59,17 +68,22 @@ def raise_credit_alerts(
 ) -> StreamingQuery:
     """Append one alert per space, period and threshold, naming the fact that first reached it.
 
-    Facts count in order of ``received_at``, so files must land in that order. Each batch's alerts
-    go to a folder of their own, which a repeated batch fills with the same rows.
+    Facts count in order of ``received_at``, so files must land in that order. Spaces without a
+    limit have balances too, so that a limit set during a period sees all of its usage.
     """
+    limits = workspaces.where(F.col("credit_limit") > 0).select("space_id", "credit_limit")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        limits = workspaces.where(F.col("credit_limit") > 0).select("space_id", "credit_limit")
-        watched = batch.join(limits, "space_id")
-        uses = watched.withColumn("alerts", F.lit(None).cast(f"map<int, {_ALERT}>"))
-        periods = balances.merge(uses, lambda rows: _advance(rows, thresholds, batch_id), batch_id)
+        def advance(rows: DataFrame) -> DataFrame:
+            return _advance(rows, limits, thresholds, batch_id)
+
+        uses = batch.withColumn("alerts", F.lit(None).cast(f"map<int, {_ALERT}>"))
+        is_retry = balances.has_applied(batch_id)
+        periods = balances.merge(uses, advance, batch_id)
         raised = _raised_in(balances.read(periods), batch_id)
-        raised.write.mode("overwrite").parquet(f"{alerts_path}/batch={batch_id}")
+        if is_retry and Folder(balances.spark, alerts_path).names():
+            raised = raised.subtract(read_credit_alerts(balances.spark, alerts_path))
+        raised.write.mode("append").parquet(alerts_path)
 
     amount = or_zero("amount").alias("used")
     uses = first_deliveries(facts, "space_id", fact_period(), "received_at", amount)
@@ -77,4 +91,4 @@ def raise_credit_alerts(
 
 
 def read_credit_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).drop("batch")
+    return spark.read.schema(_OUTPUT_SCHEMA).parquet(alerts_path)

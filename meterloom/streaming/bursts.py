@@ -74,7 +74,7 @@ def detect_bursts(
     """
 
     def within_reach(new: DataFrame) -> list[int]:
-        """A stored stretch can only be touched if it ends no earlier than a gap before a new one."""
+        """Only stored stretches that end at most a gap before a new one, or later, can change."""
         earliest = F.col("first_ts") - F.make_dt_interval(mins=F.lit(gap_minutes))
         edges = F.explode(F.array(period_start_ms(earliest), PERIOD_START))
         touched = periods_of(new.select(edges.alias(PERIOD_START)))

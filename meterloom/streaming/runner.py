@@ -16,9 +16,9 @@ BATCH_BYTES = 16 * 1024**3
 def read_landed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of that input table."""
+    """The Parquet files that land below ``folder``, as a stream of rows of that input table."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(folder)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -18,7 +18,7 @@ LATE_AFTER_HOURS = 24
 
 
 def first_deliveries(facts: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """``fact_id`` and the given columns, without redeliveries. The query's state is the ids seen."""
+    """``fact_id`` and the given columns, without redeliveries. The state is the ids seen."""
     return facts.select("fact_id", *columns).dropDuplicates(["fact_id"])
 
 
@@ -79,8 +79,8 @@ def publish_hourly_usage(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         amount = F.col("amount")
-        single = batch.withColumns({"fact_count": F.lit(1), "usage_total": amount, "max_amount": amount})
-        table.merge(add_up(single), add_up, batch_id)
+        single = {"fact_count": F.lit(1), "usage_total": amount, "max_amount": amount}
+        table.merge(add_up(batch.withColumns(single)), add_up, batch_id)
 
     on_time = facts.where(~_is_late(late_after_hours))
     hour = floor_to_minutes("ts", 60).alias("hour_start")

@@ -34,13 +34,15 @@ INVALID_BODIES = [
 EMPTY_BODIES = [
     *("null", "7", '"été"', "[]", " {}\r\n", '{"results":[],"items":[{"id":1}]}'),
     *('{"Results":[{"id":1},7]}', '{"data":{"results":[],"entities":[{"id":2}]}}', '{"data":[3]}'),
-    *('{"recordMap":[{"id":1}]}', '{"recordmap":{"a":[{"id":1}]}}', '{"recordMap":{"a":{},"b":[]}}'),
+    *('{"recordMap":[{"id":1}]}', '{"recordmap":{"a":[{"id":1}]}}'),
+    '{"recordMap":{"a":{},"b":[]}}',
 ]
 _EXTRA_FIELDS = [
     *({"Title": "x"}, {"usage_runs": 1}, {"space": {"id": "x"}}, {"Entity_Index": 3}),
     *({"response_json": 1}, {"model.tier": "s"}, {"model.tier": 1, "model": {"tier": "l"}}),
     *({"enabled": True}, {"enabled": "true"}, {"a/b~1": 1}, {"c d": None}, {"t`ick": 1.5}),
-    *({"e": {}}, {"n": [1, None]}, {"N": [2.5]}, {"flags": [True]}, {"flags": []}, {"void": [None]}),
+    *({"e": {}}, {"n": [1, None]}, {"N": [2.5]}, {"flags": [True]}, {"flags": []}),
+    {"void": [None]},
     *({"mix": [1, "a"]}, {"grid": [[1]]}, {"big": 2**63}, {"É": 1}, {"é": 2}, {'q"uote': "x"}),
     {"a": {"b": {"c": {"d": {"e": {"f": {"g": {"h": {"i": "{", "j": {}}}}}}}}}},
 ]
@@ -56,7 +58,8 @@ EDGES = [datetime(2023, 12, 22), *(datetime(2024, month, 22) for month in (1, 2,
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -122,7 +125,8 @@ def _body(random: Random) -> str | None:
 def _bounds(random: Random) -> tuple[int, int]:
     at = random.randrange(3)
     start, end = ms(EDGES[at]), ms(EDGES[at + 1])
-    return random.choice([(start, end)] * 6 + [(start + 3_600_000, end), (start, end - 1), (0, end)])
+    dirty = [(start + 3_600_000, end), (start, end - 1), (0, end)]
+    return random.choice([(start, end)] * 6 + dirty)
 
 
 def _history(random: Random) -> list[tuple]:
@@ -145,7 +149,8 @@ def _history(random: Random) -> list[tuple]:
                 None,
             )
             fallback = (*[None] * 8, random.choice(EMPTY_BODIES + INVALID_BODIES[:6]))
-            rows[*run, start, index] = (*run, start, end, index, *(fallback if index < 0 else entity))
+            values = fallback if index < 0 else entity
+            rows[*run, start, index] = (*run, start, end, index, *values)
     return _with_copies(random, list(rows.values()))
 
 

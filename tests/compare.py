@@ -40,7 +40,7 @@ def _same(left, right) -> bool:
 
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The result holds exactly these rows, repeats included, in any order."""
-    got, wanted = _comparable(result.collect(), result.columns), _comparable(expected, result.columns)
+    got, wanted = (_comparable(rows, result.columns) for rows in (result.collect(), expected))
     for got_row, wanted_row in zip(got, wanted):
         assert len(got_row) == len(wanted_row), (got_row, wanted_row)
         assert all(map(_same, got_row, wanted_row)), (got_row, wanted_row)

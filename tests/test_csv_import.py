@@ -49,8 +49,8 @@ def expected_rows(data_dir: str, columns: list[tuple[str, str]]):
         if not text or not has_sound_quotes(text):
             continue
         # Python would end a record at a lone carriage return, so it is masked while reading.
-        masked = io.StringIO(re.sub(r"\r(?!\n)", "", text), newline="")
-        lines = [[cell.replace("", "\r") for cell in line] for line in csv.reader(masked)]
+        masked = io.StringIO(re.sub(r"\r(?!\n)", "\ue000", text), newline="")
+        lines = [[cell.replace("\ue000", "\r") for cell in line] for line in csv.reader(masked)]
         header, *records = [line for line in lines if line] or [[]]
         if set(METADATA_COLUMNS) - set(header) or any(len(r) != len(header) for r in records):
             continue
@@ -90,4 +90,5 @@ def test_aligned_sources_keep_their_rows_and_lack_the_others_columns(spark, awkw
     columns, landed = run_sql(exports_sql.SINK_TABLE_APPEND, awkward_dir)
     assert_same_rows(aligned.where("response_id IS NOT NULL").select(columns), landed)
     _, stored = run_sql(f"SELECT {', '.join(columns)} FROM snapshot_history", awkward_dir)
-    assert_same_rows(aligned.where("coalesce(response_id, export_id) IS NULL").select(columns), stored)
+    from_history = aligned.where("response_id IS NULL AND export_id IS NULL")
+    assert_same_rows(from_history.select(columns), stored)

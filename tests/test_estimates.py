@@ -68,7 +68,8 @@ def test_heavy_entities_are_all_found_and_light_ones_never(spark, data_dir):
         FROM (SELECT *, {start_ms("ts")} AS period FROM usage_facts)
         WHERE entity_id IS NOT NULL GROUP BY period, entity_id
     """
-    reported = {row[:2]: row[2:] for row in estimates.approx_heavy_entities(spark, data_dir).collect()}
+    heavy = estimates.approx_heavy_entities(spark, data_dir)
+    reported = {row[:2]: row[2:] for row in heavy.collect()}
     for period, entity, rows, period_rows in run_sql(sql, data_dir)[1]:
         if (period, entity) in reported:
             estimate, stated_rows = reported.pop((period, entity))
@@ -95,7 +96,8 @@ def test_the_forecast_beats_a_straight_line_without_seeing_the_future(spark, sam
     assert (predicted >= so_far).all()
     assert np.abs(predicted - actual).sum() < np.abs(2.9 * so_far - actual).sum()
 
-    assert_same_rows(PaceModel.load(spark, f"{folder}/model").score(facts, NEXT_PERIOD), forecast.collect())
+    stored_model = PaceModel.load(spark, f"{folder}/model")
+    assert_same_rows(stored_model.score(facts, NEXT_PERIOD), forecast.collect())
     known = facts.where(F.col("ts") < utc_literal(datetime(2024, 3, 3)))
     blind = train_and_forecast(known, NEXT_PERIOD, f"{folder}/blind")
     assert_same_rows(blind.drop("actual_total"), forecast.drop("actual_total").collect())
@@ -116,7 +118,7 @@ def test_clusters_are_a_stable_split_of_the_hourly_profiles(spark, data_dir):
     profiles = counts / counts.sum(axis=1, keepdims=True)
 
     found = sorted(estimates.space_usage_clusters(spark, data_dir).collect())
-    assert [row[:3] for row in found] == list(zip(spaces, counts.sum(axis=1), counts.argmax(axis=1)))
+    assert [row[:3] for row in found] == list(zip(spaces, counts.sum(1), counts.argmax(1)))
     labels = np.array([row.cluster_no for row in found])
     assert list(dict.fromkeys(labels)) == [0, 1, 2, 3]
     means = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])

@@ -35,7 +35,9 @@ ENVELOPES = {
 _keys = st.text("ab./~_ É", max_size=3)
 _scalars = st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text("a{}\"\\é")
 _values = st.recursive(
-    _scalars, lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_keys, inner), max_leaves=8
+    _scalars,
+    lambda inner: st.lists(inner, max_size=2) | st.dictionaries(_keys, inner),
+    max_leaves=8,
 )
 
 

@@ -29,7 +29,8 @@ def test_invalid_bodies_are_quarantined_unchanged(spark, awkward_dir, folder):
 
 
 def test_compacting_a_table_in_place_again_changes_nothing(spark, awkward_dir, folder):
-    history, table = read_table(spark, awkward_dir, "snapshot_history"), PeriodTable(spark, str(folder))
+    history = read_table(spark, awkward_dir, "snapshot_history")
+    table = PeriodTable(spark, str(folder))
     compact_history(history, table, RUN_TIME)
     once = table.read()
     assert once.columns == history.columns and once.subtract(history).isEmpty()
@@ -83,10 +84,12 @@ def test_a_snapshot_follows_its_request(spark, awkward_dir):
         SELECT entity_index, entity_id, usage_total FROM ({usage_sql.LEAST_USED_ENTITIES})
         WHERE space_id = 'busy' AND entity_table = 'connector' AND entity_index < 3
     """
-    assert_matches_sql(snapshot.select("entity_index", "entity_id", "usage_total"), sql, awkward_dir)
+    listed = snapshot.select("entity_index", "entity_id", "usage_total")
+    assert_matches_sql(listed, sql, awkward_dir)
 
 
 def test_short_point_in_time_lists_are_the_heads_of_the_long_ones(spark, awkward_dir):
-    runs, facts = (read_table(spark, awkward_dir, name) for name in ("scheduled_runs", "usage_facts"))
+    runs = read_table(spark, awkward_dir, "scheduled_runs")
+    facts = read_table(spark, awkward_dir, "usage_facts")
     sql = f"SELECT * FROM ({usage_sql.TOP_ENTITIES_AS_OF_RUNS}) WHERE entity_index < 2"
     assert_matches_sql(top_entities_as_of_runs(runs, facts, ListRequest(limit=2)), sql, awkward_dir)

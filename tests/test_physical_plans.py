@@ -9,7 +9,7 @@ from meterloom.jobs.top_lists import top_entities_snapshot
 from meterloom.plans import RUN_TIME
 from meterloom.reports.fetching import fetch_outages
 from meterloom.reports.replies import envelope_census, leaf_cells
-from meterloom.sources.tables import spread
+from meterloom.storage import spread
 
 
 @pytest.fixture
@@ -48,8 +48,9 @@ def test_a_top_list_prunes_at_the_scan_and_cuts_before_the_shuffle(spark, sample
 @pytest.mark.parametrize(
     ("report", "table"), [(envelope_census, "responses"), (fetch_outages, "api_replies")]
 )
-def test_counting_replies_shuffles_no_body(spark, sample_dir, plan_of, report, table):
-    shuffled = shuffled_columns(plan_of(report(read_table(spark, sample_dir, table))))
+def test_counting_replies_shuffles_no_body(spark, sample_dir, folder, plan_of, report, table):
+    read_table(spark, sample_dir, table).repartition(8).write.parquet(f"{folder}/{table}.parquet")
+    shuffled = shuffled_columns(plan_of(report(read_table(spark, str(folder), table))))
     assert "space_id" in shuffled and "body" not in shuffled
 
 
@@ -57,4 +58,4 @@ def test_only_a_table_with_few_files_is_spread(spark, folder, plan_of):
     for files, is_shuffled in ((1, True), (8, False)):
         path = f"{folder}/with {files} 100% of files"
         spark.range(0, 100, 1, files).write.parquet(path)
-        assert ("Exchange" in plan_of(spread(spark.read.parquet(path), "id"))) == is_shuffled
+        assert ("Exchange" in plan_of(spread(spark.read.parquet(path)))) == is_shuffled

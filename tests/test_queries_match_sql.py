@@ -2,36 +2,23 @@
 
 import pytest
 
+from meterloom.cli import named_queries
 from meterloom.operators.scans import GROUP_LIMIT_SETTING
 from meterloom.plans import (
-    exports,
     exports_sql,
-    history,
     history_sql,
-    ingestion,
     ingestion_sql,
-    periods,
     periods_sql,
-    replies,
     replies_sql,
-    usage,
     usage_sql,
 )
 from tests.compare import assert_matches_sql
 
-_MODULES = [
-    (exports, exports_sql),
-    (history, history_sql),
-    (ingestion, ingestion_sql),
-    (periods, periods_sql),
-    (replies, replies_sql),
-    (usage, usage_sql),
-]
 STATED = {
-    name.lower(): (getattr(queries, name.lower()), sql)
-    for queries, statements in _MODULES
-    for name, sql in vars(statements).items()
-    if name.isupper() and not name.startswith("_") and callable(getattr(queries, name.lower(), None))
+    name: (query, getattr(statements, name.upper()))
+    for statements in (exports_sql, history_sql, ingestion_sql, periods_sql, replies_sql, usage_sql)
+    for name, query in named_queries().items()
+    if hasattr(statements, name.upper())
 }
 SCANNING = [
     "entity_attribute_history",

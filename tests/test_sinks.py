@@ -15,14 +15,16 @@ from meterloom.sinks.json_export import read_raw_json, sink_raw_json
 from meterloom.sinks.period_table import PeriodTable
 from meterloom.sinks.tables import UnsafeAppend, sink_table_append, widen_table
 from meterloom.storage import Folder, unique_name
+from tests.awkward import EDGES, ms
 from tests.compare import assert_same_rows, frame, run_sql
 
 AMOUNTS = f"{PERIOD_START} bigint, amount bigint"
+JAN, FEB, MAR, APR = map(ms, EDGES[1:])
 
 
 def troublesome_texts(count: int = 3000) -> list[str]:
     """Made-up texts of the characters that text formats tend to lose."""
-    random, alphabet = Random(1), "a ,\"'\\\n\r\t#\0é😀﻿ \x85"
+    random, alphabet = Random(1), "a ,\"'\\\n\r\t#\0é😀\ufeff\u2028\x85"
     return ["".join(random.choices(alphabet, k=random.randint(1, 5))) for _ in range(count)]
 
 
@@ -40,7 +42,10 @@ def test_any_text_survives_csv_for_spark_and_for_other_readers(spark, folder):
 def test_a_csv_export_replaces_the_last_but_nothing_else(spark, folder):
     sink_csv(spark.range(5), str(folder))
     schema = sink_csv(spark.range(7, 8), str(folder))
+    with pytest.raises(PySparkException):
+        sink_csv(spark.range(1).withColumn("id", F.col("id") / 0), str(folder))
     assert_same_rows(read_csv_export(spark, str(folder), schema), [(7,)])
+    assert any(folder.glob("_replaced/*/*.csv"))
     (folder / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         sink_csv(spark.range(1), str(folder))
@@ -81,8 +86,8 @@ def test_exported_documents_equal_their_records(spark, awkward_dir):
 
 @pytest.fixture
 def table(spark, folder) -> str:
-    name = unique_name("appended")
-    sink_table_append(frame(spark, [(1, "a")], "runs bigint, title string"), name, location=str(folder))
+    name, first = unique_name("appended"), frame(spark, [(1, "a")], "runs bigint, title string")
+    sink_table_append(first, name, location=str(folder))
     return name
 
 
@@ -113,23 +118,31 @@ def test_a_widened_table_is_taken_over_by_a_new_catalog(spark, table, folder):
     sink_table_append(batch, table)
     reopened = unique_name("reopened")
     sink_table_append(batch, reopened, location=str(folder))
-    assert_same_rows(spark.table(reopened), [(1, "a", None), (None, None, True), (None, None, True)])
+    assert_same_rows(spark.table(reopened), [(1, "a", None), *[(None, None, True)] * 2])
+
+
+def test_a_table_that_the_catalog_has_forgotten_is_appended_to(spark):
+    name = unique_name("forgotten")
+    sink_table_append(spark.range(1), name)
+    spark.sql(f"ALTER TABLE {name} RENAME TO {unique_name('elsewhere')}")
+    sink_table_append(spark.range(1, 2), name)
+    assert_same_rows(spark.table(name), [(0,), (1,)])
 
 
 @pytest.fixture
 def by_period(spark, folder) -> PeriodTable:
     table = PeriodTable(spark, str(folder))
-    table.replace(frame(spark, [(1, 10), (2, 20), (3, 30)], AMOUNTS))
+    table.replace(frame(spark, [(JAN, 10), (FEB, 20), (MAR, 30)], AMOUNTS))
     return table
 
 
 def test_only_the_named_periods_are_replaced_or_emptied(spark, by_period):
     earlier_reader = by_period.read()
-    by_period.replace(frame(spark, [(2, 21)], AMOUNTS), periods=[2, 3])
-    assert_same_rows(by_period.read(), [(1, 10), (2, 21)])
-    assert_same_rows(by_period.read([2, 9]), [(2, 21)])
-    assert_same_rows(earlier_reader, [(1, 10), (2, 20), (3, 30)])
-    assert_same_rows(spark.read.parquet(*by_period.superseded_folders()), [(2, 20), (3, 30)])
+    by_period.replace(frame(spark, [(FEB, 21)], AMOUNTS), periods=[202402, 202403])
+    assert_same_rows(by_period.read(), [(JAN, 10), (FEB, 21)])
+    assert_same_rows(by_period.read([202402, 202409]), [(FEB, 21)])
+    assert_same_rows(earlier_reader, [(JAN, 10), (FEB, 20), (MAR, 30)])
+    assert_same_rows(spark.read.parquet(*by_period.superseded_folders()), [(FEB, 20), (MAR, 30)])
 
 
 def test_a_failed_or_overreaching_write_leaves_the_table_whole(spark, by_period):
@@ -137,17 +150,25 @@ def test_a_failed_or_overreaching_write_leaves_the_table_whole(spark, by_period)
     with pytest.raises(PySparkException):
         by_period.replace(failing)
     with pytest.raises(ValueError, match="also cover"):
-        by_period.replace(frame(spark, [(1, 0)], AMOUNTS), periods=[2])
-    assert_same_rows(by_period.read(), [(1, 10), (2, 20), (3, 30)])
+        by_period.replace(frame(spark, [(JAN, 0)], AMOUNTS), periods=[202402])
+    assert_same_rows(by_period.read(), [(JAN, 10), (FEB, 20), (MAR, 30)])
 
 
 def test_a_load_is_merged_once(spark, by_period):
     def add_up(rows):
         return rows.groupBy(PERIOD_START).agg(F.sum("amount").alias("amount"))
 
+    increments = frame(spark, [(MAR, 1), (APR, 2)], AMOUNTS)
     for _ in range(2):
-        assert by_period.merge(frame(spark, [(3, 1), (4, 2)], AMOUNTS), add_up, load=0) == [3, 4]
-    assert_same_rows(by_period.read(), [(1, 10), (2, 20), (3, 31), (4, 2)])
+        assert by_period.merge(increments, add_up, load=0) == [202403, 202404]
+    assert_same_rows(by_period.read(), [(JAN, 10), (FEB, 20), (MAR, 31), (APR, 2)])
+
+
+def test_dirty_bounds_do_not_multiply_the_folders(spark, by_period):
+    rows = [(start, 0) for start in (*range(JAN, JAN + 500), -(2**63), 2**63 - 1)]
+    by_period.replace(frame(spark, rows, AMOUNTS))
+    assert by_period.periods() == [197001, 202401, 999912]
+    assert_same_rows(by_period.read(), rows)
 
 
 def test_a_control_file_is_never_overwritten(spark, folder):

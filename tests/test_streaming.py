@@ -58,8 +58,8 @@ def test_responses_are_appended_once_and_bad_ones_quarantined(spark, folder):
     two, none, bad = ((1, NOON, "s", 1, 2, body) for body in ('[{"id":5},{"id":6}]', "[]", "{bad"))
     Landing(spark, folder, "responses").feed(
         [[two], [], [none, bad]],
-        lambda landed: replies.ingest_stream(landed, ENTITY_SCHEMA, f"{folder}/rows", f"{folder}/a"),
-        lambda landed: replies.quarantine_stream(landed, f"{folder}/invalid", f"{folder}/b"),
+        lambda new: replies.ingest_stream(new, ENTITY_SCHEMA, f"{folder}/rows", f"{folder}/a"),
+        lambda new: replies.quarantine_stream(new, f"{folder}/invalid", f"{folder}/b"),
     )
     rows = spark.read.parquet(f"{folder}/rows").select("entity_index", "id")
     assert_same_rows(rows, [(0, 5), (1, 6), (-1, None)])
@@ -82,15 +82,21 @@ def test_a_run_is_matched_whichever_side_comes_first(spark, folder):
     runs, answers = Landing(spark, folder, "scheduled_runs"), Landing(spark, folder, "api_replies")
     table = PeriodTable(spark, f"{folder}/matches")
     delays = {1: 60, 2: 0, 3: 61, 9: 1}
+    finished = {run: NOON + timedelta(seconds=delay) for run, delay in delays.items()}
     for started, answered in (([1, 3], [2, 9]), ([2, 4], [1, 2, 3])):
         runs.land([(run, "s", NOON, None) for run in started])
         answers.feed(
-            [[(run, "other", NOON + timedelta(seconds=delays[run]), 500, "", None) for run in answered]],
-            lambda landed: replies.match_runs_with_replies(runs.stream, landed, table, f"{folder}/p"),
+            [[(run, "other", finished[run], 500, "", None) for run in answered]],
+            lambda new: replies.match_runs_with_replies(runs.stream, new, table, f"{folder}/p"),
         )
     assert_same_rows(
         table.read().select("run_id", "space_id", "answered", "latency_us"),
-        [(1, "s", True, 60_000_000), (2, "s", True, 0), (3, "s", False, None), (4, "s", False, None)],
+        [
+            (1, "s", True, 60_000_000),
+            (2, "s", True, 0),
+            (3, "s", False, None),
+            (4, "s", False, None),
+        ],
     )
 
 
@@ -212,7 +218,7 @@ def test_a_late_fact_joins_two_stretches_across_a_period_edge(spark, folder, lat
         return datetime(2024, 1, 22) + timedelta(minutes=minute)
 
     def uses(*minutes):
-        return [(minute, "s", "workflow", 1, None, at(minute), NOON, Decimal(1)) for minute in minutes]
+        return [(m, "s", "workflow", 1, None, at(m), NOON, Decimal(1)) for m in minutes]
 
     found = find_bursts(spark, folder, [uses(-19, -9, 9, 19, 30), uses(late_minute)])
     assert_same_rows(found, [("s", 1, at(-19), at(19), 5, 5.0)])
