@@ -50,7 +50,7 @@ class FactStore:
         """Store the facts that are not stored yet, so a load may be repeated or resumed."""
         delivered = facts.select("*", fact_period())
         new = delivered.distinct()
-        if Folder(self.spark, self.path).names():
+        if Folder(self.spark, self.path).has_data():
             stored = self.everything().where(period_key().isin(periods_of(delivered)))
             new = new.join(stored, "fact_id", "left_anti")
         area = F.when(F.col("verdict") == LOADED, "table").otherwise("quarantine")

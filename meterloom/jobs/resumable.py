@@ -81,13 +81,13 @@ class ResumableLoad:
     def table(self) -> DataFrame:
         """The flat rows stored so far, each with its ``run_id``."""
         no_rows = self._flat_rows(self._replies())
-        if not Folder(self.spark, self.table_path).names():
+        if not Folder(self.spark, self.table_path).has_data():
             return no_rows
         return self.spark.read.schema(no_rows.schema).parquet(self.table_path)
 
     def archive(self) -> DataFrame:
         """The raw replies archived so far."""
-        if not Folder(self.spark, self.archive_path).names():
+        if not Folder(self.spark, self.archive_path).has_data():
             return self._replies().select(*ARCHIVED_COLUMNS)
         return read_raw_json(self.spark, self.archive_path, _ARCHIVE_SCHEMA)
 

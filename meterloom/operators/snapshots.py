@@ -48,7 +48,12 @@ def newest_snapshots(rows: DataFrame, keys: Sequence[str] = SPACE_PERIOD) -> Dat
 
 
 def rows_of_newest(rows: DataFrame, keys: Sequence[str] = SPACE_PERIOD) -> DataFrame:
-    return rows.join(newest_snapshots(rows, keys), [*keys, "ingested_at"], "left_semi")
+    """The rows of the snapshots that ``newest_snapshots`` chooses."""
+    # Spark will not split a skewed join whose partitioning a later aggregate could reuse. Joining
+    # on one packed key rules that out, so a huge snapshot is always spread over many tasks.
+    snapshot = F.struct(*keys, "ingested_at")
+    newest = newest_snapshots(rows, keys).select(snapshot.alias("newest"))
+    return rows.join(newest, snapshot == F.col("newest"), "left_semi")
 
 
 def newest_entries(history: DataFrame, *values: str) -> DataFrame:

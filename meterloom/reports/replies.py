@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.documents import (
@@ -122,11 +122,11 @@ def _daily_field_types(responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The days on which a field was added, removed or retyped, against the last day with fields."""
     daily = checkpoint(_daily_field_types(responses))
-    # This window sees one row per calendar day.
-    by_day = Window.orderBy("change_day")
-    days = daily.select("change_day").distinct()
-    calendar = days.withColumns(
-        {"previous": F.lag("change_day").over(by_day), "next": F.lead("change_day").over(by_day)}
+    days = daily.agg(F.sort_array(F.collect_set("change_day")).alias("days"))
+    calendar = days.select("days", F.posexplode("days").alias("at", "change_day")).select(
+        "change_day",
+        F.get("days", F.col("at") - 1).alias("previous"),
+        F.get("days", F.col("at") + 1).alias("next"),
     )
     compared = compare_versions(daily, calendar, [], "change_day", "path", "types")
     return compared.where(has_changed()).select(

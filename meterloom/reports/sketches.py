@@ -12,8 +12,9 @@ from meterloom.functions.times import utc_day
 from meterloom.operators.usage import attributed, fact_period
 from meterloom.schemas import PERIOD_START
 
-# 2 ** 14 registers give distinct counts a standard error of 0.8%.
-_REGISTER_BITS = 14
+# Keeping the 2 ** 14 smallest hashes gives distinct counts a standard error of 0.8%. Unlike with
+# HyperLogLog sketches, the estimate does not depend on the order or the repeats of the rows.
+_KEPT_HASH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 2_000
 
@@ -26,13 +27,12 @@ def active_counts(facts: DataFrame) -> DataFrame:
         "active_actors": "actor_id",
     }
     daily = facts.groupBy(utc_day("ts").alias("usage_day")).agg(
-        *(F.hll_sketch_agg(column, _REGISTER_BITS).alias(name) for name, column in counted.items())
+        *(F.theta_sketch_agg(ids, _KEPT_HASH_BITS).alias(name) for name, ids in counted.items())
     )
     so_far = Window.partitionBy(PERIOD_START).orderBy("usage_day")
     dated = daily.select("usage_day", period_start_ms("usage_day").alias(PERIOD_START), *counted)
-    return dated.withColumns(
-        {name: F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)) for name in counted}
-    )
+    merged = {name: F.theta_union_agg(name, _KEPT_HASH_BITS).over(so_far) for name in counted}
+    return dated.withColumns({name: F.theta_sketch_estimate(merged[name]) for name in counted})
 
 
 def amount_quantiles(facts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ ENTITY_SCHEMA = """
     author struct<team: string>,
     error struct<code: bigint>
 """
-ENTITY_COLUMNS = ("id", "title", "kind", "usage_amount", "usage_runs", "author_team", "error_code")
+# The flat table that those fields give.
 FLAT_SCHEMA = """
     ingested_at string, space_id string, service_period_start_ms bigint,
     service_period_end_ms bigint, entity_index bigint, id bigint, title string, kind string,

@@ -8,6 +8,7 @@ and periods that a change does not touch are neither read nor rewritten. One wri
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -18,13 +19,32 @@ from pyspark.sql.types import StructType
 from meterloom.functions.periods import period_key
 from meterloom.storage import Folder, cached
 
+_FOLDER_KEY = "stored_period"
+
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
-    loads: list[int | str] = field(default_factory=list)
+    # The applied loads as [first, last] ranges, so that a stream's batches take no growing space.
+    loads: list[list[int]] = field(default_factory=list)
+
+    def has_applied(self, load: int | None) -> bool:
+        return load is not None and any(first <= load <= last for first, last in self.loads)
+
+    def loads_with(self, load: int | None) -> list[list[int]]:
+        ranges: list[list[int]] = []
+        for first, last in self.loads if load is None else sorted([*self.loads, [load, load]]):
+            if ranges and ranges[-1][1] + 1 == first:
+                ranges[-1][1] = last
+            else:
+                ranges.append([first, last])
+        return ranges
+
+
+def _version_file(number: int) -> str:
+    return f"{number:012d}.json"
 
 
 def periods_of(rows: DataFrame) -> list[int]:
@@ -40,8 +60,18 @@ class PeriodTable:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read(names[-1]))) if names else _Version()
+        """Versions are numbered without gaps, so the last is found without listing them all."""
+
+        def is_unwritten(number: int) -> bool:
+            return not self._versions.holds(_version_file(number))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
+        if last == 0:
+            return _Version()
+        return _Version(**json.loads(self._versions.read(_version_file(last))))
 
     def _rows(
         self, version: _Version, periods: Collection[int] | None, if_new: StructType | None = None
@@ -59,41 +89,40 @@ class PeriodTable:
     def periods(self) -> list[int]:
         return sorted(map(int, self._current().folders))
 
-    def has_applied(self, load: int | str) -> bool:
-        return load in self._current().loads
+    def has_applied(self, load: int) -> bool:
+        return self._current().has_applied(load)
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all. Later writes do not change them."""
         return self._rows(self._current(), periods)
 
     def replace(
-        self, rows: DataFrame, periods: Collection[int] | None = None, load: int | str | None = None
+        self, rows: DataFrame, periods: Collection[int] | None = None, load: int | None = None
     ) -> None:
         """Make ``rows`` the content of the given periods, or of the whole table.
 
         A ``load`` is recorded in the same step as its rows, and a recorded load is skipped.
         """
         old = self._current()
-        if load in old.loads:
+        if old.has_applied(load):
             return
         batch = f"data/{uuid4().hex}"
-        keyed = rows.withColumn("period_key", period_key())
-        keyed.write.partitionBy("period_key").parquet(f"{self.path}/{batch}")
+        keyed = rows.select("*", period_key().alias(_FOLDER_KEY))
+        keyed.write.partitionBy(_FOLDER_KEY).parquet(f"{self.path}/{batch}")
         names = Folder(self.spark, f"{self.path}/{batch}").names()
         folders = {name.partition("=")[2]: f"{batch}/{name}" for name in names}
         if periods is not None:
             if stray := set(map(int, folders)) - set(periods):
                 raise ValueError(f"The rows also cover the periods {sorted(stray)}.")
             folders |= {key: kept for key, kept in old.folders.items() if int(key) not in periods}
-        loads = old.loads if load is None else [*old.loads, load]
-        new = _Version(old.number + 1, rows.schema.jsonValue(), folders, loads)
-        self._versions.create(f"{new.number:012d}.json", json.dumps(asdict(new)))
+        new = _Version(old.number + 1, rows.schema.jsonValue(), folders, old.loads_with(load))
+        self._versions.create(_version_file(new.number), json.dumps(asdict(new)))
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        load: int | str | None = None,
+        load: int | None = None,
         affected: Callable[[DataFrame], list[int]] = periods_of,
     ) -> list[int]:
         """Rewrite the periods that ``changes`` affect, and return which those are.
@@ -103,7 +132,7 @@ class PeriodTable:
         with cached(changes):
             periods = affected(changes)
             version = self._current()
-            if load not in version.loads:
+            if not version.has_applied(load):
                 stored = self._rows(version, periods, changes.schema)
                 both = stored.unionByName(changes, allowMissingColumns=True)
                 self.replace(combine(both), periods, load)

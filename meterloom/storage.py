@@ -82,7 +82,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     This shuffles only if the files behind ``df`` are too few and small to keep half the cores busy.
     """
-    spark, files = df.sparkSession, df.inputFiles()
+    # The list stays in the JVM, since fetching it takes one call per file.
+    spark, files = df.sparkSession, df._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(files) < cores and 2 * sum(_row_groups(spark, uri) for uri in files) <= cores:
         return df.repartition(cores)
@@ -103,12 +104,23 @@ class Folder:
         self._files.mkdirs(self._root)
         return self._files.makeQualified(self._root).toString()
 
+    def _visible(self) -> Iterator[str]:
+        if self._files.exists(self._root):
+            entries = self._files.listStatusIterator(self._root)
+            while entries.hasNext():
+                name = entries.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
+
     def names(self) -> list[str]:
         """The visible files and folders inside, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._root):
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(self._visible())
+
+    def has_data(self) -> bool:
+        return any(self._visible())
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._as_path(self._root, name))
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._as_path(self._root, name))

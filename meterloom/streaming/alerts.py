@@ -81,7 +81,7 @@ def raise_credit_alerts(
         is_retry = balances.has_applied(batch_id)
         periods = balances.merge(uses, advance, batch_id)
         raised = _raised_in(balances.read(periods), batch_id)
-        if is_retry and Folder(balances.spark, alerts_path).names():
+        if is_retry and Folder(balances.spark, alerts_path).has_data():
             raised = raised.subtract(read_credit_alerts(balances.spark, alerts_path))
         raised.write.mode("append").parquet(alerts_path)
 

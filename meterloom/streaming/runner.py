@@ -14,11 +14,13 @@ BATCH_BYTES = 16 * 1024**3
 
 
 def read_landed(
-    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that land below ``folder``, as a stream of rows of that input table."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(folder)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -15,6 +15,7 @@ from meterloom.models.clusters import hourly_profiles, settle_clusters, space_us
 from meterloom.models.forecast import PaceModel, train_and_forecast
 from meterloom.plans import NEXT_PERIOD, estimates
 from meterloom.plans.shared_sql import FACTS, start_ms
+from meterloom.reports.sketches import active_counts, heavy_entities
 from meterloom.schemas import TABLE_SCHEMAS
 from meterloom.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, frame, run_sql
@@ -80,6 +81,29 @@ def test_heavy_entities_are_all_found_and_light_ones_never(spark, data_dir):
     assert not reported
 
 
+@pytest.fixture
+def crowd(spark):
+    """More entities than a sketch holds, over two days. 7 has 0.25% of the rows and 9 0.08%."""
+    return spark.range(300_000).selectExpr(
+        "timestampadd(DAY, id % 2, TIMESTAMP_NTZ '2024-01-25') AS ts",
+        "string(id) AS space_id",
+        "CASE WHEN id % 400 = 0 THEN 7 WHEN id % 1250 = 1 THEN 9 ELSE id + 10 END AS entity_id",
+        "CAST(NULL AS BIGINT) AS actor_id",
+    )
+
+
+def test_large_counts_are_close_and_unmoved_by_copies(crowd):
+    estimated = sorted(active_counts(crowd).collect())
+    assert [day.active_spaces for day in estimated] == pytest.approx([150_000, 300_000], rel=0.05)
+    assert [day.active_actors for day in estimated] == [0, 0]
+    assert_same_rows(active_counts(crowd.union(crowd).repartition(3)), estimated)
+
+
+def test_a_heavy_entity_stands_out_of_a_crowd(crowd):
+    (heavy,) = heavy_entities(crowd).collect()
+    assert (heavy.entity_id, heavy.estimated_rows) == (7, pytest.approx(750, abs=300))
+
+
 def test_the_forecast_beats_a_straight_line_without_seeing_the_future(spark, sample_dir, folder):
     facts = read_table(spark, sample_dir, "usage_facts")
     forecast = train_and_forecast(facts, NEXT_PERIOD, f"{folder}/model")

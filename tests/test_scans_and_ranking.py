@@ -100,3 +100,9 @@ def test_roots_of_long_chains_lost_parents_and_loops(spark):
     roots = resolve_roots(frame(spark, chain + lost + loops, "entity_id bigint, parent_id bigint"))
     expected = [(entity, 0, entity) for entity, _ in chain] + [(100, 100, 0), (101, 100, 1)]
     assert_same_rows(roots, expected + [(entity, None, None) for entity, _ in loops])
+
+
+@pytest.mark.parametrize("length", [0, 1, 4])
+def test_chains_that_end_exactly_at_the_reach_of_a_step(spark, length):
+    chain = spark.range(length).selectExpr("id AS entity_id", "id - 1 AS parent_id")
+    assert_same_rows(resolve_roots(chain), [(entity, 0, entity) for entity in range(length)])

@@ -106,6 +106,15 @@ def test_an_unsafe_batch_is_refused(spark, table, value, column):
     assert_same_rows(spark.table(table), [(1, "a")])
 
 
+def test_types_that_only_inference_made_different_are_accepted(spark):
+    name, inferred = unique_name("inferred"), "amount bigint, code string"
+    sink_table_append(frame(spark, [(0.5, 7)], "amount double, code bigint"), name)
+    sink_table_append(frame(spark, [(3, None)], inferred), name)
+    with pytest.raises(UnsafeAppend, match="amount"):
+        sink_table_append(frame(spark, [(2**53 + 1, None)], inferred), name)
+    assert_same_rows(spark.table(name), [(0.5, 7), (3.0, None)])
+
+
 def test_an_empty_batch_creates_no_table(spark):
     name = unique_name("never")
     assert not sink_table_append(spark.range(0), name)
@@ -164,6 +173,14 @@ def test_a_load_is_merged_once(spark, by_period):
     assert_same_rows(by_period.read(), [(JAN, 10), (FEB, 20), (MAR, 31), (APR, 2)])
 
 
+def test_loads_are_remembered_in_any_order_over_many_versions(by_period):
+    applied = []
+    for load in (5, 0, 1, 3, 2, 9, 4):
+        by_period.replace(by_period.read([]), periods=[], load=load)
+        applied.append(load)
+        assert [number for number in range(11) if by_period.has_applied(number)] == sorted(applied)
+
+
 def test_dirty_bounds_do_not_multiply_the_folders(spark, by_period):
     rows = [(start, 0) for start in (*range(JAN, JAN + 500), -(2**63), 2**63 - 1)]
     by_period.replace(frame(spark, rows, AMOUNTS))
