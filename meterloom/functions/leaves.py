@@ -15,6 +15,7 @@ _COLUMN_TYPES = tuple(name for name in ACCEPTED_SHAPES if name != "string")
 
 # Levels that are walked by nested expressions. Deeper ones go through a slower loop.
 _UNROLLED_LEVELS = 2
+_STRING_OR_BRACE = r'"(?:[^"\\]++|\\.)*+"|([{}])'
 
 _Visit = Callable[[Column, Column], Column]
 
@@ -33,17 +34,29 @@ def _visit_members(path: Column, value: Column, visit: _Visit) -> Column:
     return F.flatten(F.transform(F.map_entries(object_at(value)), visit_member))
 
 
-def _loop_to_leaves(path: Column, value: Column) -> Column:
-    """Open one level per step. An object has no more levels than its text has braces."""
+def _object_depth(value: Column) -> Column:
+    """How deeply objects nest in a value, read from the braces of its text; 0 for a non-object."""
 
-    def open_node(node: Column) -> Column:
-        return F.coalesce(_visit_members(node["path"], node["value"], _as_leaf), F.array(node))
+    def follow(so_far: Column, brace: Column) -> Column:
+        depth = so_far[0] + F.when(brace == "{", 1).when(brace == "}", -1).otherwise(0)
+        return F.array(depth, F.greatest(depth, so_far[1]))
 
     text = F.when(is_object(value), value.cast("string")).otherwise("")
-    steps = F.regexp_extract_all(text, F.lit("[{]"), 0)
-    return F.aggregate(
-        steps, _as_leaf(path, value), lambda nodes, _: F.flatten(F.transform(nodes, open_node))
-    )
+    braces = F.regexp_extract_all(text, F.lit(_STRING_OR_BRACE))
+    return F.aggregate(braces, F.lit([0, 0]), follow)[1]
+
+
+def _loop_to_leaves(path: Column, value: Column) -> Column:
+    """Open one level of objects per step, for as many steps as this value needs."""
+
+    def open_level(nodes: Column, _step: Column) -> Column:
+        def opened(node: Column) -> Column:
+            return F.coalesce(_visit_members(node["path"], node["value"], _as_leaf), F.array(node))
+
+        return F.flatten(F.transform(nodes, opened))
+
+    steps = F.array_repeat(F.lit(0), _object_depth(value))
+    return F.aggregate(steps, _as_leaf(path, value), open_level)
 
 
 def _walk(levels: int) -> _Visit:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,12 @@ class Field:
     def at(cls, keys: Keys, column_type: str) -> Field:
         return cls(flat_name(keys), column_type, (keys,))
 
+    def from_json(self, record: str) -> Column:
+        return F.coalesce(*(typed_member(record, keys, self.column_type) for keys in self.paths))
+
+    def from_struct(self, record: str) -> Column:
+        return F.coalesce(*(reduce(getitem, keys, as_column(record)) for keys in self.paths))
+
 
 # A nested schema, as DDL text or as a struct type, or the flat fields spelled out.
 RecordSchema = str | StructType | Sequence[Field]
@@ -78,17 +85,10 @@ def flatten_nested(
     if schema is None and not is_typed:
         return flatten_inferred(df, record)
 
-    def read(keys: Keys, column_type: str) -> Column:
-        if is_typed:
-            return reduce(lambda value, key: value.getField(key), keys, as_column(record))
-        return typed_member(record, keys, column_type)
-
+    read = Field.from_struct if is_typed else Field.from_json
     kept = [name for name in df.columns if name != record]
-    leaves = (
-        F.coalesce(*(read(keys, field.column_type) for keys in field.paths)).alias(field.name)
-        for field in _usable_fields(record_type if schema is None else schema, kept)
-    )
-    return df.select(*map(as_column, kept), *leaves)
+    fields = _usable_fields(record_type if schema is None else schema, kept)
+    return df.select(*map(as_column, kept), *(read(f, record).alias(f.name) for f in fields))
 
 
 def sanitize_column_names(df: DataFrame) -> DataFrame:

@@ -96,6 +96,11 @@ def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.collection_gaps(_history(spark, data_dir), _workspaces(spark, data_dir))
 
 
+def closing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests for the final figures of periods last collected before their end."""
+    return audits.closing_requests(_history(spark, data_dir), RUN_TIME)
+
+
 def reported_vs_metered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage last reported for each workflow against its metered facts."""
     facts = read_table(spark, data_dir, "usage_facts")

@@ -5,6 +5,7 @@ from meterloom.plans.shared_sql import (
     FLAT,
     ITEM_FIELDS,
     LANDED_ROWS,
+    REQUEST_JSON,
     RUN,
     SNAPSHOT,
     SPACE_PERIOD,
@@ -156,6 +157,17 @@ SELECT space_id, last_day, next_day, (coalesce(next_day, final_day) - last_day):
 FROM followed JOIN workspaces USING (space_id) WHERE poll_days >= 1 AND gap_days > poll_days
 """
 
+CLOSING_REQUESTS = f"""
+SELECT *, service_period_end_ms - epoch_us(last_collected_at) // 1000 AS unseen_ms,
+       {REQUEST_JSON} AS request_json
+FROM (
+    SELECT {SPACE_PERIOD}, {end_ms(_START)} AS service_period_end_ms,
+           max({readable("ingested_at")}) AS last_collected_at
+    FROM snapshot_history WHERE {_ON_ANCHOR} GROUP BY {SPACE_PERIOD}
+)
+WHERE service_period_end_ms <= 1706184000000 AND unseen_ms > 0
+"""
+
 REPORTED_VS_METERED = f"""
 WITH entries AS MATERIALIZED (
     SELECT *, id AS entity_id FROM {_ENTRIES} WHERE run_time IS NOT NULL QUALIFY {_IS_NEWEST}

@@ -4,6 +4,7 @@ from meterloom.plans.shared_sql import (
     FIELDS,
     FLAT,
     REPLIES,
+    REQUEST_JSON,
     RUNS,
     SPACE_PERIOD,
     flat_rows,
@@ -17,15 +18,10 @@ _ANSWERED_RUNS = f"""(
     FROM {RUNS} runs LEFT JOIN {REPLIES} replies USING (run_id)
 )"""
 _REQUESTS = f"(SELECT * FROM {_ANSWERED_RUNS} WHERE instant IS NOT NULL)"
-_REQUEST_JSON = """json_object(
-    'spaceId', space_id, 'servicePeriodStart', service_period_start_ms,
-    'servicePeriodEnd', service_period_end_ms, 'limit', 500, 'sortDirection', 'desc',
-    'entityTable', 'workflow'
-)::VARCHAR"""
 _LABEL = label("service_period_start_ms", "service_period_end_ms")
 
 REQUEST_PLAN = f"""
-SELECT {SPACE_PERIOD}, service_period_end_ms, count(*) AS run_count, {_REQUEST_JSON} AS request_json
+SELECT {SPACE_PERIOD}, service_period_end_ms, count(*) AS run_count, {REQUEST_JSON} AS request_json
 FROM {RUNS} WHERE instant IS NOT NULL GROUP BY ALL
 """
 
@@ -38,7 +34,7 @@ FROM {RUNS}
 
 SOURCE_HTTP_JSON = f"""
 SELECT run_id, started_at AS ingested_at, {SPACE_PERIOD}, service_period_end_ms,
-       {_REQUEST_JSON} AS request_json, http_status, body, error_text
+       {REQUEST_JSON} AS request_json, http_status, body, error_text
 FROM {_REQUESTS}
 """
 

@@ -129,6 +129,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.schema_drift(_responses(spark, data_dir))
 
 
+def mistyped_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the load stores as null because their JSON type is not the declared one."""
+    return replies.mistyped_values(_responses(spark, data_dir))
+
+
 def envelope_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which envelopes arrive each day, how many fall back and how many lists are full."""
     return replies.envelope_census(_responses(spark, data_dir))

@@ -159,6 +159,30 @@ JOIN (SELECT DISTINCT n, seen_on AS change_day FROM daily WHERE n > 1) USING (n)
 WHERE types_before IS DISTINCT FROM types_after
 """
 
+_DECLARED_PATHS = {
+    "/id": "bigint",
+    "/title": "string",
+    "/kind": "string",
+    "/usage/amount": "double",
+    "/usage/runs": "bigint",
+    "/author/team": "string",
+    "/error/code": "bigint",
+}
+_LOST_VALUES = " UNION ALL ".join(
+    f"""SELECT ingested_at, response_id, '{path[1:].replace("/", "_")}' AS column_name,
+               '{column_type}' AS column_type, json_extract(item, '{path}') AS sent
+        FROM loaded WHERE {path[1:].replace("/", "_")} IS NULL"""
+    for path, column_type in _DECLARED_PATHS.items()
+)
+
+MISTYPED_VALUES = f"""
+WITH loaded AS MATERIALIZED (SELECT DISTINCT * FROM {LANDED_ROWS})
+SELECT ingested_at[:10]::DATE AS ingest_day, column_name, column_type,
+       {json_word("sent")} AS found_type, count(*) AS value_count,
+       min(response_id) AS first_response_id
+FROM ({_LOST_VALUES}) WHERE found_type <> 'null' GROUP BY ALL
+"""
+
 ENVELOPE_CENSUS = f"""
 SELECT ingested_at::DATE AS ingest_day, {envelope_of("doc")} AS envelope,
        count(*) AS response_count, count(DISTINCT space_id) AS space_count,

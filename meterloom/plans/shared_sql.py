@@ -11,6 +11,11 @@ FIELDS = "id, title, kind, usage_amount, usage_runs, author_team, error_code"
 FLAT = f"{RUN}, entity_index, {FIELDS}, response_json"
 SPACE_PERIOD = "space_id, service_period_start_ms"
 SNAPSHOT = f"{SPACE_PERIOD}, ingested_at"
+REQUEST_JSON = """json_object(
+    'spaceId', space_id, 'servicePeriodStart', service_period_start_ms,
+    'servicePeriodEnd', service_period_end_ms, 'limit', 500, 'sortDirection', 'desc',
+    'entityTable', 'workflow'
+)::VARCHAR"""
 
 
 def period_start(ts: str, anchor: str = "22") -> str:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import REPORT_DIGITS, exact_total, finite, or_zero
-from meterloom.functions.periods import DAY_MS
-from meterloom.functions.times import epoch_ms, utc_day
+from meterloom.functions.periods import DAY_MS, is_period_start, shift_months_ms
+from meterloom.functions.times import epoch_ms, utc_day, utc_literal
 from meterloom.operators.flatten import align_sparse_records
 from meterloom.operators.ranking import top_k
 from meterloom.operators.scans import GroupScan, before
 from meterloom.operators.snapshots import identified_rows, with_run_time
 from meterloom.operators.usage import attributed, distinct_facts, filter_scope
 from meterloom.schemas import PERIOD_END, PERIOD_START, SNAPSHOT, SPACE_PERIOD
+from meterloom.sources.requests import ListRequest
 from meterloom.storage import checkpoint
 
 
@@ -60,6 +63,28 @@ def collection_gaps(history: DataFrame, workspaces: DataFrame) -> DataFrame:
     )
 
 
+def closing_requests(
+    history: DataFrame, now: datetime, request: ListRequest = ListRequest()
+) -> DataFrame:
+    """One last request for each space's period that is over but was only collected while it ran.
+
+    A run asks for the current period, so whatever is used between a period's last run and its end
+    never reaches the history unless that period is requested once more.
+    """
+    aligned = history.where(is_period_start(PERIOD_START, request.anchor_day))
+    unseen_ms = F.col(PERIOD_END) - epoch_ms("last_collected_at")
+    return (
+        with_run_time(aligned.select(*SNAPSHOT).distinct())
+        .groupBy(*SPACE_PERIOD)
+        .agg(
+            shift_months_ms(PERIOD_START, 1).alias(PERIOD_END),
+            F.max("run_time").alias("last_collected_at"),
+        )
+        .where((F.col(PERIOD_END) <= epoch_ms(utc_literal(now))) & (unseen_ms > 0))
+        .withColumns({"unseen_ms": unseen_ms, "request_json": request.body()})
+    )
+
+
 def _week(ms: Column) -> Column:
     """A week number for joining on. All time before 1970 is one week, which bounds any range."""
     return F.floor(F.greatest(ms, F.lit(0)) / (7 * DAY_MS))

@@ -13,6 +13,7 @@ from meterloom.functions.documents import (
     converted,
     from_document,
     json_type,
+    member,
     serialize_json,
     typed_member,
 )
@@ -20,6 +21,7 @@ from meterloom.functions.envelopes import INVALID, RECORD_KEYS, envelope_name, r
 from meterloom.functions.leaves import leaf_name, record_leaves
 from meterloom.functions.numbers import or_zero
 from meterloom.functions.times import utc_day
+from meterloom.operators.flatten import Field, RecordSchema, fields_of
 from meterloom.operators.inference import infer_record_schema
 from meterloom.operators.names import contested_paths
 from meterloom.operators.records import (
@@ -31,13 +33,13 @@ from meterloom.operators.records import (
 )
 from meterloom.operators.usage import LIST_LIMIT
 from meterloom.operators.versions import compare_versions, has_changed, presence
-from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN
+from meterloom.schemas import ENTITY_SCHEMA, METADATA_COLUMNS, RAW_COLUMN
 from meterloom.storage import checkpoint, spread
 
 
-def distinct_bodies(responses: DataFrame) -> DataFrame:
-    """``response_id`` and ``body``, with a response that landed twice taken once."""
-    return spread(responses.select("response_id", "body").dropDuplicates(["response_id"]))
+def distinct_bodies(responses: DataFrame, *columns: Column) -> DataFrame:
+    """``response_id``, ``body`` and the given columns, with each response once."""
+    return spread(responses.select("response_id", "body", *columns).dropDuplicates(["response_id"]))
 
 
 def _opened(keys: Sequence[str]) -> Column:
@@ -138,6 +140,30 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def mistyped_values(responses: DataFrame, schema: RecordSchema = ENTITY_SCHEMA) -> DataFrame:
+    """Per day, column and JSON type, the values that a load with ``schema`` stores as null.
+
+    A load never fails on a value of the wrong type, so this is where such losses show.
+    """
+
+    def finding(field: Field) -> Column:
+        sent = (F.nullif(json_type(member("record", keys)), F.lit("null")) for keys in field.paths)
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.column_type).alias("column_type"),
+            F.when(field.from_json("record").isNull(), F.coalesce(*sent)).alias("found_type"),
+        )
+
+    dated = distinct_bodies(responses, utc_day("ingested_at").alias("ingest_day"))
+    return (
+        index_records(with_records(dated).drop("body"))
+        .select("ingest_day", "response_id", F.inline(F.array(*map(finding, fields_of(schema)))))
+        .where(F.col("found_type").isNotNull())
+        .groupBy("ingest_day", "column_name", "column_type", "found_type")
+        .agg(F.count("*").alias("value_count"), F.min("response_id").alias("first_response_id"))
+    )
+
+
 def envelope_census(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     """Per day and envelope: replies, spaces, records, fallbacks and lists that reach the limit."""
     sized = with_evaluated(spread(responses), "opened", _opened(RECORD_KEYS)).select(

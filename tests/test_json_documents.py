@@ -98,3 +98,8 @@ def test_depth_has_no_limit(spark):
     for level in range(120):
         record = {"down": record, "here": level}
     assert_leaves_match_a_plain_walk(spark, [record])
+
+
+def test_many_objects_deep_down_and_braces_in_text(spark):
+    wide = {f"k{number}": {"a": '}}\\"}', "z": {"}": {"n": number}}} for number in range(3000)}
+    assert_leaves_match_a_plain_walk(spark, [{"a": {"b": {"c": {"d": wide}}}}])
