@@ -25,7 +25,9 @@ def spark(scratch):
         # A zone with daylight saving, since no result may depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
     }
     return build_session("tests", local_cores=4, settings=settings)
