@@ -27,7 +27,7 @@ from meterloom.schemas import (
     SPACE_PERIOD,
 )
 from meterloom.sinks.period_table import PeriodTable
-from meterloom.storage import materialize, spread
+from meterloom.storage import materialize
 
 _STORED_PERIOD = (*SPACE_PERIOD, PERIOD_END)
 
@@ -133,7 +133,7 @@ def repair_period_labels(history: DataFrame, repaired_path: str, quarantine_path
 
     Rows whose time is unreadable have no right period and are quarantined.
     """
-    checked, seen = _with_right_period(spread(history)), Observation()
+    checked, seen = _with_right_period(history), Observation()
     is_readable = F.col("right_start_ms").isNotNull()
     right_bounds = {PERIOD_START: F.col("right_start_ms"), PERIOD_END: F.col("right_end_ms")}
     readable = checked.observe(seen, F.count_if(~is_readable).alias("others")).where(is_readable)
