@@ -1,7 +1,7 @@
 """Approximate nearest neighbours on robust-pruned directed graphs (Subramanya et al., 2019).
 
-Every shard holds one graph. Vectors are lifted onto a unit sphere by one extra coordinate, where
-the largest inner product with a query is the smallest distance to it.
+Every shard holds one graph. It is built and searched by distances on a unit sphere with one extra
+coordinate, onto which the vectors are mapped in one way for each purpose.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ INDEX_SCHEMA = "shard int, node int, ids array<long>, vector array<double>, edge
 
 _NO_NODE = -1
 _AT_ONCE = 256
-_ENTRY_POINTS = 16
+_ENTRY_POINTS = _TAIL = 16
 # A beam entry is one sortable integer: the distance's bits, the node, and a "visited" bit.
 _EMPTY_ENTRY = np.iinfo(np.int64).max
 
@@ -69,6 +69,25 @@ def beam_search(
     return _nodes_of(beams), np.column_stack(trail)
 
 
+def nearest_nodes(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
+    """The finds of a beam search, widened for as long as near copies clog the beam.
+
+    A beam is clogged if its last points lie far closer to each other than to the query. They have
+    then pushed out the nodes that lead elsewhere.
+    """
+    found, _ = beam_search(points, edges, queries, min(width, len(points)))
+    if width < len(points):
+        last = points[found[:, -_TAIL:]]
+        apart = np.median((np.diff(last, axis=1) ** 2).sum(axis=2), axis=1)
+        away = ((last[:, -1] - queries) ** 2).sum(axis=1)
+        clogged = apart < 0.2 * away * points.var(axis=0).sum()
+        if clogged.any():
+            found[clogged] = nearest_nodes(points, edges, queries[clogged], 3 * width)[:, :width]
+    return found
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
@@ -137,7 +156,17 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return np.hstack([np.where(edges == ring, _NO_NODE, edges)[:, :degree], ring])
 
 
-def _on_sphere(vectors: np.ndarray) -> np.ndarray:
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Points to link. Long vectors, which win most searches, become central (Zhou et al., 2019)."""
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled**2).sum(axis=1, keepdims=True)
+    pivot = max(np.median(squares) / 16, np.finfo(float).tiny)
+    projected = np.hstack([2 * np.sqrt(pivot) * scaled, squares - pivot]) / (squares + pivot)
+    return projected.astype(np.float32)
+
+
+def _lifted(vectors: np.ndarray) -> np.ndarray:
+    """Points to search. The nearest to a query's direction has the largest inner product."""
     scaled = vectors / np.abs(vectors).max()
     squares = (scaled**2).sum(axis=1, keepdims=True)
     lifted = np.hstack([scaled, np.sqrt(squares.max() - squares)])
@@ -177,7 +206,7 @@ def build_index(
         distinct, places = np.unique(as_matrix(rows["vector"]), axis=0, return_inverse=True)
         ids = rows["id"].to_numpy()[np.argsort(places, kind="stable")]
         order = np.random.default_rng(0).permutation(len(distinct))
-        edges = build_graph(_on_sphere(distinct[order]), degree, beam, alpha)
+        edges = build_graph(_inverted(distinct[order]), degree, beam, alpha)
         return (
             np.full(len(order), rows["shard"][0].as_py()),
             np.arange(len(order)),
@@ -195,12 +224,12 @@ def _search_shard(nodes: pa.Table, asked: pa.Table, k: int, beam: int) -> Column
     nodes = nodes.sort_by("node")
     vectors, edges = as_matrix(nodes["vector"]), as_matrix(nodes["edges"])
     queries = as_matrix(asked["vector"], vectors.shape[1])
-    points, ids = _on_sphere(vectors), pc.list_slice(nodes["ids"].combine_chunks(), 0, k)
+    points, ids = _lifted(vectors), pc.list_slice(nodes["ids"].combine_chunks(), 0, k)
     least_ids = pc.list_element(ids, 0).to_numpy()
 
     best, scores = [], []
     for group in np.split(queries, range(_AT_ONCE, len(queries), _AT_ONCE)):
-        found, _ = beam_search(points, edges, _directions(group), min(max(beam, k), len(points)))
+        found = nearest_nodes(points, edges, _directions(group), max(beam, k))
         # Summed in a fixed order, so that equal vectors tie exactly in every shard.
         exact = sum(column[found] * weight[:, None] for column, weight in zip(vectors.T, group.T))
         order = np.lexsort((least_ids[found], -exact))[:, :k]
