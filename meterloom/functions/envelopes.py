@@ -52,14 +52,29 @@ def extract_priority_key(
     return F.coalesce(*(array_at(doc, [*root, key]) for key in keys), F.lit(None))
 
 
+def _sort_order(values: Column) -> Column:
+    """The positions of an array's elements, from the least element to the greatest."""
+    placed = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("at")))
+    return F.sort_array(placed)["at"]
+
+
+def _in_text_order(members: Column, text: Column) -> Column:
+    """The values of a parsed object, in the order that their keys have in its text."""
+    same_key = F.arrays_zip(
+        _sort_order(F.json_object_keys(text)).alias("written"),
+        _sort_order(F.map_keys(members)).alias("parsed"),
+    )
+    return F.transform(F.sort_array(same_key)["parsed"], lambda at: F.map_values(members)[at])
+
+
 def _record_map(body: ColumnOrName, doc: Column, root: Steps) -> Column:
-    # A variant knows the true types but sorts keys, so the order is read from the text.
+    # A variant knows the true values but sorts keys, so the order is read from the text.
     bucket_texts = F.from_json(as_column(body), f"struct<{RECORD_MAP_KEY}: map<string,string>>")
 
     def joined(buckets: Column) -> Column:
         def records(bucket: Column) -> Column:
             value = buckets[bucket["key"]]
-            values = F.map_values(F.from_json(bucket["value"], "map<string,variant>"))
+            values = let(object_at(value), lambda own: _in_text_order(own, bucket["value"]))
             return F.coalesce(array_at(value), F.when(is_object(value), values), _no_records())
 
         in_order = F.map_entries(bucket_texts[RECORD_MAP_KEY])

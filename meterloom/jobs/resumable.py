@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
+from meterloom.functions.times import epoch_ms
 from meterloom.jobs.ingest import ARCHIVED_COLUMNS
 from meterloom.operators.flatten import RecordSchema
 from meterloom.operators.rows import responses_to_rows
@@ -30,7 +32,7 @@ _ARCHIVE_SCHEMA = """
 class ResumableLoad:
     """Lands replies in batches, then appends each batch to a Parquet table and a JSON archive.
 
-    All progress is in ``progress_path``: the landed batches, and a journal with one marker for
+    All progress is in ``progress_path``: the numbered batches, and a journal with one marker for
     each step that a batch has begun or finished. A step that was begun but not finished compares
     with what its output holds and adds only the rest. One load may run at a time.
     """
@@ -51,14 +53,22 @@ class ResumableLoad:
     def land(self, runs: DataFrame, transport: Transport, credential: str | None) -> None:
         """Request the runs that have not been requested yet. Failed replies land too."""
         require_credential(credential)
-        landed = self._replies(*self._batches("landed")).select("run_id")
-        new_runs = runs.join(landed, "run_id", "left_anti")
-        if requesting_runs(new_runs).isEmpty():
+        last = self._last("landed")
+        if Folder(self.spark, self._batch_path(last + 1)).exists():
+            # A load stopped before it could note this batch. Whatever it stored has landed.
+            last += 1
+            self._note_landed(last)
+
+        earliest = requesting_runs(runs).agg(F.min(epoch_ms("started_at"))).first()[0]
+        if earliest is None:
             return
-        batch = uuid4().hex
-        replies = with_outcome(fetch(new_runs, transport, credential, self.request))
-        replies.write.parquet(self._batch_path(batch))
-        self._journal().create(f"{batch}.landed")
+        batches = range(1, last + 1)
+        recent = batches[bisect_left(batches, earliest, key=self._latest_start) :]
+        new_runs = runs.join(self._replies(*recent).select("run_id"), "run_id", "left_anti")
+        if not requesting_runs(new_runs).isEmpty():
+            replies = with_outcome(fetch(new_runs, transport, credential, self.request))
+            replies.write.parquet(self._batch_path(last + 1))
+            self._note_landed(last + 1)
 
     def append_rows(self) -> None:
         def append(replies: DataFrame, is_retry: bool) -> None:
@@ -92,12 +102,21 @@ class ResumableLoad:
         return read_raw_json(self.spark, self.archive_path, _ARCHIVE_SCHEMA)
 
     def _complete(self, step: str, write: Callable[[DataFrame, bool], None]) -> None:
-        begun = self._batches(f"{step}-begun")
-        for batch in sorted(self._batches("landed") - self._batches(f"{step}-done")):
-            if batch not in begun:
-                self._journal().create(f"{batch}.{step}-begun")
-            write(self._replies(batch).where(is_accepted()), batch in begun)
-            self._journal().create(f"{batch}.{step}-done")
+        journal = self._journal()
+        for batch in range(self._last(f"{step}-done") + 1, self._last("landed") + 1):
+            is_retry = journal.holds(f"{batch}.{step}-begun")
+            if not is_retry:
+                journal.create(f"{batch}.{step}-begun")
+            write(self._replies(batch).where(is_accepted()), is_retry)
+            journal.create(f"{batch}.{step}-done")
+
+    def _note_landed(self, batch: int) -> None:
+        """The marker holds the latest start of any run so far, so later runs skip these batches."""
+        latest = F.greatest(F.max(epoch_ms("ingested_at")), F.lit(self._latest_start(batch - 1)))
+        self._journal().create(f"{batch}.landed", str(self._replies(batch).agg(latest).first()[0]))
+
+    def _latest_start(self, batch: int) -> int:
+        return int(self._journal().read(f"{batch}.landed")) if batch else 0
 
     def _flat_rows(self, replies: DataFrame) -> DataFrame:
         return responses_to_rows(replies, self.schema, carry=["run_id"])
@@ -105,13 +124,12 @@ class ResumableLoad:
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.progress_path}/journal")
 
-    def _batches(self, marker: str) -> set[str]:
-        entries = (name.split(".") for name in self._journal().names())
-        return {batch for batch, reached in entries if reached == marker}
+    def _last(self, marker: str) -> int:
+        return self._journal().last_number(lambda batch: f"{batch}.{marker}")
 
-    def _batch_path(self, batch: str) -> str:
+    def _batch_path(self, batch: int) -> str:
         return f"{self.progress_path}/landed/{batch}"
 
-    def _replies(self, *batches: str) -> DataFrame:
+    def _replies(self, *batches: int) -> DataFrame:
         reader = self.spark.read.schema(f"{_ARCHIVE_SCHEMA}, outcome string")
         return reader.parquet(*map(self._batch_path, batches))

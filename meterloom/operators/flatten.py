@@ -74,11 +74,11 @@ def flatten_nested(
 ) -> DataFrame:
     """Replace the struct or variant column ``record`` by one column per leaf, at any depth.
 
-    Arrays stay in one cell. A record that is no object keeps its row, with nulls. Leaves named
-    like a metadata column are dropped, because the run's own values win. A variant is read by
-    ``schema``; without one, columns and types are inferred from all records.
+    Arrays stay in one cell. A record that is no object keeps its row, with nulls. A variant is
+    read by ``schema``; without one, ``flatten_inferred`` gives every leaf found a column.
 
-    Raises ``ColumnNameClash`` if two leaves, or a leaf and another column, would share a name.
+    Declared leaves named like a metadata column are dropped, because the run's own values win.
+    Raises ``ColumnNameClash`` if two of them, or one and another column, would share a name.
     """
     record_type = df.schema[record].dataType
     is_typed = isinstance(record_type, StructType)

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.columns import ColumnOrName, as_column
-from meterloom.functions.documents import converted, is_object, member
-from meterloom.functions.leaves import fitting_types, leaf_name, narrowest_type
-from meterloom.operators.names import pointer_keys, require_distinct_names
+from meterloom.functions.columns import ColumnOrName, as_column, let
+from meterloom.functions.documents import converted, is_object
+from meterloom.functions.leaves import fitting_types, leaf_name, narrowest_type, record_leaves
+from meterloom.operators.names import contested_paths, pointer_keys
 from meterloom.operators.records import leaves_by_shape
 from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN
 
-# Beyond this, keys are data (ids, say) and belong in one row per leaf, not in columns.
-MAX_COLUMNS = 2_000
-
-
-class TooManyColumns(ValueError):
-    """The records hold more distinct fields than a table can sensibly have columns."""
+NAME_CLASH = "name_clash"
 
 
 def _column_type() -> Column:
@@ -41,15 +36,6 @@ def infer_record_schema(df: DataFrame, record: str = "record") -> DataFrame:
     )
 
 
-def _collected(columns: DataFrame) -> list[Row]:
-    """Rows with a ``column_name``, in that order and without those that run metadata overrides."""
-    wanted = columns.where(~F.lower("column_name").isin(*METADATA_COLUMNS))
-    found = wanted.orderBy("column_name", *columns.columns).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise TooManyColumns(f"Found over {MAX_COLUMNS} fields; declare a schema or use cells.")
-    return found
-
-
 def _cell(record: str, path: str, column_type: str) -> Column:
     """A leaf as its column's type. An object at the same path has columns of its own."""
     keys = pointer_keys(path)
@@ -63,14 +49,22 @@ def _replace_record(df: DataFrame, record: str, cells: dict[str, Column]) -> Dat
 
 
 def flatten_inferred(df: DataFrame, record: str = "record") -> DataFrame:
-    """Replace a variant column by one typed column per leaf path, in order of their names."""
-    leaves = _collected(infer_record_schema(df, record))
-    require_distinct_names(
-        [(name, f"column {name}") for name in df.columns if name != record]
-        + [(leaf.column_name, leaf.path) for leaf in leaves]
-    )
-    cells = {leaf.column_name: _cell(record, leaf.path, leaf.column_type) for leaf in leaves}
-    return _replace_record(df, record, cells)
+    """Replace a variant column by one typed column per leaf path, in order of their names.
+
+    Where a name is taken, by a more frequent path, another column or the run metadata, the column
+    gets the first free suffix of ``_2``, ``_3`` and so on.
+    """
+    leaves = infer_record_schema(df, record).collect()
+    taken = {name.lower() for name in (*df.columns, *METADATA_COLUMNS) if name != record}
+    claimed = {leaf.column_name.lower() for leaf in leaves}
+    cells = {}
+    for leaf in sorted(leaves, key=lambda leaf: (-leaf.record_count, leaf.path)):
+        numbered = (f"{leaf.column_name}_{number}" for number in count(2))
+        choices = chain([leaf.column_name], (n for n in numbered if n.lower() not in claimed))
+        name = next(name for name in choices if name.lower() not in taken)
+        taken.add(name.lower())
+        cells[name] = _cell(record, leaf.path, leaf.column_type)
+    return _replace_record(df, record, {name: cells[name] for name in sorted(cells)})
 
 
 def flatten_by_name(df: DataFrame, record: str = "record") -> DataFrame:
@@ -87,34 +81,29 @@ def flatten_by_name(df: DataFrame, record: str = "record") -> DataFrame:
             _column_type(),
             F.collect_set("path").alias("paths"),
         )
+        .where(~F.col("key").isin(*METADATA_COLUMNS))
+        .drop("key")
     )
     cells = {
         name: F.coalesce(*(_cell(record, path, column_type) for path in paths))
-        for _, name, column_type, paths in _collected(columns)
+        for name, column_type, paths in sorted(columns.collect())
     }
     return _replace_record(df, record, cells)
 
 
-def rival_paths(df: DataFrame, record: str = "record") -> dict[str, list[str]]:
-    """The names, in lower case, that several paths or the raw column claim, with their paths."""
-    leaves = infer_record_schema(df, record).withColumn("key", F.lower("column_name"))
-    claims: dict[str, list[str]] = {}
-    for leaf in _collected(leaves):
-        claims.setdefault(leaf.key, []).append(leaf.path)
-    return {name: paths for name, paths in claims.items() if paths[1:] or name == RAW_COLUMN}
-
+def leaf_paths(records: ColumnOrName) -> Column:
+    """The leaf paths in a list of records. Only one record of each shape is walked."""
+    records = as_column(records)
 
-def clashing_paths(records: ColumnOrName, rivals: dict[str, Sequence[str]]) -> Column:
-    """The rival paths that meet within one list of records."""
+    def one_of_each(shapes: Column) -> Column:
+        places = F.transform(F.array_distinct(shapes), lambda own: F.array_position(shapes, own))
+        return F.transform(places, lambda place: records[place - 1])
 
-    def if_present(path: str) -> Column:
-        keys = pointer_keys(path)
-        is_leaf = F.exists(records, lambda r: member(r, keys).isNotNull() & ~is_object(r, keys))
-        return F.when(is_leaf, path)
+    walked = let(F.transform(records, lambda record: F.schema_of_variant(record)), one_of_each)
+    return F.flatten(F.array_compact(F.transform(walked, record_leaves)))["path"]
 
-    def clash(name: str, paths: Sequence[str]) -> Column:
-        present = F.array_compact(F.array(*map(if_present, paths)))
-        return F.when(F.array_size(present) >= (1 if name == RAW_COLUMN else 2), present)
 
-    clashes = F.array(*(clash(*rival) for rival in rivals.items())).cast("array<array<string>>")
-    return F.flatten(F.array_compact(clashes))
+def clashing_paths(records: ColumnOrName) -> Column:
+    """The paths in a list of records that share a name with another, or with the raw column."""
+    contested = contested_paths(leaf_paths(records), [RAW_COLUMN])
+    return F.filter(contested, lambda entry: ~entry["name"].isin(*METADATA_COLUMNS))["path"]

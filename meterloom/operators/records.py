@@ -28,10 +28,14 @@ def with_records(replies: DataFrame, keys: Sequence[str] = RECORD_KEYS) -> DataF
     return listed.where(F.col("records").isNotNull())
 
 
+def body_fault(is_valid: Column) -> Column:
+    """``missing_body`` or ``invalid_json``, and null for a usable body."""
+    return F.when(F.col("body").isNull(), "missing_body").when(~is_valid, "invalid_json")
+
+
 def invalid_bodies(replies: DataFrame) -> DataFrame:
     """The replies that ``with_records`` leaves out, each with a ``reason``."""
-    body = F.col("body")
-    reason = F.when(body.isNull(), "missing_body").when(~is_valid_json(body), "invalid_json")
+    reason = body_fault(is_valid_json("body"))
     return with_evaluated(replies, "reason", reason).where(F.col("reason").isNotNull())
 
 

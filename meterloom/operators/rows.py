@@ -5,24 +5,27 @@ A response is a row with ``ingested_at`` (a time), ``space_id``, both period bou
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
-from meterloom.functions.envelopes import RECORD_KEYS
+from meterloom.functions.envelopes import RECORD_KEYS, extract_records
 from meterloom.functions.times import iso_timestamp, to_utc
 from meterloom.operators.flatten import RecordSchema, flatten_nested
-from meterloom.operators.inference import clashing_paths, flatten_by_name, rival_paths
-from meterloom.operators.records import fallback_raw_row, with_evaluated, with_records
+from meterloom.operators.inference import NAME_CLASH, clashing_paths, flatten_by_name
+from meterloom.operators.records import body_fault, fallback_raw_row, with_evaluated, with_records
 from meterloom.schemas import METADATA_COLUMNS, RAW_COLUMN, RUN_COLUMNS
 from meterloom.storage import materialize
 
+log = logging.getLogger(__name__)
 
-def _listed(responses: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
-    wanted = to_utc(responses.select(*RUN_COLUMNS, *carry, "body"), "ingested_at")
-    return with_records(wanted.withColumn("ingested_at", iso_timestamp("ingested_at")), keys)
+
+def _stamped(responses: DataFrame, *columns: str) -> DataFrame:
+    wanted = to_utc(responses.select(*RUN_COLUMNS, *columns), "ingested_at")
+    return wanted.withColumn("ingested_at", iso_timestamp("ingested_at"))
 
 
 def _in_table_order(rows: DataFrame) -> DataFrame:
@@ -30,35 +33,61 @@ def _in_table_order(rows: DataFrame) -> DataFrame:
     return rows.select(*METADATA_COLUMNS, *map(as_column, middle), RAW_COLUMN)
 
 
+def route_responses(
+    responses: DataFrame,
+    schema: RecordSchema | None = None,
+    keys: Sequence[str] = RECORD_KEYS,
+    carry: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The flat rows, and the responses that give none, from one stored parse of every body.
+
+    A response set aside keeps all its columns and gains a ``reason``: missing_body, invalid_json
+    or, without a ``schema``, name_clash, for which it lists the ``clashing_paths``.
+    """
+    opened = with_evaluated(responses, "records", extract_records("body", keys))
+    reason, details = body_fault(F.col("records").isNotNull()), []
+    if schema is None:
+        opened = with_evaluated(opened, "clashing_paths", clashing_paths("records"))
+        reason = reason.when(F.array_size("clashing_paths") > 0, NAME_CLASH)
+        details = ["clashing_paths"]
+    whole = F.struct(*map(as_column, responses.columns), reason.alias("reason"), *details)
+    judged = opened.withColumn("_aside", F.when(reason.isNotNull(), whole))
+    items = fallback_raw_row(
+        _stamped(judged, *carry, "body", "records", "_aside").withColumn(
+            "records", F.when(F.col("_aside").isNull(), F.col("records"))
+        )
+    )
+
+    stored = materialize(items if schema is None else flatten_nested(items, "record", schema))
+    rows = stored.where(F.col("_aside.reason").isNull()).drop("_aside")
+    set_aside = stored.where(F.col("_aside.reason").isNotNull()).select("_aside.*")
+    return _in_table_order(flatten_by_name(rows) if schema is None else rows), set_aside
+
+
 def responses_to_rows(
     responses: DataFrame,
     schema: RecordSchema | None = None,
     keys: Sequence[str] = RECORD_KEYS,
     carry: Sequence[str] = (),
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """One row per listed entity, or one fallback row for a reply that lists none.
 
     The columns are the five metadata columns, the response's own columns named in ``carry``, the
-    entity's fields and ``response_json``. Bodies that are not valid JSON give no rows;
-    ``invalid_bodies`` finds them. With a ``schema`` this is one pass without a shuffle and works
-    on streams too. Without one, a first pass learns the columns from all records.
-    """
-    items = fallback_raw_row(_listed(responses, keys, carry))
-    return _in_table_order(flatten_nested(items, "record", schema))
+    entity's fields and ``response_json``. Without a ``schema`` there is a column for every field
+    name in any record.
 
-
-def responses_to_wide_rows(
-    responses: DataFrame, keys: Sequence[str] = RECORD_KEYS, identified_by: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """Flat rows with inferred columns, and the responses set aside because their names clash.
-
-    Where ``responses_to_rows`` stops at the first clash, this loads whatever is unambiguous. A
-    response set aside keeps its body and the columns ``identified_by``, and lists the
-    ``clashing_paths``.
+    A body that is not valid JSON gives no rows. Without a schema, neither does a reply in which two
+    fields would share a column. Such responses are appended to ``quarantine_path``, and never stop
+    another. With a schema and no quarantine this is one pass without a shuffle, also on streams.
     """
-    listed = materialize(_listed(responses, keys, identified_by))
-    rivals = rival_paths(listed.select(F.explode("records").alias("record")))
-    checked = with_evaluated(listed, "clashing_paths", clashing_paths("records", rivals))
-    is_clean = F.array_size("clashing_paths") == 0
-    items = fallback_raw_row(checked.where(is_clean).select(*RUN_COLUMNS, "body", "records"))
-    return _in_table_order(flatten_by_name(items)), checked.where(~is_clean).drop("records")
+    if schema is not None and not quarantine_path:
+        items = fallback_raw_row(with_records(_stamped(responses, *carry, "body"), keys))
+        return _in_table_order(flatten_nested(items, "record", schema))
+
+    rows, set_aside = route_responses(responses, schema, keys, carry)
+    if quarantine_path:
+        set_aside.write.mode("append").parquet(quarantine_path)
+    elif clashes := set_aside.where(F.col("reason") == NAME_CLASH).count():
+        log.warning("Left out %d replies whose field names clash; set quarantine_path.", clashes)
+    return rows

@@ -16,12 +16,10 @@ from meterloom.schemas import RAW_COLUMN, TABLE_SCHEMAS
 from meterloom.sinks import json_export
 from meterloom.sinks.period_table import PeriodTable
 from meterloom.sources.tables import read_table
-from meterloom.storage import spread, work_folder
+from meterloom.storage import materialize, spread, work_folder
 
-_TOKEN_SCHEMA = """
-    id bigint, `model.tier` string,
-    usage struct<detail: struct<cached: double, tokens: struct<`in`: bigint, out: bigint>>>
-"""
+# Up to this many replies, their row counts are sent to the bodies instead of the other way round.
+_BROADCAST_COUNTS = 4_000_000
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +67,9 @@ def fallback_raw_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deeply nested token counts and the model tier of each item, as plain columns."""
+    """Every item of every reply, with a plain column for each leaf path at any depth."""
     lists = records.with_records(_bodies(spark, data_dir)).drop("body")
-    return flatten.flatten_nested(records.index_records(lists), "record", _TOKEN_SCHEMA)
+    return flatten.flatten_nested(materialize(records.index_records(lists)))
 
 
 def responses_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +101,12 @@ def raw_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         json_export.sink_raw_json(batch, f"{folder}/archive")
 
     table = PeriodTable(spark, f"{folder}/table")
-    archive = loads.replay_archive(spark, f"{folder}/archive", table)
-    archived = archive.groupBy(*archive.columns).agg(F.count("*").alias("archived_copies"))
+    archived = loads.replay_archive(spark, f"{folder}/archive", table)
     rebuilt = table.read().groupBy("response_id").agg(F.count("*").alias("rebuilt_rows"))
-    return archived.join(rebuilt, "response_id", "left").fillna(0, "rebuilt_rows")
+    if responses.count() <= _BROADCAST_COUNTS:
+        rebuilt = F.broadcast(rebuilt)
+    counted = archived.join(rebuilt, "response_id", "left").fillna(0, "rebuilt_rows")
+    return counted.withColumnRenamed("copies", "archived_copies")
 
 
 def flatten_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

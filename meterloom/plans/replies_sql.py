@@ -79,15 +79,6 @@ FROM {items(f"(SELECT *, {envelope_of('doc')} AS envelope FROM {_ONCE})")}
 
 FALLBACK_RAW_ROW = f"SELECT response_id, entity_index, response_json FROM {LANDED_ROWS}"
 
-FLATTEN_NESTED = f"""
-SELECT response_id, entity_index, {typed("item", "/id", "BIGINT")} AS id,
-       {typed("item", "/model.tier", "VARCHAR")} AS model_tier,
-       {typed("item", "/usage/detail/cached", "DOUBLE")} AS usage_detail_cached,
-       {typed("item", "/usage/detail/tokens/in", "BIGINT")} AS usage_detail_tokens_in,
-       {typed("item", "/usage/detail/tokens/out", "BIGINT")} AS usage_detail_tokens_out
-FROM {items(_ALL)}
-"""
-
 RESPONSES_TO_ROWS = f"SELECT {FLAT} FROM {LANDED_ROWS}"
 
 RESPONSES_TO_INFERRED_TABLE = f"""

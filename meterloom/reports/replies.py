@@ -18,11 +18,12 @@ from meterloom.functions.documents import (
     typed_member,
 )
 from meterloom.functions.envelopes import INVALID, RECORD_KEYS, envelope_name, record_list
-from meterloom.functions.leaves import leaf_name, record_leaves
+from meterloom.functions.leaves import leaf_name
 from meterloom.functions.numbers import or_zero
 from meterloom.functions.times import utc_day
+from meterloom.operators.copies import once_each
 from meterloom.operators.flatten import Field, RecordSchema, fields_of
-from meterloom.operators.inference import infer_record_schema
+from meterloom.operators.inference import infer_record_schema, leaf_paths
 from meterloom.operators.names import contested_paths
 from meterloom.operators.records import (
     explode_leaves,
@@ -37,9 +38,9 @@ from meterloom.schemas import ENTITY_SCHEMA, METADATA_COLUMNS, RAW_COLUMN
 from meterloom.storage import checkpoint, spread
 
 
-def distinct_bodies(responses: DataFrame, *columns: Column) -> DataFrame:
-    """``response_id``, ``body`` and the given columns, with each response once."""
-    return spread(responses.select("response_id", "body", *columns).dropDuplicates(["response_id"]))
+def distinct_bodies(responses: DataFrame) -> DataFrame:
+    """``response_id`` and ``body``, with each response once."""
+    return spread(once_each(responses.select("response_id", "body"), "response_id").drop("copies"))
 
 
 def _opened(keys: Sequence[str]) -> Column:
@@ -95,16 +96,15 @@ def field_catalogue(responses: DataFrame) -> DataFrame:
 def name_collisions(responses: DataFrame) -> DataFrame:
     """The flat names in each reply that several paths share, or that the table reserves."""
     reserved = (*METADATA_COLUMNS, RAW_COLUMN)
-    paths = F.flatten(F.array_compact(F.transform("records", record_leaves)))["path"]
     problem = F.when(F.col("column_name").isin(*reserved), "reserved").otherwise("duplicate")
     return (
-        with_records(distinct_bodies(responses))
-        .select("response_id", F.inline(contested_paths(paths, reserved)))
+        with_records(spread(responses.select("response_id", "body")))
+        .select("response_id", F.inline(contested_paths(leaf_paths("records"), reserved)))
         .withColumnRenamed("name", "column_name")
         .groupBy("response_id", "column_name")
         .agg(
             problem.alias("problem"),
-            F.count("*").alias("path_count"),
+            F.count_distinct("path").alias("path_count"),
             F.min("path").alias("first_path"),
             F.max("path").alias("last_path"),
         )
@@ -154,11 +154,13 @@ def mistyped_values(responses: DataFrame, schema: RecordSchema = ENTITY_SCHEMA)
             F.when(field.from_json("record").isNull(), F.coalesce(*sent)).alias("found_type"),
         )
 
-    dated = distinct_bodies(responses, utc_day("ingested_at").alias("ingest_day"))
+    dated = responses.select(utc_day("ingested_at").alias("ingest_day"), "response_id", "body")
+    findings = F.inline(F.array(*map(finding, fields_of(schema))))
     return (
-        index_records(with_records(dated).drop("body"))
-        .select("ingest_day", "response_id", F.inline(F.array(*map(finding, fields_of(schema)))))
+        index_records(with_records(spread(dated)).drop("body"))
+        .select("ingest_day", "response_id", "entity_index", findings)
         .where(F.col("found_type").isNotNull())
+        .distinct()
         .groupBy("ingest_day", "column_name", "column_type", "found_type")
         .agg(F.count("*").alias("value_count"), F.min("response_id").alias("first_response_id"))
     )

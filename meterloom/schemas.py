@@ -2,6 +2,8 @@
 
 PERIOD_START = "service_period_start_ms"
 PERIOD_END = "service_period_end_ms"
+# Stored tables are partitioned by this column, the month in which a period starts.
+PERIOD_FOLDER = "stored_period"
 
 # The columns that say which run produced a row, and the full prefix of every flat table.
 RUN_COLUMNS = ("ingested_at", "space_id", PERIOD_START, PERIOD_END)

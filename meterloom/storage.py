@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
@@ -96,7 +97,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._jvm = spark.sparkContext._jvm
-        self._as_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._as_path = self._hadoop.Path
         self._root, self._files = _locate(spark, path)
 
     def make(self) -> str:
@@ -119,6 +121,31 @@ class Folder:
     def has_data(self) -> bool:
         return any(self._visible())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
+    def holds_only(self, pattern: str) -> bool:
+        """Whether all that is visible here matches a glob. The listing stays in the JVM."""
+
+        def matches(glob: str) -> int:
+            return len(self._files.listStatus(self._root, self._hadoop.GlobFilter(glob)))
+
+        return not self.exists() or matches("[!_.]*") == matches(pattern)
+
+    def size(self) -> int:
+        return self._files.getContentSummary(self._root).getLength()
+
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The last of the entries numbered 1, 2, 3 and so on, or 0, found without listing them."""
+
+        def is_unwritten(number: int) -> bool:
+            return not self.holds(name_of(number))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._as_path(self._root, name))
 
@@ -141,11 +168,13 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was created by another writer.")
 
-    def move(self, names: Iterable[str], subfolder: str) -> None:
-        """Move entries of this folder into one of its subfolders."""
-        target = self._as_path(self._root, subfolder)
-        for name in names:
-            source = self._as_path(self._root, name)
-            self._files.mkdirs(target)
-            if not self._files.rename(source, self._as_path(target, source.getName())):
-                raise OSError(f"Could not move {self.path}/{name} to {subfolder}.")
+    def beside(self, template: str) -> str:
+        """A path in this folder's parent; ``{}`` in the template stands for this folder's name."""
+        whole = self._files.makeQualified(self._root)
+        return self._as_path(whole.getParent(), template.format(whole.getName())).toString()
+
+    def move_to(self, path: str) -> None:
+        """Give the whole folder another path, which must be free."""
+        target = self._files.makeQualified(self._as_path(path))
+        if self._files.exists(target) or not self._files.rename(self._root, target):
+            raise OSError(f"Could not move {self.path} to {path}.")

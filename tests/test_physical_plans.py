@@ -6,10 +6,12 @@ import pytest
 
 from meterloom import ENTITY_SCHEMA, read_table, responses_to_rows
 from meterloom.jobs.top_lists import top_entities_snapshot
-from meterloom.plans import RUN_TIME
+from meterloom.operators import copies
+from meterloom.plans import RUN_TIME, ingestion
 from meterloom.reports.fetching import fetch_outages
-from meterloom.reports.replies import envelope_census, leaf_cells
+from meterloom.reports.replies import envelope_census, leaf_cells, mistyped_values, name_collisions
 from meterloom.storage import spread
+from tests.compare import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -46,12 +48,45 @@ def test_a_top_list_prunes_at_the_scan_and_cuts_before_the_shuffle(spark, sample
 
 
 @pytest.mark.parametrize(
-    ("report", "table"), [(envelope_census, "responses"), (fetch_outages, "api_replies")]
+    ("report", "table"),
+    [
+        (envelope_census, "responses"),
+        (name_collisions, "responses"),
+        (mistyped_values, "responses"),
+        (fetch_outages, "api_replies"),
+    ],
 )
 def test_counting_replies_shuffles_no_body(spark, sample_dir, folder, plan_of, report, table):
     read_table(spark, sample_dir, table).repartition(8).write.parquet(f"{folder}/{table}.parquet")
     shuffled = shuffled_columns(plan_of(report(read_table(spark, str(folder), table))))
-    assert "space_id" in shuffled and "body" not in shuffled
+    assert shuffled and "body" not in shuffled
+
+
+def rows_shuffled_with(column: str, node) -> int:
+    """How many rows passed the exchanges of an executed plan whose input derives ``column``."""
+    if "Adaptive" in node.nodeName():
+        return rows_shuffled_with(column, node.executedPlan())
+    if "QueryStage" in node.nodeName():
+        return rows_shuffled_with(column, node.plan())
+    below = [node.children().apply(at) for at in range(node.children().size())]
+    carries = node.nodeName() == "Exchange" and column in below[0].simpleString(25)
+    own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+    return own + sum(rows_shuffled_with(column, child) for child in below)
+
+
+@pytest.mark.parametrize(("blocks", "most_shuffled"), [(copies.FILTER_BLOCKS, 40), (1, 1020)])
+def test_only_the_copies_of_bodies_are_shuffled(spark, monkeypatch, blocks, most_shuffled):
+    monkeypatch.setattr(copies, "FILTER_BLOCKS", blocks)
+    rows = [(number, f"text {number}") for number in range(1000)]
+    once = copies.once_each(frame(spark, rows + rows[:20], "id bigint, body string"), "id")
+    assert_same_rows(once, [(*row, 2 if row[0] < 20 else 1) for row in rows])
+    executed = once._jdf.queryExecution().executedPlan()
+    assert 20 <= rows_shuffled_with("body", executed) <= most_shuffled
+
+
+def test_routing_replies_takes_one_scan_and_one_parse(spark, sample_dir, plan_of):
+    plan = plan_of(ingestion.route_fetch_errors(spark, sample_dir))
+    assert plan.count("ReadSchema") == plan.count("parseJson") == 1
 
 
 def test_only_a_table_with_few_files_is_spread(spark, folder, plan_of):
