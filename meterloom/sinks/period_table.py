@@ -8,7 +8,6 @@ and periods that a change does not touch are neither read nor rewritten. One wri
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -17,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterloom.functions.periods import period_key
+from meterloom.schemas import PERIOD_FOLDER
 from meterloom.storage import Folder, cached
 
-_FOLDER_KEY = "stored_period"
+# The data folders of each period, oldest first.
+_Folders = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
     # The applied loads as [first, last] ranges, so that a stream's batches take no growing space.
     loads: list[list[int]] = field(default_factory=list)
 
@@ -52,7 +53,7 @@ def periods_of(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(period_key()).distinct().collect())
 
 
-class PeriodTable:
+class PeriodFolders:
     """Rows with a ``service_period_start_ms``, below ``path``. Periods go by keys like 202401."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,31 +61,33 @@ class PeriodTable:
         self._versions = Folder(spark, f"{self.path}/versions")
 
     def _current(self) -> _Version:
-        """Versions are numbered without gaps, so the last is found without listing them all."""
-
-        def is_unwritten(number: int) -> bool:
-            return not self._versions.holds(_version_file(number))
-
-        beyond = 1
-        while not is_unwritten(beyond):
-            beyond *= 2
-        last = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
+        last = self._versions.last_number(_version_file)
         if last == 0:
             return _Version()
         return _Version(**json.loads(self._versions.read(_version_file(last))))
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _rows(
         self, version: _Version, periods: Collection[int] | None, if_new: StructType | None = None
     ) -> DataFrame:
         schema = if_new if version.schema is None else StructType.fromJson(version.schema)
         if schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        folders = [
-            f"{self.path}/{folder}"
-            for period, folder in version.folders.items()
-            if periods is None or int(period) in periods
-        ]
-        return self.spark.read.schema(schema).parquet(*folders)
+        wanted = [key for key in version.folders if periods is None or int(key) in periods]
+        return self._scan([folder for key in wanted for folder in version.folders[key]], schema)
+
+    def _write(self, rows: DataFrame) -> _Folders:
+        batch = f"data/{uuid4().hex}"
+        keyed = rows.select("*", period_key().alias(PERIOD_FOLDER))
+        keyed.write.partitionBy(PERIOD_FOLDER).parquet(f"{self.path}/{batch}")
+        names = Folder(self.spark, f"{self.path}/{batch}").names()
+        return {name.partition("=")[2]: [f"{batch}/{name}"] for name in names}
+
+    def _commit(self, old: _Version, schema: StructType, held: _Folders, load: int | None) -> None:
+        new = _Version(old.number + 1, schema.jsonValue(), held, old.loads_with(load))
+        self._versions.create(_version_file(new.number), json.dumps(asdict(new)))
 
     def periods(self) -> list[int]:
         return sorted(map(int, self._current().folders))
@@ -92,6 +95,20 @@ class PeriodTable:
     def has_applied(self, load: int) -> bool:
         return self._current().has_applied(load)
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current version does not use, for a retention job to remove."""
+        in_use = set().union(*self._current().folders.values())
+        return [
+            f"{self.path}/data/{batch}/{name}"
+            for batch in Folder(self.spark, f"{self.path}/data").names()
+            for name in Folder(self.spark, f"{self.path}/data/{batch}").names()
+            if f"data/{batch}/{name}" not in in_use
+        ]
+
+
+class PeriodTable(PeriodFolders):
+    """A table for batch jobs, which rewrite whole periods."""
+
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all. Later writes do not change them."""
         return self._rows(self._current(), periods)
@@ -106,44 +123,28 @@ class PeriodTable:
         old = self._current()
         if old.has_applied(load):
             return
-        batch = f"data/{uuid4().hex}"
-        keyed = rows.select("*", period_key().alias(_FOLDER_KEY))
-        keyed.write.partitionBy(_FOLDER_KEY).parquet(f"{self.path}/{batch}")
-        names = Folder(self.spark, f"{self.path}/{batch}").names()
-        folders = {name.partition("=")[2]: f"{batch}/{name}" for name in names}
+        folders = self._write(rows)
         if periods is not None:
             if stray := set(map(int, folders)) - set(periods):
                 raise ValueError(f"The rows also cover the periods {sorted(stray)}.")
             folders |= {key: kept for key, kept in old.folders.items() if int(key) not in periods}
-        new = _Version(old.number + 1, rows.schema.jsonValue(), folders, old.loads_with(load))
-        self._versions.create(_version_file(new.number), json.dumps(asdict(new)))
+        self._commit(old, rows.schema, folders, load)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         load: int | None = None,
-        affected: Callable[[DataFrame], list[int]] = periods_of,
     ) -> list[int]:
         """Rewrite the periods that ``changes`` affect, and return which those are.
 
         ``combine`` gets the changes together with the stored rows of these periods.
         """
         with cached(changes):
-            periods = affected(changes)
+            periods = periods_of(changes)
             version = self._current()
             if not version.has_applied(load):
                 stored = self._rows(version, periods, changes.schema)
                 both = stored.unionByName(changes, allowMissingColumns=True)
                 self.replace(combine(both), periods, load)
         return periods
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the current version does not use, for a retention job to remove."""
-        in_use = set(self._current().folders.values())
-        return [
-            f"{self.path}/data/{batch}/{name}"
-            for batch in Folder(self.spark, f"{self.path}/data").names()
-            for name in Folder(self.spark, f"{self.path}/data/{batch}").names()
-            if f"data/{batch}/{name}" not in in_use
-        ]

@@ -12,10 +12,11 @@ from meterloom.functions.numbers import or_zero
 from meterloom.operators.scans import GroupScan, before
 from meterloom.operators.usage import fact_period
 from meterloom.schemas import SPACE_PERIOD
-from meterloom.sinks.period_table import PeriodTable
-from meterloom.storage import Folder
-from meterloom.streaming.runner import for_each_batch
-from meterloom.streaming.usage import first_deliveries
+from meterloom.sinks.change_log import ChangeLog
+from meterloom.sinks.period_table import periods_of
+from meterloom.storage import Folder, cached
+from meterloom.streaming.runner import for_each_batch, read_landed
+from meterloom.streaming.usage import RUNNING_TOTAL, first_deliveries
 
 THRESHOLDS = (80, 100)
 
@@ -47,7 +48,8 @@ def _advance(
         return F.min(F.coalesce(F.col("alerts")[percent], raised_now))
 
     alerts = F.map_from_arrays(F.lit(list(thresholds)), F.array(*map(first_alert, thresholds)))
-    return scanned.groupBy(*SPACE_PERIOD).agg(F.sum("used").alias("used"), alerts.alias("alerts"))
+    used = F.sum("used").cast(RUNNING_TOTAL).alias("used")
+    return scanned.groupBy(*SPACE_PERIOD).agg(used, alerts.alias("alerts"))
 
 
 def _raised_in(balances: DataFrame, batch_id: int) -> DataFrame:
@@ -58,9 +60,9 @@ def _raised_in(balances: DataFrame, batch_id: int) -> DataFrame:
 
 
 def raise_credit_alerts(
-    facts: DataFrame,
+    landing_path: str,
     workspaces: DataFrame,
-    balances: PeriodTable,
+    balances: ChangeLog,
     alerts_path: str,
     checkpoint: str,
     thresholds: Sequence[int] = THRESHOLDS,
@@ -68,24 +70,27 @@ def raise_credit_alerts(
 ) -> StreamingQuery:
     """Append one alert per space, period and threshold, naming the fact that first reached it.
 
-    Facts count in order of ``received_at``, so files must land in that order. Spaces without a
-    limit have balances too, so that a limit set during a period sees all of its usage.
+    Facts count in order of ``received_at``, so landings must appear below ``landing_path`` whole
+    and in that order. The files of one landing are in no order among themselves, which is why this
+    stream does its own reading and never cuts a batch by size. Spaces without a limit have balances
+    too, so that a limit set during a period sees all of its usage.
     """
     limits = workspaces.where(F.col("credit_limit") > 0).select("space_id", "credit_limit")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        def advance(rows: DataFrame) -> DataFrame:
-            return _advance(rows, limits, thresholds, batch_id)
-
-        uses = batch.withColumn("alerts", F.lit(None).cast(f"map<int, {_ALERT}>"))
         is_retry = balances.has_applied(batch_id)
-        periods = balances.merge(uses, advance, batch_id)
-        raised = _raised_in(balances.read(periods), batch_id)
+        with cached(batch.withColumn("alerts", F.lit(None).cast(f"map<int, {_ALERT}>"))) as uses:
+            stored = balances.read_touched(uses, SPACE_PERIOD, periods_of(uses))
+            rows = stored.unionByName(uses, allowMissingColumns=True)
+            advanced = _advance(rows, limits, thresholds, batch_id)
+            balances.upsert(advanced, SPACE_PERIOD, batch_id)
+        raised = _raised_in(balances.written_in(batch_id)[1], batch_id)
         if is_retry and Folder(balances.spark, alerts_path).has_data():
             raised = raised.subtract(read_credit_alerts(balances.spark, alerts_path))
         raised.write.mode("append").parquet(alerts_path)
 
     amount = or_zero("amount").alias("used")
+    facts = read_landed(balances.spark, landing_path, "usage_facts", batch_bytes=None)
     uses = first_deliveries(facts, "space_id", fact_period(), "received_at", amount)
     return for_each_batch(uses, store, checkpoint, interval)
 

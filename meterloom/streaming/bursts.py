@@ -12,14 +12,17 @@ from meterloom.functions.periods import period_start_ms
 from meterloom.functions.times import floor_to_minutes
 from meterloom.operators.usage import attributed, with_double_total
 from meterloom.schemas import PERIOD_START
-from meterloom.sinks.period_table import PeriodTable, periods_of
+from meterloom.sinks.change_log import ChangeLog
+from meterloom.sinks.period_table import periods_of
+from meterloom.storage import cached
 from meterloom.streaming.runner import for_each_batch
-from meterloom.streaming.usage import first_deliveries
+from meterloom.streaming.usage import RUNNING_TOTAL, first_deliveries
 
 GAP_MINUTES = 10
 MIN_FACTS = 5
 
 _ENTITY = ("space_id", "entity_id")
+_STRETCH = (*_ENTITY, "last_ts")
 
 
 def _fused(stretches: DataFrame, label: ColumnOrName) -> DataFrame:
@@ -28,7 +31,7 @@ def _fused(stretches: DataFrame, label: ColumnOrName) -> DataFrame:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("fact_count").alias("fact_count"),
-        F.sum("usage_total").alias("usage_total"),
+        F.sum("usage_total").cast(RUNNING_TOTAL).alias("usage_total"),
     )
     period = period_start_ms("last_ts").alias(PERIOD_START)
     return fused.select(*_ENTITY, "first_ts", "last_ts", "fact_count", "usage_total", period)
@@ -61,8 +64,8 @@ def join_stretches(stretches: DataFrame, gap_minutes: int = GAP_MINUTES) -> Data
 
 def detect_bursts(
     facts: DataFrame,
-    stretches: PeriodTable,
-    bursts: PeriodTable,
+    stretches: ChangeLog,
+    bursts: ChangeLog,
     checkpoint: str,
     gap_minutes: int = GAP_MINUTES,
     min_facts: int = MIN_FACTS,
@@ -76,18 +79,18 @@ def detect_bursts(
     def within_reach(new: DataFrame) -> list[int]:
         """Only stored stretches that end at most a gap before a new one, or later, can change."""
         earliest = F.col("first_ts") - F.make_dt_interval(mins=F.lit(gap_minutes))
-        edges = F.explode(F.array(period_start_ms(earliest), PERIOD_START))
-        touched = periods_of(new.select(edges.alias(PERIOD_START)))
-        later = (period for period in stretches.periods() if touched and period > touched[0])
-        return sorted({*touched, *later})
+        touched = periods_of(new.select(period_start_ms(earliest).alias(PERIOD_START)))
+        return [period for period in stretches.periods() if touched and period >= touched[0]]
+
+    def as_bursts(rows: DataFrame) -> DataFrame:
+        return with_double_total(rows.where(F.col("fact_count") >= min_facts))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = slot_stretches(batch, gap_minutes)
-        periods = stretches.merge(
-            new, lambda rows: join_stretches(rows, gap_minutes), batch_id, within_reach
-        )
-        long_enough = stretches.read(periods).where(F.col("fact_count") >= min_facts)
-        bursts.replace(with_double_total(long_enough), periods, batch_id)
+        with cached(slot_stretches(batch, gap_minutes)) as new:
+            stored = stretches.read_touched(new, _ENTITY, within_reach(new))
+            joined = join_stretches(stored.unionByName(new), gap_minutes)
+            stretches.revise(stored, joined, _STRETCH, batch_id)
+        bursts.revise(*map(as_bursts, stretches.written_in(batch_id)), _STRETCH, batch_id)
 
     uses = first_deliveries(attributed(facts), *_ENTITY, "ts", "amount")
     return for_each_batch(uses, store, checkpoint, interval)

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions.periods import period_start_ms
 from meterloom.functions.times import micros_between
 from meterloom.operators.flatten import RecordSchema, align_sparse_records
-from meterloom.operators.ranking import top_k
-from meterloom.operators.records import invalid_bodies, with_records
+from meterloom.operators.records import invalid_bodies
 from meterloom.operators.rows import responses_to_rows
 from meterloom.schemas import ENTITY_SCHEMA, PERIOD_START, RAW_COLUMN, SPACE_PERIOD, TABLE_SCHEMAS
-from meterloom.sinks.period_table import PeriodTable
+from meterloom.sinks.change_log import ChangeLog
+from meterloom.sinks.period_table import periods_of
 from meterloom.sources.http import TIMEOUT
 from meterloom.sources.replies import is_accepted, with_outcome_and_count
+from meterloom.storage import cached
 from meterloom.streaming.runner import append_files, for_each_batch
 
 
@@ -55,7 +56,7 @@ def read_routed_replies(spark: SparkSession, path: str) -> DataFrame:
 def match_runs_with_replies(
     runs: DataFrame,
     replies: DataFrame,
-    table: PeriodTable,
+    table: ChangeLog,
     checkpoint: str,
     timeout: int = TIMEOUT,
     interval: str | None = None,
@@ -84,14 +85,14 @@ def match_runs_with_replies(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, lambda rows: top_k(rows, ["run_id"], [F.desc("answered")], 1), batch_id)
+        table.upsert(batch, ["run_id"], batch_id)
 
     return for_each_batch(verdicts, store, checkpoint, interval)
 
 
 def serve_latest_snapshots(
     responses: DataFrame,
-    table: PeriodTable,
+    table: ChangeLog,
     checkpoint: str,
     schema: RecordSchema = ENTITY_SCHEMA,
     interval: str | None = None,
@@ -99,16 +100,16 @@ def serve_latest_snapshots(
     """Keep a table with the newest non-empty list of each space and period, replaced whole."""
     newest_first = [F.desc("ingested_at"), F.desc("response_id")]
 
-    def newer_list(rows: DataFrame) -> DataFrame:
-        # A group is at most two lists, the stored one and the batch's, which may be its copy.
+    def newest_lists(rows: DataFrame) -> DataFrame:
         rank = F.rank().over(Window.partitionBy(*SPACE_PERIOD).orderBy(*newest_first))
         newest = rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
         return newest.dropDuplicates([*SPACE_PERIOD, "entity_index"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        listing = with_records(batch).where(F.array_size("records") > 0).drop("records")
-        candidates = top_k(listing, SPACE_PERIOD, newest_first, 1)
-        rows = responses_to_rows(candidates, schema, carry=["response_id"]).drop(RAW_COLUMN)
-        table.merge(rows, newer_list, batch_id)
+        flat = responses_to_rows(batch, schema, carry=["response_id"])
+        with cached(flat.where(F.col("entity_index") >= 0).drop(RAW_COLUMN)) as listed:
+            served = table.read_touched(listed, SPACE_PERIOD, periods_of(listed))
+            newest = newest_lists(served.unionByName(listed))
+            table.revise(served, newest, [*SPACE_PERIOD, "entity_index"], batch_id)
 
     return for_each_batch(responses, store, checkpoint, interval)

@@ -10,11 +10,14 @@ from meterloom.functions.columns import ColumnOrName
 from meterloom.functions.times import floor_to_minutes
 from meterloom.operators.usage import attributed, fact_period, filter_scope, top_entities
 from meterloom.schemas import SPACE_PERIOD
-from meterloom.sinks.period_table import PeriodTable
+from meterloom.sinks.change_log import ChangeLog
+from meterloom.sinks.period_table import periods_of
 from meterloom.sources.requests import ListRequest
 from meterloom.streaming.runner import append_files, for_each_batch
 
 LATE_AFTER_HOURS = 24
+# Each sum widens a decimal, so totals that are stored and summed again start at full width.
+RUNNING_TOTAL = "decimal(38,2)"
 
 
 def first_deliveries(facts: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -24,37 +27,39 @@ def first_deliveries(facts: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def maintain_top_entities(
     facts: DataFrame,
-    totals: PeriodTable,
-    lists: PeriodTable,
+    totals: ChangeLog,
+    lists: ChangeLog,
     checkpoint: str,
     request: ListRequest = ListRequest(),
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each space's list per period in ``lists``.
 
-    ``totals`` holds every entity, listed or not, since a refund can let any of them back in.
+    ``totals`` holds every entity, listed or not, since a refund can let any of them back in. A
+    batch ranks only the spaces that it touches, and writes only the places that changed.
     """
     keys = (*SPACE_PERIOD, "entity_id")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(
-            F.sum("usage_total").alias("usage_total"), F.sum("fact_count").alias("fact_count")
-        )
+    columns = (*SPACE_PERIOD, "entity_index", "entity_id", "usage_total", "fact_count")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        periods = totals.merge(add_up(batch.withColumn("fact_count", F.lit(1))), add_up, batch_id)
-        ranked = top_entities(totals.read(periods), request.limit, request.direction, SPACE_PERIOD)
-        columns = (*SPACE_PERIOD, "entity_index", "entity_id", "usage_total", "fact_count")
-        lists.replace(ranked.select(*columns), periods, batch_id)
+        totals.upsert(batch, keys, batch_id)
+        _, changed = totals.written_in(batch_id)
+        touched = (changed, SPACE_PERIOD, periods_of(changed))
+        rivals = totals.read_touched(*touched)
+        ranked = top_entities(rivals, request.limit, request.direction, SPACE_PERIOD)
+        lists.revise(lists.read_touched(*touched), ranked.select(*columns), columns[:3], batch_id)
 
     uses = first_deliveries(
         filter_scope(attributed(facts), entity_table=request.entity_table),
         "space_id",
         fact_period(request.anchor_day),
         "entity_id",
-        F.col("amount").alias("usage_total"),
+        "amount",
+    )
+    summed = uses.groupBy(*keys).agg(
+        F.sum("amount").alias("usage_total"), F.count("*").alias("fact_count")
     )
-    return for_each_batch(uses, store, checkpoint, interval)
+    return for_each_batch(summed, store, checkpoint, interval)
 
 
 def _is_late(hours: int) -> Column:
@@ -63,29 +68,26 @@ def _is_late(hours: int) -> Column:
 
 def publish_hourly_usage(
     facts: DataFrame,
-    table: PeriodTable,
+    table: ChangeLog,
     checkpoint: str,
     late_after_hours: int = LATE_AFTER_HOURS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each space's count, decimal total and greatest amount per hour, without late facts."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*SPACE_PERIOD, "hour_start").agg(
-            F.sum("fact_count").alias("fact_count"),
-            F.sum("usage_total").alias("usage_total"),
-            F.max("max_amount").alias("max_amount"),
-        )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        amount = F.col("amount")
-        single = {"fact_count": F.lit(1), "usage_total": amount, "max_amount": amount}
-        table.merge(add_up(batch.withColumns(single)), add_up, batch_id)
-
+    keys = (*SPACE_PERIOD, "hour_start")
     on_time = facts.where(~_is_late(late_after_hours))
     hour = floor_to_minutes("ts", 60).alias("hour_start")
     uses = first_deliveries(on_time, "space_id", fact_period(), hour, "amount")
-    return for_each_batch(uses, store, checkpoint, interval)
+    hours = uses.groupBy(*keys).agg(
+        F.count("*").alias("fact_count"),
+        F.sum("amount").alias("usage_total"),
+        F.max("amount").alias("max_amount"),
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, keys, batch_id)
+
+    return for_each_batch(hours, store, checkpoint, interval)
 
 
 def set_aside_late_facts(

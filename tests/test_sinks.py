@@ -1,6 +1,7 @@
 import csv
 import json
 import math
+import re
 from datetime import UTC, datetime
 from random import Random
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from meterloom.plans.exports import entity_json_export
 from meterloom.schemas import PERIOD_START
-from meterloom.sinks.csv_export import SINGLE_FILE_ROWS, read_csv_export, sink_csv
+from meterloom.sinks import change_log
+from meterloom.sinks.csv_export import read_csv_export, sink_csv
 from meterloom.sinks.json_export import read_raw_json, sink_raw_json
 from meterloom.sinks.period_table import PeriodTable
-from meterloom.sinks.tables import UnsafeAppend, sink_table_append, widen_table
+from meterloom.sinks.tables import UnsafeAppend, read_appended, sink_table_append, widen_table
 from meterloom.storage import Folder, unique_name
 from tests.awkward import EDGES, ms
 from tests.compare import assert_same_rows, frame, run_sql
@@ -45,16 +47,30 @@ def test_a_csv_export_replaces_the_last_but_nothing_else(spark, folder):
     with pytest.raises(PySparkException):
         sink_csv(spark.range(1).withColumn("id", F.col("id") / 0), str(folder))
     assert_same_rows(read_csv_export(spark, str(folder), schema), [(7,)])
-    assert any(folder.glob("_replaced/*/*.csv"))
+    assert any(folder.parent.glob(f"_{folder.name}.versions/*.replaced/*.csv"))
     (folder / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         sink_csv(spark.range(1), str(folder))
     assert (folder / "notes.txt").exists()
 
 
-def test_a_huge_export_is_not_squeezed_into_one_file(spark, folder):
-    with pytest.raises(ValueError, match="one file"):
-        sink_csv(spark.range(SINGLE_FILE_ROWS + 1), str(folder), single_file=True)
+def test_a_single_file_takes_more_rows_than_a_spreadsheet(spark, folder):
+    sink_csv(spark.range(2**20 + 1), str(folder), single_file=True)
+    (file,) = folder.glob("*.csv")
+    assert file.read_text().count("\n") == 2**20 + 2
+
+
+@pytest.mark.parametrize(("moves", "visible"), [(0, ["id", "0"]), (1, [])])
+def test_a_stopped_export_never_shows_a_mixture(spark, folder, monkeypatch, moves, visible):
+    sink_csv(spark.range(1), str(folder), single_file=True)
+    allowed = iter([Folder.move_to] * moves)
+    with monkeypatch.context() as patched, pytest.raises(StopIteration):
+        patched.setattr(Folder, "move_to", lambda *arguments: next(allowed)(*arguments))
+        sink_csv(spark.range(7, 9), str(folder))
+    assert [line for file in folder.glob("*.csv") for line in file.read_text().split()] == visible
+
+    schema = sink_csv(spark.range(7, 9), str(folder))
+    assert_same_rows(read_csv_export(spark, str(folder), schema), [(7,), (8,)])
 
 
 def test_any_body_survives_the_archive(spark, folder):
@@ -138,6 +154,33 @@ def test_a_table_that_the_catalog_has_forgotten_is_appended_to(spark):
     assert_same_rows(spark.table(name), [(0,), (1,)])
 
 
+def test_one_period_of_an_appended_table_is_read_by_partition(spark, folder, capsys):
+    first, reopened = unique_name("history"), unique_name("reopened")
+    location = f"{folder}/it's a table"
+    sink_table_append(frame(spark, [(JAN, 1), (FEB, 2)], AMOUNTS), first, location=location)
+    wider = frame(spark, [(FEB + 1, 3, "x")], f"{AMOUNTS}, note string")
+    sink_table_append(wider, reopened, location=location, widen=True)
+
+    february = read_appended(spark, reopened, periods=[202402])
+    assert_same_rows(february, [(FEB, 2, None), (FEB + 1, 3, "x")])
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*stored_period.* = 202402", capsys.readouterr().out)
+
+
+def test_a_change_log_keeps_its_rows_through_retries_and_compactions(spark, folder, monkeypatch):
+    monkeypatch.setattr(change_log, "MAX_FOLDERS", 2)
+    log, schema = change_log.ChangeLog(spark, str(folder)), f"{AMOUNTS}, key bigint"
+    rows = [(JAN, 0, key) for key in range(20_000)]
+    log.upsert(frame(spark, rows, schema), ["key"], 0)
+    large_files = set(log.read().inputFiles())
+    for batch in (1, 2, 2, 3, 4):
+        old = frame(spark, [(JAN, batch - 1, 0), rows[batch]], schema)
+        log.revise(old, frame(spark, [(JAN, batch, 0)], schema), ["key"], batch)
+
+    assert_same_rows(log.read().where("key < 7"), [(JAN, 4, 0), *rows[5:7]])
+    assert log.superseded_folders() and large_files < set(log.read().inputFiles())
+
+
 @pytest.fixture
 def by_period(spark, folder) -> PeriodTable:
     table = PeriodTable(spark, str(folder))

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterloom.schemas import ENTITY_SCHEMA, PERIOD_START
-from meterloom.sinks.period_table import PeriodTable
+from meterloom.sinks.change_log import ChangeLog
 from meterloom.sources.requests import ListRequest
 from meterloom.streaming import alerts, bursts, replies, usage
 from meterloom.streaming.runner import read_landed
@@ -48,9 +49,9 @@ class Landing:
                 query.awaitTermination()
 
 
-class FailsAfterItsFirstWrite(PeriodTable):
-    def replace(self, *arguments):
-        super().replace(*arguments)
+class FailsAfterItsFirstWrite(ChangeLog):
+    def upsert(self, *arguments):
+        super().upsert(*arguments)
         raise OSError("made-up failure")
 
 
@@ -80,7 +81,7 @@ def test_replies_are_routed_once_however_late_a_copy_comes(spark, folder):
 
 def test_a_run_is_matched_whichever_side_comes_first(spark, folder):
     runs, answers = Landing(spark, folder, "scheduled_runs"), Landing(spark, folder, "api_replies")
-    table = PeriodTable(spark, f"{folder}/matches")
+    table = ChangeLog(spark, f"{folder}/matches")
     delays = {1: 60, 2: 0, 3: 61, 9: 1}
     finished = {run: NOON + timedelta(seconds=delay) for run, delay in delays.items()}
     for started, answered in (([1, 3], [2, 9]), ([2, 4], [1, 2, 3])):
@@ -98,13 +99,14 @@ def test_a_run_is_matched_whichever_side_comes_first(spark, folder):
             (4, "s", False, None),
         ],
     )
+    assert stored_rows(folder) == 2 + 4
 
 
 def test_only_a_newer_non_empty_list_replaces_the_served_one(spark, folder):
     def response(number, space, hour, body):
         return number, NOON.replace(hour=hour), space, 1, 2, body
 
-    table, kept = PeriodTable(spark, f"{folder}/latest"), response(2, "b", 5, '[{"id":3}]')
+    table, kept = ChangeLog(spark, f"{folder}/latest"), response(2, "b", 5, '[{"id":3}]')
     Landing(spark, folder, "responses").feed(
         [
             [response(1, "a", 5, '[{"id":1},{"id":2}]'), kept, response(3, "c", 5, '[{"id":4}]')],
@@ -117,7 +119,7 @@ def test_only_a_newer_non_empty_list_replaces_the_served_one(spark, folder):
 
 
 def test_top_lists_survive_a_failure_between_their_two_writes(spark, folder):
-    landing, lists = Landing(spark, folder, "usage_facts"), PeriodTable(spark, f"{folder}/lists")
+    landing, lists = Landing(spark, folder, "usage_facts"), ChangeLog(spark, f"{folder}/lists")
 
     def start(table_type):
         totals, short = table_type(spark, f"{folder}/totals"), ListRequest(limit=2)
@@ -125,7 +127,7 @@ def test_top_lists_survive_a_failure_between_their_two_writes(spark, folder):
 
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         landing.feed(SHUFFLED_BATCHES[:1], start(FailsAfterItsFirstWrite))
-    landing.feed(SHUFFLED_BATCHES[1:], start(PeriodTable))
+    landing.feed(SHUFFLED_BATCHES[1:], start(ChangeLog))
 
     amounts = defaultdict(lambda: defaultdict(list))
     for _, space, table, entity, _, ts, _, amount in FACTS:
@@ -142,7 +144,7 @@ def test_top_lists_survive_a_failure_between_their_two_writes(spark, folder):
 
 
 def test_hours_hold_the_timely_facts_and_the_side_output_the_rest(spark, folder):
-    table = PeriodTable(spark, f"{folder}/hourly")
+    table = ChangeLog(spark, f"{folder}/hourly")
     Landing(spark, folder, "usage_facts").feed(
         SHUFFLED_BATCHES,
         lambda facts: usage.publish_hourly_usage(facts, table, f"{folder}/a"),
@@ -170,11 +172,11 @@ def test_each_alert_is_raised_once_even_after_a_failure(spark, folder):
 
     def start(table_type):
         stores = (table_type(spark, f"{folder}/balances"), f"{folder}/alerts", f"{folder}/progress")
-        return lambda facts: alerts.raise_credit_alerts(facts, spaces, *stores)
+        return lambda _: alerts.raise_credit_alerts(str(landing.folder), spaces, *stores)
 
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         landing.feed([FACTS[:300]], start(FailsAfterItsFirstWrite))
-    landing.feed([FACTS[200:]], start(PeriodTable))
+    landing.feed([FACTS[200:]], start(ChangeLog))
 
     running, expected = defaultdict(Decimal), {}
     for fact_id, space, _, _, _, ts, received_at, amount in FACTS:
@@ -187,8 +189,57 @@ def test_each_alert_is_raised_once_even_after_a_failure(spark, folder):
     assert_same_rows(raised, [key + alert for key, alert in expected.items()])
 
 
+def test_alerts_take_a_landing_whole_however_small_batches_are(spark, folder, monkeypatch):
+    monkeypatch.setattr(read_landed, "__defaults__", (1,))
+    landing = Landing(spark, folder, "usage_facts")
+    for fact_id in (2, 1):
+        landing.land([(fact_id, "s", "workflow", 1, None, NOON, NOON, Decimal(10))])
+    spaces = frame(spark, [("s", Decimal(10))], "space_id string, credit_limit decimal(18,2)")
+    stores = (ChangeLog(spark, f"{folder}/balances"), f"{folder}/alerts", f"{folder}/progress")
+    alerts.raise_credit_alerts(str(landing.folder), spaces, *stores).awaitTermination()
+    raised = alerts.read_credit_alerts(spark, f"{folder}/alerts")
+    assert_same_rows(raised.select("threshold_pct", "fact_id"), [(80, 1), (100, 1)])
+
+
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("*/data/**/*.parquet"))
+
+
+@pytest.mark.parametrize("stream", ["top", "hours", "alerts", "bursts"])
+def test_one_late_fact_writes_only_the_rows_that_it_changes(spark, folder, stream):
+    def fact(number):
+        return number, f"s{number % 50}", "workflow", number % 1000, None, NOON, NOON, Decimal(1)
+
+    landing, progress = Landing(spark, folder, "usage_facts"), f"{folder}/progress"
+    first, second = (ChangeLog(spark, f"{folder}/{name}") for name in ("first", "second"))
+    spaces = frame(spark, [("s0", Decimal(9))], "space_id string, credit_limit decimal(18,2)")
+    alerting = (str(landing.folder), spaces, first, f"{folder}/alerts", progress)
+    start = {
+        "top": lambda facts: usage.maintain_top_entities(facts, first, second, progress),
+        "hours": lambda facts: usage.publish_hourly_usage(facts, first, progress),
+        "alerts": lambda _: alerts.raise_credit_alerts(*alerting),
+        "bursts": lambda facts: bursts.detect_bursts(facts, first, second, progress),
+    }[stream]
+    landing.feed([list(map(fact, range(5000)))], start)
+    before = stored_rows(folder)
+    landing.feed([[fact(5000)]], start)
+    assert before >= 50 and 1 <= stored_rows(folder) - before <= 4
+
+
+def test_one_new_reply_writes_only_its_own_list(spark, folder):
+    def response(number):
+        return number, NOON, f"s{number % 100}", 1, 2, '[{"id":1},{"id":2}]'
+
+    table = ChangeLog(spark, f"{folder}/latest")
+    Landing(spark, folder, "responses").feed(
+        [list(map(response, range(100))), [response(100)]],
+        lambda landed: replies.serve_latest_snapshots(landed, table, f"{folder}/progress"),
+    )
+    assert (table.read().count(), stored_rows(folder)) == (200, 204)
+
+
 def find_bursts(spark, folder, batches):
-    stretches, found = (PeriodTable(spark, f"{folder}/{name}") for name in ("stretches", "bursts"))
+    stretches, found = (ChangeLog(spark, f"{folder}/{name}") for name in ("stretches", "bursts"))
     Landing(spark, folder, "usage_facts").feed(
         batches, lambda facts: bursts.detect_bursts(facts, stretches, found, f"{folder}/progress")
     )
