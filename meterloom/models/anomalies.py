@@ -1,73 +1,159 @@
 """Scoring each entity's days by how far their usage exceeds what is usual for it.
 
-Daily spend is skewed, so days are compared on a log scale. An entity's usual level and spread come
-from its active days in the weeks before. That level is then moved towards the same weekday's, the
-further the more such weekdays were seen. Only earlier days are used, so a day can be scored as soon
-as it ends and a runaway day cannot hide in its own baseline.
+Daily spend is skewed, so days are compared on a log scale. An entity starts with the level and
+spread of its peers, the entities of its table on earlier days, and moves towards its own with every
+active day. That level is then moved towards the same weekday's. A flagged day is learned clipped
+and with little weight, so a runaway stays flagged while a lasting change is accepted in time. Only
+earlier days are used, so a day can be scored as soon as it ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.columns import ColumnOrName
+from meterloom.functions.columns import let
 from meterloom.functions.numbers import REPORT_DIGITS, exact_total, or_zero
 from meterloom.functions.times import utc_day
 from meterloom.operators.usage import attributed, distinct_facts
+from meterloom.storage import materialize
 
-# A short history says little, so it is blended with this many imagined days of typical behaviour:
-# days at the entity's own level, with this spread on the log scale.
+_ENTITY = ("space_id", "entity_id")
+
+# An entity's spread and each weekday's level are blended with this many imagined typical days.
 _PRIOR_DAYS = 4
-_PRIOR_SPREAD = 0.5
+# The peers' figures are blended with this many days that have these variances on the log scale.
+_PEER_PRIOR_DAYS, _DAILY_VARIANCE, _TOTAL_VARIANCE = 20, 0.25, 4.0
+# A larger step between two days counts as this much in the peers' spread.
+_LARGEST_STEP = 3.0
+_FLAGGED_WEIGHT = 0.05
 
 
-def score_entity_days(
-    facts: DataFrame, history_days: int = 56, min_active_days: int = 3, threshold: float = 3.5
-) -> DataFrame:
-    """One row per entity and day with a fact: its usage, the usual usage and an ``anomaly_score``.
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _peers(days: DataFrame) -> DataFrame:
+    """Per entity table and day: the earlier days' mean level, and its variance within an entity.
 
-    The score counts standard deviations above the usual level. It is null, and ``is_anomaly``
-    false, until ``min_active_days`` of the last ``history_days`` had usage.
+    ``peer_days`` is how many of an entity's own days that mean is worth.
     """
-    entity = ("space_id", "entity_id")
-    once = distinct_facts(attributed(facts), *entity, utc_day("ts").alias("usage_day"), "amount")
-    days = (
-        once.groupBy(*entity, "usage_day")
-        .agg(F.count("*").alias("fact_count"), exact_total(or_zero("amount")).alias("day_usage"))
-        .withColumn("level", F.log1p(F.greatest("day_usage", F.lit(0.0))))
+    step = F.col("level") - F.lag("level").over(Window.partitionBy(*_ENTITY).orderBy("usage_day"))
+    moments = {
+        "days": F.count("*"),
+        "levels": F.sum("level"),
+        "squares": F.sum(F.col("level") ** 2),
+        "steps": F.count("step"),
+        "spread": F.sum(F.least(or_zero("step") ** 2, F.lit(_LARGEST_STEP**2)) / 2),
+    }
+    daily = days.withColumn("step", step).groupBy("entity_table", "usage_day")
+    by_day = Window.partitionBy("entity_table").orderBy("usage_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    count, levels, squares, steps, spread = (or_zero(F.sum(name).over(earlier)) for name in moments)
+
+    def blended(total: Column, seen: Column, typical: float) -> Column:
+        return (total + _PEER_PRIOR_DAYS * typical) / (seen + _PEER_PRIOR_DAYS)
+
+    mean = F.try_divide(levels, count)
+    within = F.greatest(blended(spread, steps, _DAILY_VARIANCE), F.lit(_DAILY_VARIANCE))
+    between = blended(squares - levels * mean, count, _TOTAL_VARIANCE) - within
+    return daily.agg(*(total.alias(name) for name, total in moments.items())).select(
+        "entity_table",
+        "usage_day",
+        mean.alias("peer_level"),
+        within.alias("peer_variance"),
+        F.when(count > 0, within / F.greatest(between, within / 4)).otherwise(0).alias("peer_days"),
     )
 
-    def recent(*keys: ColumnOrName) -> WindowSpec:
-        by_day = Window.partitionBy(*keys).orderBy(F.unix_date("usage_day"))
-        return by_day.rangeBetween(-history_days, -1)
-
-    any_day, same_weekday = recent(*entity), recent(*entity, F.dayofweek("usage_day"))
-    learned = days.withColumns(
-        {
-            "active_days": F.count("*").over(any_day),
-            "mean": F.avg("level").over(any_day),
-            "variance": F.var_pop("level").over(any_day),
-        }
-    ).withColumns(
-        {
-            "weekdays": F.count("*").over(same_weekday),
-            "weekday_sum": or_zero(F.sum("level").over(same_weekday)),
-        }
+
+def _expectation(known: Column, day: Column) -> Column:
+    """The ``usual`` level and ``spread`` for a day; null with no earlier day to go by."""
+    seen, weekday = known.days + day.peer_days, known.weekdays[F.weekday(day.usage_day)]
+    mean = F.try_divide(known.days * known.level + day.peer_days * or_zero(day.peer_level), seen)
+    freedom = F.greatest(known.days - 1, F.lit(0)) + _PRIOR_DAYS
+    variance = (known.squares + _PRIOR_DAYS * day.peer_variance) / freedom
+    return _record(
+        usual=(weekday.levels + _PRIOR_DAYS * mean) / (weekday.days + _PRIOR_DAYS),
+        spread=F.sqrt(variance * (1 + F.try_divide(F.lit(1), seen))),
     )
 
-    seen = F.when(F.col("active_days") >= max(min_active_days, 1), F.col("active_days"))
-    usual = (F.col("weekday_sum") + _PRIOR_DAYS * F.col("mean")) / (F.col("weekdays") + _PRIOR_DAYS)
-    squares = seen * F.col("variance") + _PRIOR_DAYS * _PRIOR_SPREAD**2
-    variance = squares / (seen - 1 + _PRIOR_DAYS)
-    score = (F.col("level") - usual) / F.sqrt(variance * (1 + 1 / seen))
-    return learned.select(
-        *entity,
-        "usage_day",
-        "fact_count",
-        "day_usage",
-        "active_days",
-        F.round(F.expm1(usual), REPORT_DIGITS).alias("usual_usage"),
-        F.round(score, REPORT_DIGITS).alias("anomaly_score"),
-        F.coalesce(score >= threshold, F.lit(False)).alias("is_anomaly"),
+
+def _scored_days(days: Column, memory_days: int, threshold: float) -> Column:
+    """Walk an entity's days in order, scoring each before learning from it."""
+    fading = 1 - 1 / memory_days
+
+    def learn(known: Column, day: Column, expected: Column) -> Column:
+        score = (day.level - expected.usual) / expected.spread
+        level = F.least(day.level, expected.usual + threshold * expected.spread)
+        weight = F.when(score >= threshold, _FLAGGED_WEIGHT).otherwise(1.0)
+        kept, surprise = fading * known.days, level - known.level
+        share = weight / (kept + weight)
+
+        def learn_weekday(old: Column, weekday: Column) -> Column:
+            new = _record(
+                days=fading**7 * old.days + weight, levels=fading**7 * old.levels + weight * level
+            )
+            return F.when(weekday == F.weekday(day.usage_day), new).otherwise(old)
+
+        return _record(
+            days=kept + weight,
+            level=known.level + share * surprise,
+            squares=fading * known.squares + kept * share * surprise**2,
+            weekdays=F.transform(known.weekdays, learn_weekday),
+            scores=F.concat(known.scores, F.array(expected.usual, score)),
+        )
+
+    zero = F.lit(0.0)
+    blank = _record(
+        days=zero,
+        level=zero,
+        squares=zero,
+        weekdays=F.array_repeat(_record(days=zero, levels=zero), 7),
+        scores=F.array().cast("array<double>"),
+    )
+
+    def step(known: Column, day: Column) -> Column:
+        return let(_expectation(known, day), lambda expected: learn(known, day, expected))
+
+    def beside_days(known: Column) -> Column:
+        def scored(day: Column, at: Column) -> Column:
+            usual, score = known.scores[2 * at], known.scores[2 * at + 1]
+            return _record(day=day, at=at, usual=usual, score=score)
+
+        return F.transform(days, scored)
+
+    return F.aggregate(days, blank, step, beside_days)
+
+
+def score_entity_days(facts: DataFrame, memory_days: int = 56, threshold: float = 3.5) -> DataFrame:
+    """One row per entity and day with a fact: its usage, the usual usage and an ``anomaly_score``.
+
+    The score counts standard deviations above the usual level. It is null only on the first day
+    of an entity table. A baseline fades over ``memory_days`` active days, so it outlasts any pause.
+    """
+    day = utc_day("ts").alias("usage_day")
+    days = materialize(
+        distinct_facts(attributed(facts), *_ENTITY, "entity_table", day, "amount")
+        .groupBy(*_ENTITY, "usage_day")
+        .agg(
+            F.coalesce(F.min(F.lower(F.trim("entity_table"))), F.lit("")).alias("entity_table"),
+            F.count("*").alias("fact_count"),
+            exact_total(or_zero("amount")).alias("day_usage"),
+        )
+        .withColumn("level", F.log1p(F.greatest("day_usage", F.lit(0.0))))
+    )
+    informed = days.join(_peers(days), ["usage_day", "entity_table"]).drop("entity_table")
+    # An entity has at most one row per calendar day, so its list stays short.
+    in_order = F.sort_array(F.collect_list(F.struct(*informed.drop(*_ENTITY).columns)))
+    histories = informed.groupBy(*_ENTITY).agg(in_order.alias("days"))
+    scored = F.inline(_scored_days(F.col("days"), memory_days, threshold))
+    return histories.select(*_ENTITY, scored).select(
+        *_ENTITY,
+        "day.usage_day",
+        "day.fact_count",
+        "day.day_usage",
+        F.col("at").cast("bigint").alias("active_days"),
+        F.round(F.expm1("usual"), REPORT_DIGITS).alias("usual_usage"),
+        F.round("score", REPORT_DIGITS).alias("anomaly_score"),
+        F.coalesce(F.col("score") >= threshold, F.lit(False)).alias("is_anomaly"),
     )

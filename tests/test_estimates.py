@@ -186,6 +186,29 @@ def test_planted_runaway_days_are_flagged_and_weekly_habits_are_not(spark):
     assert_same_rows(january, scored.where(F.month("usage_day") == 1).collect())
 
 
+def flagged_days(spark, spending):
+    """The flagged ``(entity, day)`` among ``(entity, day, amount)``, with days counted from 0."""
+    start = datetime(2024, 1, 1)
+    uses = [("s", entity, start + timedelta(days=day), amount) for entity, day, amount in spending]
+    flagged = score_entity_days(facts_of(spark, uses)).where("is_anomaly").collect()
+    return {(row.entity_id, (row.usage_day - start.date()).days) for row in flagged}
+
+
+def test_each_day_of_an_early_runaway_is_flagged_even_without_peers(spark):
+    spending = [(1, day, amount) for day, amount in enumerate([2, 2, *[100_000] * 4, 2])]
+    assert flagged_days(spark, spending) == {(1, day) for day in (2, 3, 4, 5)}
+
+
+def test_new_and_dormant_runaways_are_flagged_and_a_lasting_change_is_learned(spark):
+    peers = [(entity, day, entity) for entity in range(10, 30) for day in range(150)]
+    new = [(1, 40, 100_000), (1, 41, 100_000), (2, 40, 20)]
+    dormant = [*((3, day, 3) for day in range(10)), (3, 140, 300)]
+    grown = [(4, day, 10 if day < 20 else 300) for day in range(150)]
+    flagged = flagged_days(spark, peers + new + dormant + grown)
+    assert {day for day in flagged if day[0] != 4} == {(1, 40), (1, 41), (3, 140)}
+    assert (4, 26) in flagged and (4, 90) not in flagged
+
+
 def test_every_entity_day_gets_a_finite_score_or_none(spark, awkward_dir):
     scored = estimates.usage_anomaly_model(spark, awkward_dir)
     sql = f"""
