@@ -9,6 +9,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -31,8 +32,8 @@ from meterloom.streaming.runner import read_landed
 # The credential is never an argument, since arguments show in process lists and job logs.
 CREDENTIAL_VARIABLE = "METERLOOM_CREDENTIAL"
 
-# The widest cell of a printed table.
-_CELL_WIDTH = 72
+# The widest cell of a printed table, and the rows after which its header is repeated.
+_CELL_WIDTH, _PAGE_ROWS = 72, 1000
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -71,11 +72,22 @@ def _service(args: argparse.Namespace) -> tuple[DataFrame, Transport, str]:
     return runs, transport, credential
 
 
+def _as_cell(value: object) -> str:
+    text = "NULL" if value is None else " ".join(str(value).splitlines())
+    return text if len(text) <= _CELL_WIDTH else text[: _CELL_WIDTH - 3] + "..."
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
-    else:
-        rows.show(args.rows, truncate=_CELL_WIDTH)
+        return
+    shown = rows if args.rows is None else rows.limit(args.rows)
+    # A page at a time, so that any number of rows can be printed.
+    for page in batched(shown.toLocalIterator(), _PAGE_ROWS):
+        lines = [rows.columns, *([_as_cell(value) for value in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        for line in lines:
+            print(" | ".join(map(str.ljust, line, widths)).rstrip())
 
 
 def _ingest(args: argparse.Namespace) -> int:
@@ -156,7 +168,7 @@ def _add_service_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write all rows to this new Parquet folder")
-    parser.add_argument("--rows", type=int, default=500, help="without --output, rows to print")
+    parser.add_argument("--rows", type=int, help="without --output, print only so many rows")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -39,6 +39,14 @@ def test_a_report_with_a_failed_run_exits_with_one(run, capsys):
     assert "transport_error: nothing came back" in capsys.readouterr().out
 
 
+def test_every_row_is_printed_unless_fewer_are_asked_for(run, folder, capsys):
+    runs = [(number, "some-space", NOON, None) for number in range(1200)]
+    write_table(folder / "many" / "scheduled_runs.parquet", "scheduled_runs", runs)
+    for option, rows in (("", 1200), ("--rows 3", 3)):
+        assert run(f"query run_service_periods @many {option}") == 0
+        assert capsys.readouterr().out.count("2024-01-22 → 2024-02-22") == rows
+
+
 def test_a_missing_credential_is_explained(run, monkeypatch, capsys):
     monkeypatch.delenv(cli.CREDENTIAL_VARIABLE)
     assert run("ingest --space a --url https://usage.invalid") == 1
