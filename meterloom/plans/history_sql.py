@@ -158,11 +158,12 @@ FROM followed JOIN workspaces USING (space_id) WHERE poll_days >= 1 AND gap_days
 """
 
 CLOSING_REQUESTS = f"""
-SELECT *, service_period_end_ms - epoch_us(last_collected_at) // 1000 AS unseen_ms,
+SELECT *, service_period_end_ms
+          - coalesce(epoch_us(last_collected_at) // 1000, service_period_start_ms) AS unseen_ms,
        {REQUEST_JSON} AS request_json
 FROM (
     SELECT {SPACE_PERIOD}, {end_ms(_START)} AS service_period_end_ms,
-           max({readable("ingested_at")}) AS last_collected_at
+           max({readable("ingested_at")}) FILTER (entity_index >= 0) AS last_collected_at
     FROM snapshot_history WHERE {_ON_ANCHOR} GROUP BY {SPACE_PERIOD}
 )
 WHERE service_period_end_ms <= 1706184000000 AND unseen_ms > 0

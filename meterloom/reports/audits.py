@@ -69,16 +69,18 @@ def closing_requests(
     """One last request for each space's period that is over but was only collected while it ran.
 
     A run asks for the current period, so whatever is used between a period's last run and its end
-    never reaches the history unless that period is requested once more.
+    never reaches the history unless that period is requested once more. Only a snapshot that lists
+    entities counts as a collection: a fallback row may stem from a run that crossed the edge.
     """
     aligned = history.where(is_period_start(PERIOD_START, request.anchor_day))
-    unseen_ms = F.col(PERIOD_END) - epoch_ms("last_collected_at")
+    unseen_ms = F.col(PERIOD_END) - F.coalesce(epoch_ms("last_collected_at"), PERIOD_START)
+    is_listing = (F.col("entity_index") >= 0).alias("is_listing")
     return (
-        with_run_time(aligned.select(*SNAPSHOT).distinct())
+        with_run_time(aligned.select(*SNAPSHOT, is_listing).distinct())
         .groupBy(*SPACE_PERIOD)
         .agg(
             shift_months_ms(PERIOD_START, 1).alias(PERIOD_END),
-            F.max("run_time").alias("last_collected_at"),
+            F.max(F.when(F.col("is_listing"), F.col("run_time"))).alias("last_collected_at"),
         )
         .where((F.col(PERIOD_END) <= epoch_ms(utc_literal(now))) & (unseen_ms > 0))
         .withColumns({"unseen_ms": unseen_ms, "request_json": request.body()})
