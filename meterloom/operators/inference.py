@@ -72,6 +72,7 @@ def flatten_by_name(df: DataFrame, record: str = "record") -> DataFrame:
 
     Paths whose names are equal but for case share a column under the smallest spelling, so a
     field keeps its column when the service respells it. No single record may hold two of them.
+    Leaves named like the run metadata or another column are dropped.
     """
     columns = (
         leaves_by_shape(df, record)
@@ -81,7 +82,7 @@ def flatten_by_name(df: DataFrame, record: str = "record") -> DataFrame:
             _column_type(),
             F.collect_set("path").alias("paths"),
         )
-        .where(~F.col("key").isin(*METADATA_COLUMNS))
+        .where(~F.col("key").isin(*METADATA_COLUMNS, *map(str.lower, df.drop(record).columns)))
         .drop("key")
     )
     cells = {

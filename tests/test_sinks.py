@@ -159,7 +159,8 @@ def test_one_period_of_an_appended_table_is_read_by_partition(spark, folder, cap
     location = f"{folder}/it's a table"
     sink_table_append(frame(spark, [(JAN, 1), (FEB, 2)], AMOUNTS), first, location=location)
     wider = frame(spark, [(FEB + 1, 3, "x")], f"{AMOUNTS}, note string")
-    sink_table_append(wider, reopened, location=location, widen=True)
+    widen_table(spark, reopened, wider.schema, location=location)
+    sink_table_append(wider, reopened)
 
     february = read_appended(spark, reopened, periods=[202402])
     assert_same_rows(february, [(FEB, 2, None), (FEB + 1, 3, "x")])
