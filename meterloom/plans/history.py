@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom.jobs import current_usage
 from meterloom.jobs import history as upkeep
+from meterloom.jobs.purge import Purge
 from meterloom.models import trend
 from meterloom.operators import snapshots
-from meterloom.operators.flatten import Field, fields_of
+from meterloom.operators.flatten import Field, align_sparse_records, fields_of
 from meterloom.operators.rows import responses_to_rows
 from meterloom.plans import RUN_TIME
 from meterloom.reports import audits, changes, reported
@@ -57,6 +59,31 @@ def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.compaction_report(history, table.read(), RUN_TIME)
 
 
+def closed_space_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store three tables, purge closed spaces, and count each space's rows before and after."""
+    folder, workspaces, counted = work_folder(spark, "purged"), _workspaces(spark, data_dir), []
+    moments = ["rows_before", "rows_after"]
+    for name in ("snapshot_history", "responses", "usage_facts"):
+        given = read_table(spark, data_dir, name)
+        purge = Purge(spark, name, f"{folder}/{name}", f"{folder}/ledger")
+        given.write.parquet(purge.path)
+        # The second purge finds nothing left to remove.
+        purge.run(workspaces)
+        purge.run(workspaces)
+        for moment, rows in zip(moments, (given, spark.read.parquet(purge.path))):
+            spaces = rows.groupBy(F.lit(name).alias("table_name"), "space_id")
+            counted.append(spaces.agg(F.count("*").alias(moment)))
+    return (
+        align_sparse_records(*counted)
+        .fillna(0, moments)
+        .groupBy("table_name", "space_id")
+        .agg(*(F.sum(moment).alias(moment) for moment in moments))
+        .join(workspaces.select("space_id", F.lit(False).alias("closed")), "space_id", "left")
+        .fillna(True, "closed")
+        .select("table_name", "space_id", "closed", *moments)
+    )
+
+
 def fallback_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the history from the replies kept in fallback rows, and give the recovered rows."""
     return upkeep.recover_fallbacks(_history(spark, data_dir), work_folder(spark, "recovered"))

@@ -302,3 +302,13 @@ FROM (
 )
 GROUP BY {SPACE_PERIOD}, id HAVING count(DISTINCT run_time::DATE) >= 3
 """
+
+CLOSED_SPACE_PURGE = """
+SELECT table_name, space_id, workspaces.space_id IS NULL AS closed,
+       rows_before, CASE WHEN closed THEN 0 ELSE rows_before END AS rows_after
+FROM (
+    SELECT 'snapshot_history', space_id, count(*) FROM snapshot_history GROUP BY space_id
+    UNION ALL SELECT 'responses', space_id, count(*) FROM responses GROUP BY space_id
+    UNION ALL SELECT 'usage_facts', space_id, count(*) FROM usage_facts GROUP BY space_id
+) sizes(table_name, space_id, rows_before) LEFT JOIN workspaces USING (space_id)
+"""
