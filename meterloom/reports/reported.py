@@ -9,7 +9,6 @@ from meterloom.functions.numbers import REPORT_DIGITS, or_zero
 from meterloom.functions.periods import date_of_epoch_ms, is_period_start
 from meterloom.functions.times import utc_day
 from meterloom.operators.ranking import top_k
-from meterloom.operators.scans import GroupScan, overall
 from meterloom.operators.snapshots import (
     identified_rows,
     newest_entries,
@@ -18,6 +17,7 @@ from meterloom.operators.snapshots import (
 )
 from meterloom.operators.usage import LIST_LIMIT
 from meterloom.schemas import PERIOD_START, SNAPSHOT, SPACE_PERIOD
+from meterloom.storage import materialize
 
 UNASSIGNED = "unassigned"
 
@@ -70,13 +70,13 @@ def _team(author_team: str) -> Column:
 
 def team_chargeback(history: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each team's usage and share in its space's newest snapshot of every period."""
-    teams = (
+    teams = materialize(
         newest_entries(history, "author_team", "usage_amount")
         .groupBy(*SNAPSHOT, _team("author_team").alias("team"))
         .agg(F.count("*").alias("entity_count"), F.sum(or_zero("usage_amount")).alias("used"))
     )
-    scan = GroupScan.sized_on(history, SNAPSHOT)
-    shared = scan.apply(teams, ["team"], used_by_all=overall(F.sum, "used"))
+    wholes = teams.groupBy(*SNAPSHOT).agg(F.sum("used").alias("used_by_all"))
+    shared = teams.join(wholes, list(SNAPSHOT))
     total, whole = F.round("used", REPORT_DIGITS), F.round("used_by_all", REPORT_DIGITS)
     return _with_space_name(shared, workspaces).select(
         "space_id",

@@ -27,7 +27,11 @@ _OUTPUT_SCHEMA = """
 """
 
 
-def _advance(
+def no_alerts() -> Column:
+    return F.lit(None).cast(f"map<int, {_ALERT}>").alias("alerts")
+
+
+def advance_balances(
     rows: DataFrame, limits: DataFrame, thresholds: Sequence[int], batch_id: int
 ) -> DataFrame:
     """Fold stored balances and new facts into one balance per space and period.
@@ -79,10 +83,10 @@ def raise_credit_alerts(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         is_retry = balances.has_applied(batch_id)
-        with cached(batch.withColumn("alerts", F.lit(None).cast(f"map<int, {_ALERT}>"))) as uses:
+        with cached(batch.select("*", no_alerts())) as uses:
             stored = balances.read_touched(uses, SPACE_PERIOD, periods_of(uses))
             rows = stored.unionByName(uses, allowMissingColumns=True)
-            advanced = _advance(rows, limits, thresholds, batch_id)
+            advanced = advance_balances(rows, limits, thresholds, batch_id)
             balances.upsert(advanced, SPACE_PERIOD, batch_id)
         raised = _raised_in(balances.written_in(batch_id)[1], batch_id)
         if is_retry and Folder(balances.spark, alerts_path).has_data():
