@@ -6,30 +6,26 @@ tokenizes and packs its own rows, a bounded pool at a time, so no text or token
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from itertools import batched, count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
-from tokenizers import Tokenizer
 
 from meterloom.functions.columns import as_column
-from meterloom.llm.tasks import as_bytes, list_array, map_batches, split_words, text_chunks
+from meterloom.llm.encoding import ID_BYTES, Encoder, WordEncoder
+from meterloom.llm.tasks import map_batches, text_chunks
 
 _PIECE_SCHEMA = (
     "example long, start long, length long, loss_tokens long, doc_tokens long, ids binary, "
     "sequence_id long, offset long"
 )
-_ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 750_000
-_ENCODED_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -74,27 +70,6 @@ def _cuts(total: int, prompt: int, tokens: int, loss_tokens: int) -> Iterator[tu
         start = end
 
 
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> list[bytes]:
-    return [
-        np.array(encoding.ids, _ID).tobytes()
-        for some in batched(texts, _ENCODED_AT_ONCE)
-        for encoding in tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-    ]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict) -> list[bytes]:
-    distinct, codes, lengths = split_words(texts)
-    words = as_bytes(distinct)
-    ids = list(map(known.get, words))
-    new = [place for place, found in enumerate(ids) if found is None]
-    for place, found in zip(new, _encode(tokenizer, (words[place].decode() for place in new))):
-        ids[place] = found
-        if len(known) < _REMEMBERED_WORDS and len(words[place]) <= 64:
-            known[words[place]] = found
-    in_order = pa.array(ids, pa.binary()).take(codes)
-    return pc.binary_join(list_array(in_order, lengths), b"").to_pylist()
-
-
 def pack_examples(
     examples: DataFrame,
     tokenizer_file: str,
@@ -114,7 +89,7 @@ def pack_examples(
     the example's ``doc_tokens``, its ``ids`` as little-endian 32-bit integers, and its
     ``sequence_id`` and gapless ``offset``.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it; each distinct
+    Set ``by_word`` if the tokenizer drops white space and splits off punctuation; each distinct
     word is then encoded only once. Every ``pool_size`` pieces are packed together. The result
     follows the input's partitions and row order, so a stored table packs alike on every retry.
 
@@ -122,30 +97,21 @@ def pack_examples(
     a null id are examples of their own. Other columns are ignored, and no rows give no pieces.
     """
     context = examples.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    # A worker loads a broadcast once, so its tasks share the words that it has encoded.
-    known_words = context.broadcast({})
+    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
     capacity = np.array(astuple(limits))
     most_tokens, most_loss = limits.tokens, limits.loss_tokens
-    ending, width = np.array([end_id], _ID).tobytes(), _ID.itemsize
+    ending = end_id.to_bytes(ID_BYTES, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch], numbers: Iterator[int]) -> Iterator[tuple]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: pa.Array) -> list[bytes]:
-            if by_word:
-                return _encode_by_word(tokenizer, texts, known_words.value)
-            return _encode(tokenizer, texts.to_pylist())
-
+        encode = None
         for chunk, texts in text_chunks(batches):
+            encode = encode or (WordEncoder if by_word else Encoder)(definition.value).encode
             prompts = encode(chunk["prompt"].fill_null(""))
             for key, prompt, text in zip(chunk["id"].to_pylist(), prompts, encode(texts)):
                 ids, number = prompt + text + ending, next(numbers)
-                total, asked = len(ids) // width, len(prompt) // width
+                total, asked = len(ids) // ID_BYTES, len(prompt) // ID_BYTES
                 for start, length, loss in _cuts(total, asked, most_tokens, most_loss):
-                    part = ids[start * width : (start + length) * width]
+                    part = ids[start * ID_BYTES : (start + length) * ID_BYTES]
                     yield key, number, start, length, loss, total, part
 
     def pack(batches: Iterator[pa.RecordBatch]):
