@@ -16,11 +16,12 @@ Hashes only decide where suffixes meet; what counts as repeated is decided on th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -149,10 +150,25 @@ def repeats_in_shard(texts: list[bytes], copies: np.ndarray, window: int) -> Col
     return found, firsts - offsets, stops - offsets + window - 1
 
 
+def _maximal_runs(spans: Column) -> Column:
+    """Merge the spans that touch or overlap. Both their starts and their ends ascend."""
+
+    def opens(span: Column, n: Column) -> Column:
+        return F.coalesce(span.start > F.get(spans, n - 1).end, F.lit(True))
+
+    def closes(span: Column, n: Column) -> Column:
+        return F.coalesce(span.end < F.get(spans, n + 1).start, F.lit(True))
+
+    def run(first: Column, last: Column) -> Column:
+        return F.struct(first.start.alias("start"), last.end.alias("end"))
+
+    return F.zip_with(F.filter(spans, opens), F.filter(spans, closes), run)
+
+
 def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: list[int], shard_bytes: int
 ) -> DataFrame:
-    """The key, ``start`` and ``end`` of stretches, maybe overlapping, of repeated windows."""
+    """The key of each text that has repeated windows, and the ``spans`` that those cover."""
     segments = _store(_shared_segments(texts, window, anchor_sizes[0]))
     as_texts = segments.select(
         F.col("anchor").alias("id_hash"), F.col("digest").alias("content_hash"), "copies", "text"
@@ -179,25 +195,24 @@ def _repeated_spans(
     spans = map_groups(shards.groupBy("shard"), search_shard, schema)
     if crowds:
         crowd = _store(by_crowding("semi").drop("size"))
-        spans = spans.union(_repeated_spans(crowd, window, anchor_sizes[1:], shard_bytes))
+        finer = _repeated_spans(crowd, window, anchor_sizes[1:], shard_bytes)
+        spans = spans.union(finer.select(*ROW_KEY, F.inline("spans")))
 
     within = spans.toDF("anchor", "digest", "first", "last")
     places = segments.select(*ROW_KEY, "start", "anchor", "digest")
     start = F.col("start")
-    return lookup(places, within, ["anchor", "digest"], ROW_KEY, "inner").select(
-        *ROW_KEY, (start + F.col("first")).alias("start"), (start + F.col("last")).alias("end")
+    span = F.struct((start + F.col("first")).alias("start"), (start + F.col("last")).alias("end"))
+    return (
+        lookup(places, within, ["anchor", "digest"], ROW_KEY, "inner")
+        .groupBy(*ROW_KEY)
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        .withColumn("spans", _maximal_runs(F.col("spans")))
     )
 
 
-def _cut_out(text: bytes, spans: list[dict]) -> tuple[list[dict], bytes]:
-    """Sorted spans merged into maximal runs, and the bytes outside them."""
-    runs, kept, reached = [], [], 0
-    for span in spans:
-        if not runs or span["start"] > reached:
-            kept.append(text[reached : span["start"]])
-            runs.append(span)
-        reached = runs[-1]["end"] = max(reached, span["end"])
-    return runs, b"".join([*kept, text[reached:]])
+def _cut_out(text: bytes, spans: list[dict]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+    return b"".join(text[start:end] for start, end in batched(edges, 2))
 
 
 def remove_repeats(
@@ -225,17 +240,12 @@ def remove_repeats(
     )
     texts = rows.drop("id").withColumn("copies", F.lit(1).cast("long"))
     anchor_sizes = sorted({max(1, window // 6), window - window // 8, window})
-    spans = _store(
-        _repeated_spans(texts, window, anchor_sizes, shard_bytes)
-        .groupBy(*ROW_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    spans = _store(_repeated_spans(texts, window, anchor_sizes, shard_bytes))
 
     def cut_out(batches: Iterator[pa.RecordBatch]):
         for chunk, values in text_chunks(batches):
-            wholes, found = as_bytes(values), chunk["spans"].to_pylist()
-            runs, kept = zip(*(_cut_out(text, some or []) for text, some in zip(wholes, found)))
-            yield chunk["id"], list(map(len, wholes)), runs, kept
+            wholes, runs = as_bytes(values), [found or [] for found in chunk["spans"].to_pylist()]
+            yield chunk["id"], list(map(len, wholes)), runs, list(map(_cut_out, wholes, runs))
 
     columns = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     key = StructField(id_col, rows.schema["id"].dataType)
