@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterloom.functions.columns import as_column
 from meterloom.operators.ranking import top_k
@@ -15,6 +16,14 @@ from meterloom.storage import Folder
 # A period with more folders than this has its newer ones merged before the next write.
 MAX_FOLDERS = 16
 
+_SLOTS = 1024
+_BOOKKEEPING = ("_batch", "_removed", "_slot")
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    """Files are sorted by this hash of the first key, so a read of few keys skips most pages."""
+    return F.pmod(F.xxhash64(keys[0]), F.lit(_SLOTS))
+
 
 def _newest(logged: DataFrame) -> DataFrame:
     """The last entry of each key. Within a batch, a new row follows the removal of the old."""
@@ -34,24 +43,26 @@ class ChangeLog(PeriodFolders):
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given periods, or of all. Later writes do not change them."""
-        return _live(self._rows(self._current(), periods)).drop("_batch", "_removed")
+        return _live(self._rows(self._current(), periods)).drop(*_BOOKKEEPING)
 
     def read_touched(
         self, changes: DataFrame, keys: Sequence[str], periods: Collection[int]
     ) -> DataFrame:
-        """The current rows of some periods that share the ``keys`` of any of the ``changes``."""
+        """The current rows of some periods whose leading ``keys`` occur among the ``changes``."""
         version = self._current()
         if version.schema is None:
             return changes.limit(0)
-        logged = self._rows(version, periods)
+        slots = changes.agg(F.collect_set(_slot(keys))).first()[0]
+        logged = self._rows(version, periods).where(F.col("_slot").isin(slots))
         touched = logged.join(changes.select(*keys).distinct(), list(keys), "semi")
-        return _live(touched.select(*logged.columns)).drop("_batch", "_removed")
+        return _live(touched.select(*logged.columns)).drop(*_BOOKKEEPING)
 
-    def written_in(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def last_changes(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the last batch removed, and those that it added."""
-        logged = self._rows(self._current(), None).where(F.col("_batch") == batch_id)
+        version = self._current()
+        logged = self._scan(version.latest_folders, StructType.fromJson(version.schema))
         sides = logged.where("_removed"), logged.where("NOT _removed")
-        return tuple(side.drop("_batch", "_removed") for side in sides)
+        return tuple(side.drop(*_BOOKKEEPING) for side in sides)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
         """Let each row replace the stored one with its key."""
@@ -71,13 +82,12 @@ class ChangeLog(PeriodFolders):
         old = self._current()
         if old.has_applied(batch_id):
             return
-        entries = entries.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        batch = F.lit(batch_id).cast("bigint")
+        entries = entries.withColumns({"_batch": batch, "_slot": _slot(keys)})
         marked = (as_column(c).alias(c, metadata={"key": c in keys}) for c in entries.columns)
         entries = entries.select(*marked)
-        folders = {period: self._compacted(held, entries) for period, held in old.folders.items()}
-        for period, written in self._write(entries).items():
-            folders[period] = folders.get(period, []) + written
-        self._commit(old, entries.schema, folders, batch_id)
+        kept = {period: self._compacted(held, entries) for period, held in old.folders.items()}
+        self._commit(old, entries.schema, kept, self._write(entries, "_slot"), batch_id)
 
     def _compacted(self, folders: list[str], like: DataFrame) -> list[str]:
         """A folder is rewritten only once those after it have grown to half its size."""
@@ -87,5 +97,5 @@ class ChangeLog(PeriodFolders):
         outgrown = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
         first = next(outgrown, len(folders) - 2)
         logged = self._scan(folders[first:], like.schema)
-        merged = self._write(_newest(logged) if first else _live(logged))
+        merged = self._write(_newest(logged) if first else _live(logged), "_slot")
         return sum(merged.values(), folders[:first])

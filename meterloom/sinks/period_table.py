@@ -30,6 +30,7 @@ class _Version:
     folders: _Folders = field(default_factory=dict)
     # The applied loads as [first, last] ranges, so that a stream's batches take no growing space.
     loads: list[list[int]] = field(default_factory=list)
+    latest_folders: list[str] = field(default_factory=list)
 
     def has_applied(self, load: int | None) -> bool:
         return load is not None and any(first <= load <= last for first, last in self.loads)
@@ -78,15 +79,20 @@ class PeriodFolders:
         wanted = [key for key in version.folders if periods is None or int(key) in periods]
         return self._scan([folder for key in wanted for folder in version.folders[key]], schema)
 
-    def _write(self, rows: DataFrame) -> _Folders:
+    def _write(self, rows: DataFrame, *order: str) -> _Folders:
         batch = f"data/{uuid4().hex}"
         keyed = rows.select("*", period_key().alias(PERIOD_FOLDER))
+        keyed = keyed.sortWithinPartitions(PERIOD_FOLDER, *order)
         keyed.write.partitionBy(PERIOD_FOLDER).parquet(f"{self.path}/{batch}")
         names = Folder(self.spark, f"{self.path}/{batch}").names()
         return {name.partition("=")[2]: [f"{batch}/{name}"] for name in names}
 
-    def _commit(self, old: _Version, schema: StructType, held: _Folders, load: int | None) -> None:
-        new = _Version(old.number + 1, schema.jsonValue(), held, old.loads_with(load))
+    def _commit(
+        self, old: _Version, schema: StructType, kept: _Folders, added: _Folders, load: int | None
+    ) -> None:
+        held = {key: kept.get(key, []) + added.get(key, []) for key in kept | added}
+        latest = sum(added.values(), [])
+        new = _Version(old.number + 1, schema.jsonValue(), held, old.loads_with(load), latest)
         self._versions.create(_version_file(new.number), json.dumps(asdict(new)))
 
     def periods(self) -> list[int]:
@@ -123,12 +129,12 @@ class PeriodTable(PeriodFolders):
         old = self._current()
         if old.has_applied(load):
             return
-        folders = self._write(rows)
+        kept, added = {}, self._write(rows)
         if periods is not None:
-            if stray := set(map(int, folders)) - set(periods):
+            if stray := set(map(int, added)) - set(periods):
                 raise ValueError(f"The rows also cover the periods {sorted(stray)}.")
-            folders |= {key: kept for key, kept in old.folders.items() if int(key) not in periods}
-        self._commit(old, rows.schema, folders, load)
+            kept = {key: held for key, held in old.folders.items() if int(key) not in periods}
+        self._commit(old, rows.schema, kept, added, load)
 
     def merge(
         self,

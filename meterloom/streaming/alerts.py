@@ -88,7 +88,7 @@ def raise_credit_alerts(
             rows = stored.unionByName(uses, allowMissingColumns=True)
             advanced = advance_balances(rows, limits, thresholds, batch_id)
             balances.upsert(advanced, SPACE_PERIOD, batch_id)
-        raised = _raised_in(balances.written_in(batch_id)[1], batch_id)
+        raised = _raised_in(balances.last_changes()[1], batch_id)
         if is_retry and Folder(balances.spark, alerts_path).has_data():
             raised = raised.subtract(read_credit_alerts(balances.spark, alerts_path))
         raised.write.mode("append").parquet(alerts_path)

@@ -90,7 +90,7 @@ def detect_bursts(
             stored = stretches.read_touched(new, _ENTITY, within_reach(new))
             joined = join_stretches(stored.unionByName(new), gap_minutes)
             stretches.revise(stored, joined, _STRETCH, batch_id)
-        bursts.revise(*map(as_bursts, stretches.written_in(batch_id)), _STRETCH, batch_id)
+        bursts.revise(*map(as_bursts, stretches.last_changes()), _STRETCH, batch_id)
 
     uses = first_deliveries(attributed(facts), *_ENTITY, "ts", "amount")
     return for_each_batch(uses, store, checkpoint, interval)

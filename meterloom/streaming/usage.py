@@ -43,7 +43,7 @@ def maintain_top_entities(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         totals.upsert(batch, keys, batch_id)
-        _, changed = totals.written_in(batch_id)
+        _, changed = totals.last_changes()
         touched = (changed, SPACE_PERIOD, periods_of(changed))
         rivals = totals.read_touched(*touched)
         ranked = top_entities(rivals, request.limit, request.direction, SPACE_PERIOD)
