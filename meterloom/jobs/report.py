@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
-from meterloom.functions.envelopes import extract_records
 from meterloom.functions.periods import period_dates
 from meterloom.operators.flatten import RecordSchema, flatten_nested
 from meterloom.operators.ranking import top_k
 from meterloom.operators.records import fallback_raw_row
 from meterloom.schemas import ENTITY_SCHEMA, PERIOD_END, PERIOD_START, RAW_COLUMN
-from meterloom.sources.replies import HTTP_ERROR, fetch, is_accepted, with_outcome
+from meterloom.sources.replies import HTTP_ERROR, fetch, is_accepted, with_outcome_and_records
 from meterloom.sources.requests import ListRequest, requesting_runs
 from meterloom.sources.transports import Transport
 
@@ -38,12 +37,12 @@ def usage_report(
     if explain_failures:
         cause = F.coalesce("error_text", "body", F.lit("nothing came back"))
         failure = F.concat(failure, F.lit(": "), cause)
-    replies = with_outcome(fetch(newest, transport, credential, request)).select(
+    replies = with_outcome_and_records(fetch(newest, transport, credential, request)).select(
         "space_id",
         period_dates(PERIOD_START, PERIOD_END)["period_label"].alias("period_label"),
         failure.alias("failure"),
         "body",
-        F.when(is_accepted(), extract_records("body")).alias("records"),
+        "records",
     )
     rows = flatten_nested(fallback_raw_row(replies).drop(RAW_COLUMN), "record", schema)
     return rows.select(*map(as_column, rows.drop("failure").columns), "failure")
