@@ -6,7 +6,6 @@ from hashlib import sha256
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
-import pytest
 
 from meterloom.llm.queries import secret_spans
 from meterloom.llm.secret_network import train_network
