@@ -5,6 +5,14 @@ from __future__ import annotations
 import numpy as np
 
 
+def _sort_order(keys: np.ndarray) -> np.ndarray:
+    """Sorting values is faster than sorting positions, so they ride in the keys if they fit."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        return np.argsort(keys)
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order. ``symbols`` are positive 64-bit integers."""
     size = len(symbols)
@@ -19,11 +27,15 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # no suffix of the names runs on into the second kind.
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
     triples = pairs[sample] * base + text[sample + 2]
-    order = np.argsort(triples)
+    order = _sort_order(triples)
     names = np.empty_like(order)
     names[order] = np.cumsum(np.diff(triples[order], prepend=-1) != 0)
     if names[order[-1]] < len(sample):
-        order = suffix_array(names)
+        # A unique name ends every comparison, so the recursion needs one only after a shared name.
+        is_needed = np.bincount(names)[names] > 1
+        is_needed[1:] |= is_needed[:-1]
+        needed = np.flatnonzero(is_needed)
+        order[is_needed[order]] = needed[suffix_array(names[needed])]
     sample = sample[order]
     sample = sample[sample < size]
     ranks = np.zeros(size + 2, np.int64)
@@ -32,7 +44,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # One or two steps on, any two suffixes both reach the sample, whose ranks then decide.
     after_one = text[:size] * (size + 1) + ranks[1:-1]
     after_two = pairs[:size] * (size + 1) + ranks[2:]
-    rest = 3 * np.argsort(after_one[::3])
+    rest = 3 * _sort_order(after_one[::3])
     is_first_kind = sample % 3 == 1
     smaller = np.searchsorted(after_one[sample[is_first_kind]], after_one[rest])
     smaller += np.searchsorted(after_two[sample[~is_first_kind]], after_two[rest])
