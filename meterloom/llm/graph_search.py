@@ -47,26 +47,35 @@ def beam_search(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Walk greedily towards all queries at once: each one's nearest nodes, and those it visited."""
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, _NO_NODE] = True
-    beams = np.full((len(queries), width), _EMPTY_ENTRY)
-    walking, trail = np.arange(len(queries)), []
+    # Each query has a mark for every node, after one for "no node".
+    stride = len(points) + 1
+    unseen = np.ones(len(queries) * stride, bool)
+    unseen[::stride] = False
     offered = np.tile(np.arange(min(_ENTRY_POINTS, len(points))), (len(queries), 1))
+    beams = np.full((len(queries), width), _EMPTY_ENTRY)
+    walking, trail, found = np.arange(len(queries)), [], np.empty_like(beams)
     while len(walking):
-        gaps = _distances(points.take(offered, axis=0) @ queries[walking, :, None])[..., 0]
-        entries = gaps.view(np.int32).astype(np.int64) << 32 | offered << 1
-        entries[seen[walking[:, None], offered]] = _EMPTY_ENTRY
-        seen[walking[:, None], offered] = True
-        beams[walking] = np.sort(np.hstack([beams[walking], entries]))[:, :width]
-
-        places = (beams[walking] & 1).argmin(axis=1)
-        has_next = beams[walking, places] & 1 == 0
-        walking, places = walking[has_next], places[has_next]
-        beams[walking, places] |= 1
+        marks = offered + (walking * stride + 1)[:, None]
+        new = np.flatnonzero(unseen.take(marks))
+        unseen[marks.take(new)] = False
+        nodes, askers = offered.take(new), walking.take(new // offered.shape[1])
+        gaps = _distances(np.vecdot(points.take(nodes, axis=0), queries.take(askers, axis=0)))
+        entries = np.full(offered.shape, _EMPTY_ENTRY)
+        entries.put(new, gaps.view(np.int32).astype(np.int64) << 32 | nodes << 1)
+        beams = np.hstack([beams, entries])
+        beams.sort()
+        beams = beams[:, :width]
+
+        rows, places = np.arange(len(walking)), (beams & 1).argmin(axis=1)
+        nearest = beams[rows, places]
+        beams[rows, places] |= 1
+        if (done := nearest & 1 == 1).any():
+            found[walking[done]] = beams[done]
+            walking, beams, nearest = walking[~done], beams[~done], nearest[~done]
         trail.append(np.full(len(queries), _NO_NODE))
-        trail[-1][walking] = _nodes_of(beams[walking, places])
-        offered = edges[trail[-1][walking]]
-    return _nodes_of(beams), np.column_stack(trail)
+        trail[-1][walking] = _nodes_of(nearest)
+        offered = edges.take(_nodes_of(nearest), axis=0)
+    return _nodes_of(found), np.column_stack(trail)
 
 
 def nearest_nodes(
@@ -105,10 +114,10 @@ def robust_prune(
 
     chosen = np.full((len(nodes), degree), _NO_NODE)
     for place in range(degree):
-        # No distance on the sphere exceeds 2, so adding 4 puts covered candidates last.
-        cost = np.where(alpha * detour <= reach, np.inf, reach + np.float32(4) * (detour <= reach))
+        # No distance on the sphere exceeds 2, so each 4 added is a lower class of candidate.
+        cost = reach + np.float32(4) * (detour <= reach) + np.float32(4) * (alpha * detour <= reach)
         best = cost.argmin(axis=1)
-        chosen[:, place] = np.where(cost[rows, best] < np.inf, candidates[rows, best], _NO_NODE)
+        chosen[:, place] = np.where(cost[rows, best] < 8, candidates[rows, best], _NO_NODE)
         detour = np.minimum(detour, _distances(products[rows, best]))
         reach[rows, best] = np.inf
     return chosen
