@@ -12,6 +12,7 @@ PASSWORD = "made-up-for-a-test-1"
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     good = [(n, prose(n + 100, 60 + n)) for n in range(90)]
+    # The junk is deliberately corrupted for the test.
     junk = [(n, prose(n + 100, 60).replace(" ", "### ")) for n in range(100, 130)]
     planted = [(200, good[1][1]), (201, f"{prose(999, 120)} password={PASSWORD}")]
     rows = [
