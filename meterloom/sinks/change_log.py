@@ -53,7 +53,8 @@ class ChangeLog(PeriodFolders):
         if version.schema is None:
             return changes.limit(0)
         slots = changes.agg(F.collect_set(_slot(keys))).first()[0]
-        logged = self._rows(version, periods).where(F.col("_slot").isin(slots))
+        listed = ", ".join(map(str, slots)) or "NULL"
+        logged = self._rows(version, periods).where(f"_slot IN ({listed})")
         touched = logged.join(changes.select(*keys).distinct(), list(keys), "semi")
         return _live(touched.select(*logged.columns)).drop(*_BOOKKEEPING)
 

@@ -1,6 +1,6 @@
 """A Parquet table whose billing periods are replaced all at once or not at all.
 
-New rows go to a new folder, and only then does a small version file name the current folder of
+New rows go to a new folder, and only then does a small version file name the current folders of
 every period. A reader, or a job that stopped half way, therefore sees the old table or the new one,
 and periods that a change does not touch are neither read nor rewritten. One writer at a time.
 """
