@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,15 @@ from meterloom.llm.vectors import QUERY_BLOCK, as_matrix, deal, finite_vectors,
 
 # Two vectors whose squared lengths stay below this have an inner product that fits 64 bits.
 _LARGEST_SQUARE = 9.2e18
-_QUERIES_AT_ONCE = 256
+_FIRST_QUERIES, _QUERIES_AT_ONCE = 16, 256
+
+
+def _stretches(count: int, k: int) -> Iterator[slice]:
+    """The parts of a list, short at both ends, where the values and so the bounds move fastest."""
+    start, stop = 0, k
+    while start < count:
+        yield slice(start, stop)
+        start, stop = stop, min(4 * stop, count - (count - stop) // 4)
 
 
 class SortedLists:
@@ -37,22 +47,25 @@ class SortedLists:
         seen = np.zeros(lowest.shape, bool)
 
         winners = np.empty((len(queries), k), int)
-        depths = np.empty(len(queries), int)
-        unsettled, depth = np.arange(len(queries)), 0
-        while len(unsettled):
-            stretch = slice(depth, count - (count - depth) // 4)
+        depths = np.zeros(len(queries), int)
+        for stretch in _stretches(count, k):
             np.put_along_axis(lowest, self.rows[stretch], self.values[stretch], axis=0)
             np.put_along_axis(seen, self.rows[stretch], True, axis=0)
-            depth = stretch.stop
-            highest = np.where(seen, lowest, self.values[depth - 1])
-
-            lower = weights[unsettled] @ lowest.T + tie_breaks
-            upper = weights[unsettled] @ highest.T + tie_breaks
-            contenders = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
-            settled = contenders.sum(axis=1) == k
-            winners[unsettled[settled]] = np.nonzero(contenders[settled])[1].reshape(-1, k)
-            depths[unsettled[settled]] = depth
-            unsettled = unsettled[~settled]
+            highest = np.where(seen, lowest, self.values[stretch.stop - 1])
+
+            waiting = np.flatnonzero(depths == 0)
+            for group in np.split(waiting, range(_FIRST_QUERIES, len(waiting), _QUERIES_AT_ONCE)):
+                lower = weights[group] @ lowest.T + tie_breaks
+                upper = weights[group] @ highest.T + tie_breaks
+                contenders = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
+                settled = contenders.sum(axis=1) == k
+                winners[group[settled]] = np.nonzero(contenders[settled])[1].reshape(-1, k)
+                depths[group[settled]] = stretch.stop
+                # While most bounds are still open, reading on is cheaper than testing the rest.
+                if settled.mean() < 0.5:
+                    break
+            if depths.all():
+                break
         return winners, depths
 
 
@@ -68,15 +81,10 @@ def _search_shard(rows: pa.Table, asked: pa.Table, k: int) -> Columns:
     queries = as_matrix(asked["vector"], vectors.shape[1])
     k, number = min(k, len(vectors)), _exact_type(vectors, queries)
 
-    lists = SortedLists(vectors.astype(number))
-    groups = np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE))
-    winners = [lists.top(group.astype(number), k)[0] for group in groups]
-    scores = [np.einsum("qd,qkd->qk", group, vectors[best]) for group, best in zip(groups, winners)]
-    return (
-        np.repeat(asked["id"].to_numpy(), k),
-        rows["id"].to_numpy()[np.vstack(winners).ravel()],
-        np.vstack(scores).ravel(),
-    )
+    winners, _ = SortedLists(vectors.astype(number)).top(queries.astype(number), k)
+    scores = np.column_stack([(queries * vectors[best]).sum(axis=1) for best in winners.T])
+    found = rows["id"].to_numpy()[winners]
+    return np.repeat(asked["id"].to_numpy(), k), found.ravel(), scores.ravel()
 
 
 def _quantized(df: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:

@@ -63,7 +63,17 @@ def test_bounds_alone_find_the_winners_among_many_ties(values, k):
 def test_reading_stops_once_no_outsider_can_qualify():
     vectors = np.arange(1000)[:, None] * np.ones((1, 4))
     winners, depths = SortedLists(vectors).top(np.ones((1, 4)), 2)
-    assert winners.tolist() == [[998, 999]] and depths[0] < 1000
+    assert winners.tolist() == [[998, 999]] and depths[0] <= 8
+
+
+def test_lists_with_heavy_tails_are_left_mostly_unread():
+    random = np.random.default_rng(0)
+    vectors = np.floor(10 * random.pareto(1.0, size=(4096, 3)))
+    queries = random.integers(1, 10, size=(600, 3)).astype(float)
+    winners, depths = SortedLists(vectors).top(queries, 5)
+    expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]
+    assert np.array_equal(winners, np.sort(expected))
+    assert np.median(depths) < 0.1 * len(vectors)
 
 
 def test_exact_neighbours_of_the_sample_match_sql(spark, sample_dir):
