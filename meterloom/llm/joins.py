@@ -12,6 +12,8 @@ from meterloom.functions.columns import as_column
 # Ids may be null or repeated, so a row is named by a hash of its id and a hash of its content.
 ROW_KEY = ["id_hash", "content_hash"]
 BROADCAST_BYTES = 16 << 20
+# Up to this many repeats of one row may meet in a task.
+REPEATS_PER_TASK = 1000
 
 
 def content_hash(*names: str) -> Column:
@@ -38,6 +40,26 @@ def fetch_rows(picks: DataFrame, source: DataFrame, id_col: str) -> DataFrame:
     return picks.join(keyed.dropDuplicates(ROW_KEY), ROW_KEY)
 
 
+def _lanes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every row the answer with its ``ROW_KEY``, or nulls, however often the row is repeated.
+
+    Equal rows have no column to spread them by. The most repeated ones keep the spread that they
+    came with, and their answers go to every lane. As many rows are treated so as there are lanes,
+    so no other row can hold more than one lane's share.
+    """
+    lanes, key = _lanes(rows), F.xxhash64(*ROW_KEY)
+    repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > REPEATS_PER_TASK)
+    is_crowded = key.isin([row.key for row in repeated.orderBy(F.desc("count")).take(lanes)])
+    own_lane = F.when(is_crowded, F.spark_partition_id() % lanes).otherwise(0)
+    each_lane = F.explode(F.sequence(F.lit(0), F.when(is_crowded, lanes - 1).otherwise(0)))
+    laned, copied = rows.withColumn("_lane", own_lane), answers.withColumn("_lane", each_lane)
+    return laned.join(copied, [*ROW_KEY, "_lane"], "left").drop("_lane")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -53,7 +75,6 @@ def lookup(
     """
     if table_bytes is not None and table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(lanes)))
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), F.lit(_lanes(rows))))
     answers = laned.select(*keys, "_lane").distinct().join(table, list(keys))
     return laned.join(answers, [*keys, "_lane"], how).drop("_lane")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from meterloom.functions.columns import as_column
-from meterloom.llm.joins import ROW_KEY, lookup, row_key
+from meterloom.llm.joins import ROW_KEY, join_answers, lookup, row_key
 from meterloom.llm.suffix_array import equal_prefixes, suffix_array
 from meterloom.llm.tasks import Columns, as_bytes, map_batches, map_groups, text_chunks
 from meterloom.storage import materialize
@@ -249,5 +249,5 @@ def remove_repeats(
 
     columns = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     key = StructField(id_col, rows.schema["id"].dataType)
-    marked = rows.join(spans, ROW_KEY, "left").drop(*ROW_KEY)
+    marked = join_answers(rows, spans).drop(*ROW_KEY)
     return map_batches(marked, cut_out, StructType([key, *StructType.fromDDL(columns)]))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
-from meterloom.llm.joins import ROW_KEY, lookup, row_key
+from meterloom.llm.joins import ROW_KEY, join_answers, lookup, row_key
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A rule's digest, hash prefix, verdict and row header, beside its text.
@@ -108,7 +108,7 @@ def judge_urls(
         .groupBy(*ROW_KEY)
         .agg(F.max(precedence).alias("best"))
     )
-    return urls.join(decided, ROW_KEY, "left").select(
+    return join_answers(urls, decided).select(
         F.col("id").alias(id_col),
         "host",
         "path",
