@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterloom.llm.mixing import mixed_rows
 from meterloom.llm.quality import score_quality
 from meterloom.llm.queries import QUALITY_THRESHOLD, quality_model, standard_mix, standard_pieces
-from meterloom.llm.secret_scan import find_secrets, fit_secret_model, label_findings, redacted
+from meterloom.llm.secret_scan import fit_secret_model, label_findings, redact
 from meterloom.llm.simhash import drop_near_duplicates
 from meterloom.storage import materialize, spread
 
@@ -35,9 +35,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker and recount those texts. All other rows pass unchanged."""
     docs = spread(docs.select(*COLUMNS))
-    found = find_secrets(docs, fit_secret_model(label_findings(docs)))
-    clean = found.withColumn("text", redacted("text", "spans"))
-    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    clean = redact(docs, fit_secret_model(label_findings(docs)))
+    n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 

@@ -9,7 +9,7 @@ import numpy as np
 
 from meterloom.llm.queries import secret_spans
 from meterloom.llm.secret_network import train_network
-from meterloom.llm.secret_scan import find_secrets, fit_secret_model, label_findings, redacted
+from meterloom.llm.secret_scan import find_secrets, fit_secret_model, label_findings, redact
 from tests.compare import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, prose, read_rows, texts, write_table
 
@@ -101,14 +101,23 @@ def test_a_score_covers_the_whole_candidate_and_ignores_the_batch():
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_no_finding(spark):
     docs = texts(spark, [*enumerate(EDGES), (-1, None), (-2, "plain")])
-    clean = find_secrets(docs, None).select("doc_id", redacted("text", "spans").alias("text"))
+    clean = redact(docs.selectExpr("*", "'extra' AS n_secrets"), None)
+    assert clean.columns == [*docs.columns, "n_secrets"]
     rows = {row.doc_id: row for row in find_secrets(clean, None).collect()}
     assert [rows[n].text for n in (-1, -2, 2)] == [None, "plain", 'token = "[SECRET]".']
     assert rows[0].text == "🙂é API_KEY\" : '[SECRET]' and Token=abcdefghijk"
     assert not any(row.spans for row in rows.values())
 
 
+def test_redaction_copes_with_a_long_log_full_of_hashes_and_leaves_odd_rows(spark):
+    lines = 200_000
+    log = "".join(f"é {n:032x}\n" for n in range(lines))
+    clean = redact(texts(spark, [(1, log), *ODD_TEXTS]), None)
+    expected = [(1, "é [SECRET]\n" * lines, lines), *((*row, 0) for row in ODD_TEXTS)]
+    assert_same_rows(clean.select("doc_id", "text", "n_secrets"), expected)
+
+
 def test_no_rows_give_no_model_and_no_findings(spark):
     nothing = texts(spark, [])
     assert fit_secret_model(label_findings(nothing)) is None
-    assert find_secrets(nothing, None).collect() == []
+    assert find_secrets(nothing, None).collect() == redact(nothing, None).collect() == []
