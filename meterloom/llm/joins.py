@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
+from meterloom.storage import materialize
 
 # Ids may be null or repeated, so a row is named by a hash of its id and a hash of its content.
 ROW_KEY = ["id_hash", "content_hash"]
@@ -15,6 +16,8 @@ BROADCAST_BYTES = 16 << 20
 # Up to this many repeats of one row may meet in a task.
 REPEATS_PER_TASK = 1000
 
+_LANE_KEY = [*ROW_KEY, "_lane"]
+
 
 def content_hash(*names: str) -> Column:
     """A 64-bit hash of the named columns that tells null from every value."""
@@ -30,34 +33,46 @@ def row_key(id_col: str, content_cols: Sequence[str]) -> list[Column]:
     ]
 
 
-def fetch_rows(picks: DataFrame, source: DataFrame, id_col: str) -> DataFrame:
-    """Add to each pick, as the struct ``row``, the row of ``source`` that its ``ROW_KEY`` names.
-
-    Repeated rows are merged before they are shuffled; that and the join share one shuffle.
-    """
-    whole = F.struct(*map(as_column, source.columns)).alias("row")
-    keyed = source.select(*row_key(id_col, source.columns), whole)
-    return picks.join(keyed.dropDuplicates(ROW_KEY), ROW_KEY)
-
-
 def _lanes(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give every row the answer with its ``ROW_KEY``, or nulls, however often the row is repeated.
+def _deal_repeats(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with a ``_lane``, and a test for the keys that use more lanes than lane 0.
 
-    Equal rows have no column to spread them by. The most repeated ones keep the spread that they
-    came with, and their answers go to every lane. As many rows are treated so as there are lanes,
-    so no other row can hold more than one lane's share.
+    Equal rows have no column to spread them by, so the most repeated ones keep the spread that
+    they came with. At most one key per lane is treated so, and no other exceeds a lane's share.
     """
     lanes, key = _lanes(rows), F.xxhash64(*ROW_KEY)
     repeated = rows.groupBy(key.alias("key")).count().where(F.col("count") > REPEATS_PER_TASK)
     is_crowded = key.isin([row.key for row in repeated.orderBy(F.desc("count")).take(lanes)])
-    own_lane = F.when(is_crowded, F.spark_partition_id() % lanes).otherwise(0)
-    each_lane = F.explode(F.sequence(F.lit(0), F.when(is_crowded, lanes - 1).otherwise(0)))
-    laned, copied = rows.withColumn("_lane", own_lane), answers.withColumn("_lane", each_lane)
-    return laned.join(copied, [*ROW_KEY, "_lane"], "left").drop("_lane")
+    lane = F.when(is_crowded, F.spark_partition_id() % lanes).otherwise(0)
+    return rows.withColumn("_lane", lane), is_crowded
+
+
+def _copy_to_lanes(table: DataFrame, is_crowded: Column) -> DataFrame:
+    last = F.when(is_crowded, _lanes(table) - 1).otherwise(0)
+    return table.withColumn("_lane", F.explode(F.sequence(F.lit(0), last)))
+
+
+def join_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give every row the answer with its ``ROW_KEY``, or nulls, however often it is repeated."""
+    laned, is_crowded = _deal_repeats(rows)
+    return laned.join(_copy_to_lanes(answers, is_crowded), _LANE_KEY, "left").drop("_lane")
+
+
+def fetch_rows(picks: DataFrame, source: DataFrame, id_col: str) -> DataFrame:
+    """Add to each pick, as the struct ``row``, the row of ``source`` that its ``ROW_KEY`` names.
+
+    Repeated rows are merged before they are shuffled; that and the join share one shuffle. A row
+    that is picked very often is then copied to every lane.
+    """
+    laned, is_crowded = _deal_repeats(materialize(picks))
+    whole = F.struct(*map(as_column, source.columns)).alias("row")
+    keyed = source.select(*row_key(id_col, source.columns), whole)
+    merged = keyed.where(~is_crowded).union(keyed.where(is_crowded).dropDuplicates(ROW_KEY))
+    rows = _copy_to_lanes(merged, is_crowded).dropDuplicates(_LANE_KEY)
+    return laned.join(rows, _LANE_KEY).drop("_lane")
 
 
 def lookup(

@@ -20,6 +20,8 @@ from meterloom.llm.splitting_tree import deal_blocks
 from meterloom.storage import materialize
 
 _SOURCE_BYTES = 128
+# Rows whose numbers differ only in this many last bits form one stretch of the input.
+_STRETCH_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,16 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: in
     )
 
 
+def _count_copies(sized: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows: within stretches of the input, then across them."""
+    stretch = [*ROW_KEY, "stretch"]
+    rows = sized.withColumn("stretch", F.shiftright("number", _STRETCH_BITS))
+    so_far = F.sum("count").over(Window.partitionBy(*ROW_KEY).orderBy("stretch"))
+    ends = rows.groupBy(*stretch).count().select(*stretch, so_far.alias("end"))
+    within = F.row_number().over(Window.partitionBy(*stretch).orderBy("number"))
+    return rows.join(ends, stretch).select(*sized.columns, (F.col("end") - within).alias("copy"))
+
+
 def _streams(documents: DataFrame, seed: int) -> DataFrame:
     """Every use of a document, with the words ``before`` it in its source's stream.
 
@@ -95,7 +107,7 @@ def _streams(documents: DataFrame, seed: int) -> DataFrame:
     uses = (
         documents.where((F.col("size") > 0) & (F.col("target") > 0))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-        .withColumn("luck", F.xxhash64(*ROW_KEY, "epoch", F.lit(seed)))
+        .withColumn("luck", F.xxhash64(*ROW_KEY, "copy", "epoch", F.lit(seed)))
         .withColumn("lane", F.col("epoch") * F.col("lanes") + F.pmod("luck", "lanes"))
     )
     lane = ["source_index", "lane"]
@@ -146,7 +158,8 @@ def plan_mix(
     )
     sources = materialize(_targets(sized, weights, share, max_repeats))
     count, words = sources.agg(F.count("*"), F.sum("target")).first()
-    documents = lookup(sized, sources, ["source_key"], ["number"], "inner", count * _SOURCE_BYTES)
+    rows = materialize(_count_copies(sized))
+    documents = lookup(rows, sources, ["source_key"], ["number"], "inner", count * _SOURCE_BYTES)
 
     quotas = sources.select("source_index", F.ceil(F.col("target") / block_words).alias("blocks"))
     depth = (ceil((words or 1) / shard_words) - 1).bit_length()

@@ -1,11 +1,13 @@
 """A row that is repeated very often must not meet its answer in a single task."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.llm.joins import join_answers, row_key
+from meterloom.llm.joins import fetch_rows, join_answers, row_key
+from meterloom.llm.mixing import mix_report, mixed_rows, plan_mix
 from meterloom.llm.suffix_dedup import remove_repeats
 from meterloom.llm.url_filter import judge_urls
 from tests.compare import frame
@@ -49,3 +51,17 @@ def test_every_repeat_of_a_page_gets_its_verdict(spark, rows):
 def test_every_repeat_of_a_document_loses_its_text(rows):
     cleaned = remove_repeats(rows, window=8, id_col="id")
     assert evenly_counted(cleaned, F.length("kept") == 0) == {True: REPEATS, False: ROWS - REPEATS}
+
+
+def test_a_row_is_fetched_as_often_as_it_is_picked(rows):
+    fetched = fetch_rows(rows.select(*row_key("id", rows.columns)), rows, "id")
+    assert evenly_counted(fetched, "row.id") == Counter(row.id for row in rows.collect())
+
+
+def test_a_mix_draws_and_shuffles_repeats_one_by_one(spark):
+    docs = spark.range(0, ROWS, 1, 8).selectExpr("id % 2 AS doc_id", "'a' AS text", "'s' AS source")
+    mix = plan_mix(docs, frame(spark, [("s", 1)], "source string, weight int"), share=0.5)
+    order = [row.doc_id for row in mixed_rows(mix, docs).collect()]
+    assert len(order) == ROWS / 2 and sum(order) == pytest.approx(ROWS / 4, rel=0.1)
+    assert sum(a != b for a, b in pairwise(order)) == pytest.approx(ROWS / 4, rel=0.1)
+    assert dict(mix_report(mix).groupBy("doc_id").sum("taken").collect()) == Counter(order)
