@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
@@ -33,6 +33,35 @@ def _in_table_order(rows: DataFrame) -> DataFrame:
     return rows.select(*METADATA_COLUMNS, *map(as_column, middle), RAW_COLUMN)
 
 
+def store_parsed(
+    opened: DataFrame,
+    is_loaded: Column,
+    note: Column,
+    schema: RecordSchema | None,
+    carry: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Two tables from one write of responses with ``records``, so that no body is parsed again.
+
+    The first has the flat rows of the responses for which ``is_loaded`` holds. The second has the
+    fields of the struct ``note``, for each response where that is not null.
+    """
+    parts = {"_note": note, "records": F.when(is_loaded, F.col("records"))}
+    stamped = _stamped(opened.withColumns(parts), *carry, "body", *parts)
+    # The note gets a row of its own before the records multiply, so that none carries a copy.
+    is_note = F.col("_is_note")
+    halves = (
+        stamped.withColumn("_is_note", F.explode(F.lit([True, False])))
+        .withColumn("_note", F.when(is_note, F.col("_note")))
+        .withColumn("records", F.when(~is_note, F.col("records")))
+        .where(F.col("_note").isNotNull() | F.col("records").isNotNull())
+    )
+    items = fallback_raw_row(halves)
+    stored = materialize(items if schema is None else flatten_nested(items, "record", schema))
+    rows = stored.where(~is_note).drop("_note", "_is_note")
+    notes = stored.where(is_note).select("_note.*")
+    return _in_table_order(flatten_by_name(rows) if schema is None else rows), notes
+
+
 def route_responses(
     responses: DataFrame,
     schema: RecordSchema | None = None,
@@ -51,17 +80,7 @@ def route_responses(
         reason = reason.when(F.array_size("clashing_paths") > 0, NAME_CLASH)
         details = ["clashing_paths"]
     whole = F.struct(*map(as_column, responses.columns), reason.alias("reason"), *details)
-    judged = opened.withColumn("_aside", F.when(reason.isNotNull(), whole))
-    items = fallback_raw_row(
-        _stamped(judged, *carry, "body", "records", "_aside").withColumn(
-            "records", F.when(F.col("_aside").isNull(), F.col("records"))
-        )
-    )
-
-    stored = materialize(items if schema is None else flatten_nested(items, "record", schema))
-    rows = stored.where(F.col("_aside.reason").isNull()).drop("_aside")
-    set_aside = stored.where(F.col("_aside.reason").isNotNull()).select("_aside.*")
-    return _in_table_order(flatten_by_name(rows) if schema is None else rows), set_aside
+    return store_parsed(opened, reason.isNull(), F.when(reason.isNotNull(), whole), schema, carry)
 
 
 def responses_to_rows(

@@ -6,11 +6,12 @@ import pytest
 
 from meterloom import ENTITY_SCHEMA, read_table, responses_to_rows
 from meterloom.jobs.top_lists import top_entities_snapshot
+from meterloom.jobs import ingest
 from meterloom.operators import copies
 from meterloom.plans import RUN_TIME, ingestion
 from meterloom.reports.fetching import fetch_outages
 from meterloom.reports.replies import envelope_census, leaf_cells, mistyped_values, name_collisions
-from meterloom.storage import spread
+from meterloom.storage import materialize, spread
 from tests.compare import assert_same_rows, frame
 
 
@@ -89,6 +90,23 @@ def test_routing_replies_takes_one_scan_and_one_parse(spark, sample_dir, plan_of
     assert plan.count("ReadSchema") == plan.count("parseJson") == 1
 
 
+def test_a_load_parses_each_body_once_for_all_its_targets(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def noting(write):
+        def noted(df, *targets):
+            plans.append(plan_of(df))
+            return write(df, *targets)
+
+        return noted
+
+    monkeypatch.setattr("meterloom.operators.rows.materialize", noting(materialize))
+    for sink in ("sink_csv", "sink_table_append", "sink_raw_json"):
+        monkeypatch.setattr(ingest, sink, noting(getattr(ingest, sink)))
+    ingestion.ingest_job(spark, sample_dir)
+    assert [plan.count("parseJson") for plan in plans] == [1, 0, 0, 0]
+
+
 def test_only_a_table_with_few_files_is_spread(spark, folder, plan_of):
     for files, is_shuffled in ((1, True), (8, False)):
         path = f"{folder}/with {files} 100% of files"
