@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import exact_total
 from meterloom.functions.periods import period_key
+from meterloom.operators.joins import join_evenly
 from meterloom.operators.usage import attributed, distinct_facts, fact_period
 from meterloom.schemas import PERIOD_START, SPACE_PERIOD, TABLE_SCHEMAS
 from meterloom.sinks.period_table import PeriodTable, periods_of
@@ -31,9 +32,8 @@ def with_verdict(facts: DataFrame, workspaces: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), "no_amount")
         .otherwise(LOADED)
     )
-    return facts.join(open_spaces, "space_id", "left").select(
-        *facts.columns, verdict.alias("verdict")
-    )
+    checked = join_evenly(facts, open_spaces, ["space_id"], "fact_id", "left")
+    return checked.select(*facts.columns, verdict.alias("verdict"))
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from meterloom.functions.numbers import REPORT_DIGITS, exact_total, finite, or_z
 from meterloom.functions.periods import DAY_MS, is_period_start, shift_months_ms
 from meterloom.functions.times import epoch_ms, utc_day, utc_literal
 from meterloom.operators.flatten import align_sparse_records
+from meterloom.operators.joins import join_evenly
 from meterloom.operators.ranking import top_k
 from meterloom.operators.scans import GroupScan, before
 from meterloom.operators.snapshots import identified_rows, with_run_time
@@ -105,10 +106,9 @@ def reported_vs_metered(history: DataFrame, facts: DataFrame) -> DataFrame:
     )
     uses = distinct_facts(filter_scope(attributed(facts)), "space_id", "entity_id", "ts", "amount")
     used_ms = F.col("used_ms")
+    dated = uses.withColumn("used_ms", epoch_ms("ts")).withColumn("week", _week(used_ms))
     metered = (
-        uses.withColumn("used_ms", epoch_ms("ts"))
-        .withColumn("week", _week(used_ms))
-        .join(weeks, ["space_id", "week"])
+        join_evenly(dated, weeks, ["space_id", "week"], "fact_id")
         .where((used_ms >= F.col(PERIOD_START)) & (used_ms < F.col(PERIOD_END)))
         .where(F.col("ts") < F.col("run_time"))
         .select(*SNAPSHOT, "entity_id", "fact_id", "amount")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.functions.numbers import or_zero
+from meterloom.operators.joins import join_evenly
 from meterloom.operators.scans import GroupScan, before
 from meterloom.operators.usage import fact_period
 from meterloom.schemas import SPACE_PERIOD
@@ -40,7 +41,7 @@ def advance_balances(
     each threshold it remembers the first fact that reached it, which no refund can undo.
     """
     scanned = GroupScan.sized_on(rows, SPACE_PERIOD).apply(
-        rows.join(limits, "space_id", "left"),
+        join_evenly(rows, limits, ["space_id"], "fact_id", "left"),
         ["received_at", "fact_id"],
         earlier=before(F.sum, "used"),
     )

@@ -6,28 +6,34 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from meterloom.jobs.facts import with_verdict
+from meterloom.jobs import facts as fact_jobs
+from meterloom.operators import joins
 from meterloom.operators.usage import fact_period
-from meterloom.reports.audits import reported_vs_metered
+from meterloom.reports import audits
 from meterloom.schemas import TABLE_SCHEMAS
 from meterloom.streaming import alerts
 from tests.awkward import EDGES, ms
-from tests.compare import frame
+from tests.compare import assert_same_rows, frame
 
 NOON = datetime(2024, 1, 25, 12)
 SPACES = ["busy", *(f"s{number}" for number in range(40))]
 
 
-@pytest.fixture
-def facts(spark, settings):
+@pytest.fixture(autouse=True)
+def no_help_from_spark(settings, monkeypatch):
+    monkeypatch.setattr(joins, "LANE_ROWS", 100)
     settings(
         {
+            "spark.sql.shuffle.partitions": 16,
             "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.enabled": False,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+
+
+@pytest.fixture
+def facts(spark):
     rows = [
         (number, SPACES[0 if number % 10 else number % 41], "workflow", number, 1, NOON, NOON, 1)
         for number in range(10_000)
@@ -40,23 +46,52 @@ def workspaces(spark):
     return frame(spark, [(s, None, 22, Decimal(9), 1) for s in SPACES], TABLE_SCHEMAS["workspaces"])
 
 
-def assert_busy_space_is_split(result):
-    result.collect()
-    executed = result._jdf.queryExecution().executedPlan().toString()
-    assert "Join(skew=true) [space_id" in executed
+def assert_even(joined):
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
+@pytest.fixture
+def assert_busy_space_is_split(monkeypatch):
+    """Runs a job with its partner broadcast and with lanes, and looks at the second join."""
+
+    def check(module, job):
+        expected, joined = job().collect(), []
+
+        def watched(*arguments):
+            joined.append(joins.join_evenly(*arguments))
+            return joined[-1]
+
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(module, "join_evenly", watched)
+        assert sorted(map(repr, job().collect())) == sorted(map(repr, expected))
+        assert_even(*joined)
+
+    return check
 
 
-def test_when_facts_are_checked_for_an_open_space(facts, workspaces):
-    assert_busy_space_is_split(with_verdict(facts, workspaces))
+def test_when_facts_are_checked_for_an_open_space(facts, workspaces, assert_busy_space_is_split):
+    assert_busy_space_is_split(fact_jobs, lambda: fact_jobs.with_verdict(facts, workspaces))
 
 
-def test_when_facts_meet_their_credit_limit(facts, workspaces):
+def test_when_facts_meet_their_credit_limit(facts, workspaces, assert_busy_space_is_split):
     uses = facts.select("*", fact_period(), F.col("amount").alias("used"), alerts.no_alerts())
-    assert_busy_space_is_split(alerts.advance_balances(uses, workspaces, [80], 0))
+    assert_busy_space_is_split(alerts, lambda: alerts.advance_balances(uses, workspaces, [80], 0))
 
 
-def test_when_facts_meet_the_snapshot_of_their_week(spark, facts):
+def test_when_facts_meet_the_snapshot_of_their_week(spark, facts, assert_busy_space_is_split):
     bounds = ms(EDGES[1]), ms(EDGES[2])
     rows = [("2024-01-26T00:00:00+00:00", space, *bounds, 0, 1, *[None] * 8) for space in SPACES]
     history = frame(spark, rows, TABLE_SCHEMAS["snapshot_history"])
-    assert_busy_space_is_split(reported_vs_metered(history, facts))
+    assert_busy_space_is_split(audits, lambda: audits.reported_vs_metered(history, facts))
+
+
+@pytest.mark.parametrize("busy, how", [("a", "inner"), ("unknown", "left"), (None, "left")])
+def test_lanes_give_the_rows_of_a_plain_join(spark, monkeypatch, busy, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 3)
+    others = [("a", None), ("b", 1), ("b", 1), ("c", 2), (None, 3)]
+    rows = frame(spark, [*((busy, n) for n in range(3000)), *others], "key string, id long")
+    table = frame(spark, [("a", 1), ("a", 2), ("b", 3), (None, 4)], "key string, value long")
+    joined = joins.join_evenly(rows, table, ["key"], "id", how)
+    assert_same_rows(joined, rows.join(table, "key", how).collect())
+    assert_even(joined)
