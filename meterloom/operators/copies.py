@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.columns import as_column
+from meterloom.storage import reads_one_file, spread
 
 # The Bloom filter has at most this many 64-bit blocks, which bounds its broadcast.
 FILTER_BLOCKS = 1 << 22
+# A file of this size fits one task, even if all its rows are copies of one.
+SMALL_FILE_BYTES = 16 << 20
 
 
 def _block_and_bits(key: str) -> tuple[Column, Column]:
@@ -18,6 +21,12 @@ def _block_and_bits(key: str) -> tuple[Column, Column]:
     return F.pmod(hashed, F.lit(FILTER_BLOCKS)), first.bitwiseOR(second)
 
 
+def _merged(df: DataFrame, key: str) -> DataFrame:
+    others = (F.first(as_column(name)).alias(name) for name in df.columns if name != key)
+    merged = df.groupBy(key).agg(F.count("*").alias("copies"), *others)
+    return merged.select(*map(as_column, df.columns), "copies")
+
+
 def once_each(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, with the number of its ``copies``. Rows with one key must be equal.
 
@@ -30,6 +39,15 @@ def once_each(df: DataFrame, key: str) -> DataFrame:
     passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
 
     single = df.join(F.broadcast(bloom), passes, "anti").withColumn("copies", F.lit(1).cast("long"))
-    others = (F.first(as_column(name)).alias(name) for name in df.columns if name != key)
     suspects = df.join(F.broadcast(bloom), passes, "semi")
-    return single.unionByName(suspects.groupBy(key).agg(F.count("*").alias("copies"), *others))
+    return single.unionByName(_merged(suspects, key))
+
+
+def spread_once_each(df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``once_each``, dealt out to all cores before work that is heavy per row.
+
+    A single small file has to be shuffled for that anyway, so one shuffle by key serves both ends.
+    """
+    if reads_one_file(df, SMALL_FILE_BYTES):
+        return _merged(df.repartition(df.sparkSession.sparkContext.defaultParallelism, key), key)
+    return spread(once_each(df, key))

@@ -21,7 +21,7 @@ from meterloom.functions.envelopes import INVALID, RECORD_KEYS, envelope_name, r
 from meterloom.functions.leaves import leaf_name
 from meterloom.functions.numbers import or_zero
 from meterloom.functions.times import utc_day
-from meterloom.operators.copies import once_each
+from meterloom.operators.copies import spread_once_each
 from meterloom.operators.flatten import Field, RecordSchema, fields_of
 from meterloom.operators.inference import infer_record_schema, leaf_paths
 from meterloom.operators.names import contested_paths
@@ -40,7 +40,7 @@ from meterloom.storage import checkpoint, spread
 
 def distinct_bodies(responses: DataFrame) -> DataFrame:
     """``response_id`` and ``body``, with each response once."""
-    return spread(once_each(responses.select("response_id", "body"), "response_id").drop("copies"))
+    return spread_once_each(responses.select("response_id", "body"), "response_id").drop("copies")
 
 
 def _opened(keys: Sequence[str]) -> Column:

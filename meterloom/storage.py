@@ -73,9 +73,19 @@ def _locate(spark: SparkSession, path: str):
     return located, located.getFileSystem(context._jsc.hadoopConfiguration())
 
 
-def _row_groups(spark: SparkSession, uri: str) -> int:
+def _file_bytes(spark: SparkSession, uri: str) -> int:
     located, files = _locate(spark, unquote(uri))
-    return 1 + files.getFileStatus(located).getLen() // _ROW_GROUP_BYTES
+    return files.getFileStatus(located).getLen()
+
+
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    return 1 + _file_bytes(spark, uri) // _ROW_GROUP_BYTES
+
+
+def reads_one_file(df: DataFrame, max_bytes: int) -> bool:
+    """Whether ``df`` comes from a single file of at most ``max_bytes``."""
+    files = df._jdf.inputFiles()
+    return len(files) == 1 and _file_bytes(df.sparkSession, files[0]) <= max_bytes
 
 
 def spread(df: DataFrame) -> DataFrame:
