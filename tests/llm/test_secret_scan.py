@@ -36,7 +36,7 @@ def key(seed, alphabet=ascii_letters + digits, length=24):
 
 def expected_row(doc_id, text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -63,6 +63,24 @@ def test_edges_and_odd_rows_match_the_plain_rules(spark, folder):
     assert_same_rows(found.drop("spans"), [expected_row(*row) for row in rows])
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_hidden(spark):
+    docs = texts(spark, [(1, 'é Token = "0123456789abcdef"')])
+    spans = find_secrets(docs, None).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans] == [("assign", 2, 27), ("hex", 11, 27)]
+    assert [s.value_start for s in spans] == [11, 11]
+    assert redact(docs, None).first().text == 'é Token = "[SECRET]"'
+
+
+def test_random_mixtures_of_near_matches_follow_the_plain_rules(spark, folder):
+    parts = ["token", "PASSWD", "api_Key", "apikey", "AKIA", "0123abcd", "ABCD0123", "x+/_.-"]
+    parts += [*"==:'\" \n\0é🙂"]
+    rows = [(n, key(n, parts, 300)) for n in range(1000)]
+    write_table(spark, folder, "documents", rows, "doc_id long, text string")
+    expected = [expected_row(*row) for row in rows]
+    assert all(any(row[count] for row in expected) for count in (1, 2, 3))
+    assert_same_rows(secret_spans(spark, str(folder)).drop("spans"), expected)
+
+
 def test_the_network_finds_keys_that_no_rule_knows(spark):
     known = [f'secret = "{key(n)}"' for n in range(150)]
     known += [f"AKIA{key(n, ascii_uppercase + digits, 16)}" for n in range(50)]
