@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.operators.scans import GroupScan
+
 
 def compare_versions(
     rows: DataFrame, chain: DataFrame, keys: Sequence[str], version: str, item: str, value: str
@@ -16,8 +18,9 @@ def compare_versions(
     ``chain`` has one row per ``keys`` and ``version``, naming the ``previous`` and the ``next``
     version to compare with, or null. The result adds ``previous``, the flags ``in_before`` and
     ``in_after``, and ``value_before`` and ``value_after``, the least ones if an item is repeated.
-    Each row is emitted for both of its comparisons and then grouped, so the rows are read once and
-    never joined with themselves.
+    Each row is emitted for both of its comparisons and then grouped, so the rows are never joined
+    with themselves. A first pass over their keys sizes the tasks, so store costly ``rows`` before.
+    Unless a version is huge, a comparison's rows travel together and their keys compress well.
     """
 
     def side(earlier: str, later: str, is_after: bool) -> Column:
@@ -29,10 +32,15 @@ def compare_versions(
 
     sides = F.array(side("previous", version, True), side(version, "next", False))
     is_after = F.col("is_after")
-    return (
-        rows.join(chain, [*keys, version])
+    scan = GroupScan.sized_on(rows, [*keys, version])
+    sided = (
+        scan.gather(rows)
+        .join(chain, [*keys, version])
         .select(*keys, item, value, F.inline(sides))
         .where(F.col("previous").isNotNull() & F.col(version).isNotNull())
+    )
+    return (
+        scan.gather(sided)
         .groupBy(*keys, version, item, "previous")
         .agg(
             F.bool_or(~is_after).alias("in_before"),

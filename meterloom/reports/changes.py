@@ -11,6 +11,7 @@ from meterloom.operators.scans import GroupScan, after, before, overall
 from meterloom.operators.snapshots import identified_rows, newest_entries, snapshot_entries
 from meterloom.operators.versions import compare_versions, has_changed, presence
 from meterloom.schemas import PERIOD_START, SNAPSHOT, SPACE_PERIOD
+from meterloom.storage import materialize
 
 ATTRIBUTES = ("title", "kind", "author_team")
 
@@ -38,8 +39,9 @@ def usage_increments(history: DataFrame) -> DataFrame:
 def top_list_changes(history: DataFrame) -> DataFrame:
     """The entities that entered, left or moved in a space's list from one run to the next."""
     rows = identified_rows(history)
-    chain = GroupScan.sized_on(rows, SPACE_PERIOD).apply(
-        rows.select(*SNAPSHOT).distinct(),
+    snapshots = rows.select(*SNAPSHOT).distinct()
+    chain = GroupScan.sized_on(snapshots, SPACE_PERIOD).apply(
+        snapshots,
         ["ingested_at"],
         previous=before(F.max, "ingested_at"),
         next=after(F.min, "ingested_at"),
@@ -97,7 +99,7 @@ def period_over_period(history: DataFrame) -> DataFrame:
 
     periods = identified_rows(history).select(*SPACE_PERIOD).distinct()
     chain = periods.withColumns({"previous": neighbour(-1), "next": neighbour(1)})
-    entries = newest_entries(history, "usage_amount")
+    entries = materialize(newest_entries(history, "usage_amount").drop("ingested_at"))
     compared = compare_versions(entries, chain, ["space_id"], PERIOD_START, "id", "usage_amount")
     previous = F.col("value_before")
     change = or_zero("value_after") - or_zero(previous)
