@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.numbers import exact_total
 from meterloom.functions.periods import period_key
-from meterloom.operators.joins import join_evenly
+from meterloom.operators.copies import distinct_rows
+from meterloom.operators.joins import fits_broadcast, join_evenly
 from meterloom.operators.usage import attributed, distinct_facts, fact_period
 from meterloom.schemas import PERIOD_START, SPACE_PERIOD, TABLE_SCHEMAS
 from meterloom.sinks.period_table import PeriodTable, periods_of
-from meterloom.storage import Folder
+from meterloom.storage import Folder, materialize, unsorted_writes
 
 LOADED = "loaded"
 
@@ -23,16 +24,31 @@ _STORED_FACTS = f"""
 """
 
 
-def with_verdict(facts: DataFrame, workspaces: DataFrame) -> DataFrame:
-    """Add ``verdict``: unknown_space, no_entity, no_amount or loaded, tested in turn."""
-    open_spaces = workspaces.select("space_id", F.lit(True).alias("is_open"))
+def _space_list(delivered: DataFrame, workspaces: DataFrame) -> tuple[DataFrame, bool]:
+    """The open spaces or, if those are many, the delivered ones that are not; and which it is."""
+    open_spaces = workspaces.select("space_id")
+    if fits_broadcast(open_spaces):
+        return open_spaces, True
+    # Spark may move an anti join below ``distinct``, where it meets every fact.
+    seen = delivered.select("space_id").distinct()
+    checked = seen.join(open_spaces.withColumn("is_open", F.lit(True)), "space_id", "left")
+    return materialize(checked.where(F.col("is_open").isNull()).select("space_id")), False
+
+
+def with_verdict(facts: DataFrame, spaces: DataFrame, are_open: bool = True) -> DataFrame:
+    """Add ``verdict``: unknown_space, no_entity, no_amount or loaded, tested in turn.
+
+    ``spaces`` lists the open spaces, or without ``are_open`` all the unknown ones.
+    """
+    listed = spaces.select("space_id", F.lit(True).alias("is_listed"))
+    is_unknown = F.col("space_id").isNull() | (F.col("is_listed").isNotNull() != are_open)
     verdict = (
-        F.when(F.col("is_open").isNull(), "unknown_space")
+        F.when(is_unknown, "unknown_space")
         .when(F.col("entity_id").isNull() | F.col("entity_table").isNull(), "no_entity")
         .when(F.col("amount").isNull(), "no_amount")
         .otherwise(LOADED)
     )
-    checked = join_evenly(facts, open_spaces, ["space_id"], "fact_id", "left")
+    checked = join_evenly(facts, listed, ["space_id"], "fact_id", "left")
     return checked.select(*facts.columns, verdict.alias("verdict"))
 
 
@@ -49,13 +65,14 @@ class FactStore:
     def load(self, facts: DataFrame, workspaces: DataFrame) -> None:
         """Store the facts that are not stored yet, so a load may be repeated or resumed."""
         delivered = facts.select("*", fact_period())
-        new = delivered.distinct()
+        new = distinct_rows(delivered, "fact_id")
         if Folder(self.spark, self.path).has_data():
             stored = self.everything().where(period_key().isin(periods_of(delivered)))
             new = new.join(stored, "fact_id", "left_anti")
         area = F.when(F.col("verdict") == LOADED, "table").otherwise("quarantine")
-        routed = with_verdict(new, workspaces).withColumn("area", area)
-        routed.write.mode("append").partitionBy("area", PERIOD_START).parquet(self.path)
+        routed = with_verdict(new, *_space_list(facts, workspaces)).withColumn("area", area)
+        with unsorted_writes(self.spark):
+            routed.write.mode("append").partitionBy("area", PERIOD_START).parquet(self.path)
 
     def everything(self) -> DataFrame:
         return self.spark.read.schema(_STORED_FACTS).parquet(self.path)

@@ -27,20 +27,29 @@ def _merged(df: DataFrame, key: str) -> DataFrame:
     return merged.select(*map(as_column, df.columns), "copies")
 
 
+def _singles_and_suspects(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` surely occurs once, and all the others."""
+    block, bits = _block_and_bits(key)
+    repeated = df.groupBy(key).count().where(F.col("count") > 1)
+    bloom = repeated.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(bloom), passes, "anti"), df.join(F.broadcast(bloom), passes, "semi")
+
+
 def once_each(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, with the number of its ``copies``. Rows with one key must be equal.
 
     The repeated keys are found from the key column alone and put in a Bloom filter. Only the rows
     that pass it are shuffled. A fuller filter lets more rows pass but never changes the result.
     """
-    block, bits = _block_and_bits(key)
-    repeated = df.groupBy(key).count().where(F.col("count") > 1)
-    bloom = repeated.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    singles, suspects = _singles_and_suspects(df, key)
+    return singles.withColumn("copies", F.lit(1).cast("long")).unionByName(_merged(suspects, key))
+
 
-    single = df.join(F.broadcast(bloom), passes, "anti").withColumn("copies", F.lit(1).cast("long"))
-    suspects = df.join(F.broadcast(bloom), passes, "semi")
-    return single.unionByName(_merged(suspects, key))
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """What ``df.distinct()`` gives, shuffling few rows beyond those whose ``key`` is repeated."""
+    singles, suspects = _singles_and_suspects(df, key)
+    return singles.unionByName(suspects.distinct())
 
 
 def spread_once_each(df: DataFrame, key: str) -> DataFrame:

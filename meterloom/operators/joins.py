@@ -27,6 +27,10 @@ def _busy_keys(rows: DataFrame, key: Column) -> DataFrame:
     return counted.orderBy(F.desc("count")).limit(partitions).select("_key", lanes.alias("_lanes"))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    return table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+
+
 def join_evenly(
     rows: DataFrame,
     table: DataFrame,
@@ -40,7 +44,7 @@ def join_evenly(
     dealt into lanes by the column ``spread_by``, and only those keys of the table are copied.
     Null keys match nothing, but are spread like any other.
     """
-    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
     key, lanes = F.xxhash64(*keys), F.coalesce("_lanes", F.lit(1))
