@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import REPORT_DIGITS
 from meterloom.functions.periods import DAY_MS
 from meterloom.functions.times import epoch_seconds, utc_day
+from meterloom.operators.scans import GroupScan
 from meterloom.operators.snapshots import identified_rows, snapshot_entries, with_run_time
 from meterloom.schemas import PERIOD_END, PERIOD_START, SPACE_PERIOD
 
@@ -17,7 +18,9 @@ def entity_usage_trend(history: DataFrame, min_days: int = 3) -> DataFrame:
 
     An entity needs amounts from ``min_days`` different days.
     """
-    entries = snapshot_entries(identified_rows(history), "usage_amount", PERIOD_END)
+    rows = identified_rows(history)
+    by_entity = GroupScan.sized_on(rows, (*SPACE_PERIOD, "id"))
+    entries = snapshot_entries(rows, "usage_amount", PERIOD_END, scan=by_entity)
     points = with_run_time(entries.where(F.col("usage_amount").isNotNull()))
     start_ms = F.col(PERIOD_START).cast("decimal(20,0)")
     days = (epoch_seconds("run_time") * 1000 - start_ms).cast("double") / DAY_MS

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.numbers import finite
 from meterloom.functions.times import parse_time
 from meterloom.operators.records import with_evaluated
+from meterloom.operators.scans import GroupScan
 from meterloom.schemas import FALLBACK_INDEX, RUN_COLUMNS, SNAPSHOT, SPACE_PERIOD
 
 
@@ -28,9 +29,16 @@ def with_run_time(rows: DataFrame) -> DataFrame:
     return timed.where(F.col("run_time").isNotNull())
 
 
-def snapshot_entries(rows: DataFrame, *values: str) -> DataFrame:
-    """One row per snapshot and ``id``: an entity listed twice counts where it stands first."""
-    return rows.groupBy(*SNAPSHOT, "id").agg(
+def snapshot_entries(rows: DataFrame, *values: str, scan: GroupScan | None = None) -> DataFrame:
+    """One row per snapshot and ``id``: an entity listed twice counts where it stands first.
+
+    ``scan`` sizes the tasks and names the groups to keep together. Without it, a first pass over
+    the keys of ``rows`` measures the snapshots.
+    """
+    scan = scan or GroupScan.sized_on(rows, SNAPSHOT)
+    return scan.aggregate(
+        rows,
+        (*SNAPSHOT, "id"),
         F.min("entity_index").alias("entity_index"),
         *(F.min_by(value, "entity_index").alias(value) for value in values),
     )
@@ -58,7 +66,8 @@ def rows_of_newest(rows: DataFrame, keys: Sequence[str] = SPACE_PERIOD) -> DataF
 
 def newest_entries(history: DataFrame, *values: str) -> DataFrame:
     """The entries of each space's and period's newest snapshot that names an entity."""
-    return snapshot_entries(rows_of_newest(identified_rows(history)), *values)
+    rows = identified_rows(history)
+    return snapshot_entries(rows_of_newest(rows), *values, scan=GroupScan.sized_on(rows, SNAPSHOT))
 
 
 def latest_snapshots(history: DataFrame) -> DataFrame:

@@ -39,15 +39,13 @@ def compare_versions(
         .select(*keys, item, value, F.inline(sides))
         .where(F.col("previous").isNotNull() & F.col(version).isNotNull())
     )
-    return (
-        scan.gather(sided)
-        .groupBy(*keys, version, item, "previous")
-        .agg(
-            F.bool_or(~is_after).alias("in_before"),
-            F.bool_or(is_after).alias("in_after"),
-            F.min(F.when(~is_after, F.col(value))).alias("value_before"),
-            F.min(F.when(is_after, F.col(value))).alias("value_after"),
-        )
+    return scan.aggregate(
+        sided,
+        (*keys, version, item, "previous"),
+        F.bool_or(~is_after).alias("in_before"),
+        F.bool_or(is_after).alias("in_after"),
+        F.min(F.when(~is_after, F.col(value))).alias("value_before"),
+        F.min(F.when(is_after, F.col(value))).alias("value_after"),
     )
 
 

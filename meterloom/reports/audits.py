@@ -25,8 +25,9 @@ def snapshot_audit(history: DataFrame) -> DataFrame:
     """The snapshots with doubled or lost rows, bad ids, missing amounts or a broken ranking."""
     is_entity = F.col("entity_index") >= 0
     scan = GroupScan.sized_on(history, SNAPSHOT)
-    positions = scan.gather(history).groupBy(*SNAPSHOT, "entity_index")
-    rows = positions.agg(
+    rows = scan.aggregate(
+        history,
+        (*SNAPSHOT, "entity_index"),
         F.count("*").alias("copies"),
         F.max(F.when(is_entity, F.col("id"))).alias("id"),
         F.max(F.when(is_entity, finite("usage_amount"))).alias("amount"),

@@ -20,7 +20,7 @@ def usage_increments(history: DataFrame) -> DataFrame:
     """The usage that each entity added between two runs. Unlike snapshots, it can be summed."""
     rows = identified_rows(history)
     scan = GroupScan.sized_on(rows, (*SPACE_PERIOD, "id"))
-    entries = snapshot_entries(scan.gather(rows), "usage_amount").dropna(subset="usage_amount")
+    entries = snapshot_entries(rows, "usage_amount", scan=scan).dropna(subset="usage_amount")
     scanned = scan.apply(
         entries, ["ingested_at"], previous=before(F.max, F.struct("ingested_at", "usage_amount"))
     )
@@ -65,7 +65,7 @@ def entity_versions(history: DataFrame) -> DataFrame:
     order = ["ingested_at", PERIOD_START]
     attributes = F.struct(*ATTRIBUTES)
     sightings = scan.apply(
-        snapshot_entries(scan.gather(rows), *ATTRIBUTES),
+        snapshot_entries(rows, *ATTRIBUTES, scan=scan),
         order,
         previous=before(F.max, F.struct(*order, attributes.alias("attributes"))),
         position=before(F.sum, F.lit(1)),
